@@ -353,3 +353,91 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
         new_work_dir(spark, "full_run"),
     )
     return delivered["top_restaurants"]
+
+
+# Streams: the feed's Parquet files read as a stream, run until everything there is consumed.
+
+
+def _feed_stream(spark: SparkSession, data_dir: str):
+    from dabba.streaming.source import feed_stream
+
+    return feed_stream(spark, data_dir, file_glob=f"{tables.FEED}.parquet")
+
+
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept lines after dropping redeliveries within a day of the last kept line of an id."""
+    from dabba.session import new_work_dir
+    from dabba.streaming.dedup import stream_dedup as dedup
+
+    work = new_work_dir(spark, "stream_dedup")
+    q = (
+        dedup(_feed_stream(spark, data_dir))
+        .writeStream.format("parquet")
+        .option("path", f"{work}/kept")
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run_to_end(q)
+    from dabba.streaming.dedup import KEPT_SCHEMA
+
+    return spark.read.schema(KEPT_SCHEMA).parquet(f"{work}/kept")
+
+
+def stream_dirty_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly dirty share of arriving lines, alerting as soon as an hour passes 30%."""
+    from dabba.session import new_work_dir
+    from dabba.streaming import monitor
+
+    work = new_work_dir(spark, "stream_dirty_rate")
+    q = (
+        monitor.hourly_dirty_counts(_feed_stream(spark, data_dir))
+        .writeStream.outputMode("update")
+        .foreachBatch(monitor.dirty_rate_sink(f"{work}/rates"))
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run_to_end(q)
+    return monitor.latest_window_rates(spark, f"{work}/rates")
+
+
+def stream_restaurant_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed revenue per restaurant and order hour from the deduplicated stream."""
+    from dabba.schema import FEED_COLUMNS
+    from dabba.session import new_work_dir
+    from dabba.streaming import monitor
+    from dabba.streaming.dedup import stream_dedup as dedup
+
+    work = new_work_dir(spark, "stream_restaurant_revenue")
+    kept = dedup(_feed_stream(spark, data_dir), columns=list(FEED_COLUMNS))
+    clean = feed_src.normalise_missing(kept).where(~quality.dirty_flag())
+    q = (
+        clean.writeStream.foreachBatch(monitor.revenue_sink(f"{work}/partials"))
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run_to_end(q)
+    return monitor.revenue_totals(spark, f"{work}/partials")
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order table after the feed was ingested, transformed and loaded as a stream."""
+    from dabba.plans import warehouse
+    from dabba.session import new_work_dir
+    from dabba.streaming.ingest import StreamIngest, start_stream_ingest
+
+    work = new_work_dir(spark, "stream_ingest")
+    table = f"{work}/table"
+    warehouse.create_table(spark, table, _orders(spark, data_dir))
+    ingest = StreamIngest(spark, _headers(spark, data_dir), table, work)
+    _run_to_end(start_stream_ingest(ingest, _feed_stream(spark, data_dir), f"{work}/checkpoint"))
+    ingest.flush()
+    return tables.read_orders_table(spark, table)

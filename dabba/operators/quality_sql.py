@@ -57,3 +57,14 @@ SELECT h.batch_id,
        h.missing_columns
 FROM hdr h LEFT JOIN counts c ON h.batch_id = c.batch_id
 """
+
+STREAM_DIRTY_RATE_SQL = f"""WITH {FEED_CTES_SQL},
+h AS (
+  SELECT date_trunc('hour', received_at) AS window_start, count(*) AS lines,
+         count_if({DIRTY_SQL}) AS dirty_lines
+  FROM norm GROUP BY 1
+)
+SELECT window_start, lines, dirty_lines, 100.0 * dirty_lines / lines AS dirty_pct,
+       100.0 * dirty_lines / lines > 30 AS alert
+FROM h
+"""

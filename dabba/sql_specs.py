@@ -21,6 +21,7 @@ def all_specs() -> dict[str, str]:
         "quarantine_reasons": quality_sql.QUARANTINE_REASONS_SQL,
         "quarantine_summary": quality_sql.QUARANTINE_SUMMARY_SQL,
         "ingest_batches": quality_sql.INGEST_BATCHES_SQL,
+        "stream_dirty_rate": quality_sql.STREAM_DIRTY_RATE_SQL,
         "dedup_orders": cleaning_sql.DEDUP_ORDERS_SQL,
         "standardise_text": cleaning_sql.STANDARDISE_TEXT_SQL,
         "mask_pii": cleaning_sql.MASK_PII_SQL,
