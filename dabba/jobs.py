@@ -149,62 +149,69 @@ def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.schema_check(_headers(spark, data_dir))
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+# Columns the quarantine rules read.
+RULE_INPUTS = ("price", "order_status", "rating", "customer_name", "phone", "address")
+
+
+def _lines(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """Distinct lines with missing-value tokens and NaN as null (no header needed)."""
-    return feed_src.normalise_missing(feed_src.raw_lines(_feed(spark, data_dir)))
+    return feed_src.normalise_missing(feed_src.raw_lines(_feed(spark, data_dir), columns))
 
 
-def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_src.accepted_lines(_feed(spark, data_dir), _headers(spark, data_dir))
+def _accepted(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    return feed_src.accepted_lines(_feed(spark, data_dir), _headers(spark, data_dir), columns=columns)
 
 
-def _clean_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean, _ = quality.split_clean_dirty(_accepted(spark, data_dir))
+def _clean_accepted(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    clean, _ = quality.split_clean_dirty(_accepted(spark, data_dir, columns))
     return clean
 
 
 def route_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.route_records(_lines(spark, data_dir)).select("batch_id", "line_no", "dirty")
+    lines = _lines(spark, data_dir, RULE_INPUTS)
+    return quality.route_records(lines).select("batch_id", "line_no", "dirty")
 
 
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine_reasons(_accepted(spark, data_dir))
+    return quality.quarantine_reasons(_accepted(spark, data_dir, ("order_id",) + RULE_INPUTS))
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine_summary(quality.quarantine_reasons(_accepted(spark, data_dir)))
+    lines = _accepted(spark, data_dir, ("order_id",) + RULE_INPUTS)
+    return quality.quarantine_summary(quality.quarantine_reasons(lines))
 
 
 def dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.dedup_orders(_clean_accepted(spark, data_dir))
+    return cleaning.dedup_orders(_clean_accepted(spark, data_dir, ("order_id",) + RULE_INPUTS))
 
 
 def standardise_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = feed_src.raw_lines(_feed(spark, data_dir))
+    lines = feed_src.raw_lines(_feed(spark, data_dir), ("restaurant_name", "food_item", "order_status"))
     return cleaning.standardise_text(lines).select(
         "batch_id", "line_no", "restaurant_name", "food_item", "order_status"
     )
 
 
 def mask_pii(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = feed_src.raw_lines(_feed(spark, data_dir))
+    lines = feed_src.raw_lines(_feed(spark, data_dir), ("customer_name", "phone", "address"))
     return cleaning.mask_pii(lines).select("batch_id", "line_no", "customer_name", "phone", "city")
 
 
 def derive_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = feed_src.raw_lines(_feed(spark, data_dir))
+    lines = feed_src.raw_lines(_feed(spark, data_dir), ("order_timestamp",))
     return cleaning.derive_time_features(lines).select(
         "batch_id", "line_no", "order_timestamp", "order_hour", "order_date", "is_weekend"
     )
 
 
 def price_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = feed_src.raw_lines(_feed(spark, data_dir))
+    lines = feed_src.raw_lines(_feed(spark, data_dir), ("price",))
     return cleaning.add_price_bucket(lines).select("batch_id", "line_no", "price", "price_bucket")
 
 
 def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.keep_first_per_order(_clean_accepted(spark, data_dir))
+    cols = ("order_id",) + RULE_INPUTS
+    return cleaning.keep_first_per_order(_clean_accepted(spark, data_dir, cols))
 
 
 def impute_rating(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +229,8 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.late_arrivals(feed_src.raw_lines(_feed(spark, data_dir)))
+    lines = feed_src.raw_lines(_feed(spark, data_dir), ("order_timestamp", "received_at"))
+    return profiling.late_arrivals(lines)
 
 
 def feed_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,11 +238,12 @@ def feed_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restaurant_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.restaurant_name_variants(feed_src.raw_lines(_feed(spark, data_dir)))
+    lines = feed_src.raw_lines(_feed(spark, data_dir), ("restaurant_name",))
+    return profiling.restaurant_name_variants(lines)
 
 
 def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean, _ = quality.split_clean_dirty(_lines(spark, data_dir))
+    clean, _ = quality.split_clean_dirty(_lines(spark, data_dir, ("order_id", "received_at") + RULE_INPUTS))
     return profiling.status_changes(clean)
 
 

@@ -44,10 +44,21 @@ def removed_per_batch(clean_lines: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def dedup_orders(clean_lines: DataFrame) -> DataFrame:
-    """Kept lines with the number of redeliveries removed from their batch."""
-    kept = keep_first_per_order(clean_lines)
-    removed = removed_per_batch(clean_lines, kept).select("batch_id", "removed_in_batch")
-    return kept.select("batch_id", "line_no", "order_id").join(removed, "batch_id")
+    """Kept lines with the number of redeliveries removed from their batch.
+
+    Only the key is needed, so one hash aggregate per (batch_id, order_id) gives both the
+    kept line (least line_no) and the group's size; removals per batch are the sizes summed
+    less one per group, joined back from a table of one row per batch.
+    """
+    groups = clean_lines.groupBy("batch_id", "order_id").agg(
+        F.min("line_no").alias("line_no"), F.count("*").alias("_lines")
+    )
+    removed = groups.groupBy("batch_id").agg(
+        (F.sum("_lines") - F.count("*")).alias("removed_in_batch")
+    )
+    return groups.join(removed, "batch_id").select(
+        "batch_id", "line_no", "order_id", "removed_in_batch"
+    )
 
 
 def standardise_text(lines: DataFrame) -> DataFrame:

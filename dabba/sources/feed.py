@@ -25,12 +25,27 @@ def normalise_missing(lines: DataFrame) -> DataFrame:
     return lines.select(*cols)
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (batch_id, line_no).
+KEY_COLUMNS = ("batch_id", "line_no")
 
-    Repeated lines are copies, equal in every column, so a plain ``distinct`` keeps exactly
-    one of each; it plans as a hash aggregate with a map-side partial step and no sort.
+
+def _with_keys(columns) -> list[str]:
+    cols = list(KEY_COLUMNS)
+    for c in columns:
+        if c not in cols:
+            cols.append(c)
+    return cols
+
+
+def distinct_lines(lines: DataFrame, columns=None) -> DataFrame:
+    """One row per (batch_id, line_no), optionally keeping only ``columns`` (plus the key).
+
+    Repeated lines are copies, equal in every column, so a ``distinct`` over the key and any
+    other columns keeps exactly one row per line. It plans as a hash aggregate with a
+    map-side partial step and no sort; projecting first keeps the shuffle to the columns a
+    job reads (a ``distinct`` would otherwise stop column pruning).
     """
+    if columns is not None:
+        lines = lines.select(*_with_keys(columns))
     return lines.distinct()
 
 
@@ -44,50 +59,62 @@ def distinct_lines_by_range(lines: DataFrame) -> DataFrame:
     return lines.repartitionByRange("batch_id", "line_no").distinct()
 
 
-def apply_headers(lines: DataFrame, headers: DataFrame, how: str = "left") -> DataFrame:
+def header_flags(headers: DataFrame) -> DataFrame:
+    """Per batch: one presence flag per order column and the verdict (all present).
+
+    Computed once per batch file, so lines only test a boolean instead of searching their
+    batch's header.
+    """
+    flags = [F.array_contains("header", c).alias(f"_has_{c}") for c in ORDER_COLUMNS]
+    accepted = F.lit(True)
+    for c in ORDER_COLUMNS:
+        accepted = accepted & F.array_contains("header", c)
+    return headers.select("batch_id", *flags, accepted.alias("_accepted"))
+
+
+def apply_headers(lines: DataFrame, flags: DataFrame, how: str = "left") -> DataFrame:
     """Null out the order columns a batch's header lacks.
 
-    The header table has one row per batch file, so Spark broadcasts it when its measured
-    size is small and falls back to a shuffle join otherwise (adaptive execution then splits
-    a batch that holds a large share of the lines). With ``how="left"`` lines of a batch
-    without a header row keep their values; ``how="inner"`` keeps only batches in ``headers``.
+    ``flags`` is ``header_flags`` output, one row per batch file, so Spark broadcasts it when
+    its measured size is small and falls back to a shuffle join otherwise (adaptive
+    execution then splits a batch that holds a large share of the lines). With
+    ``how="left"`` lines of a batch without a header row keep their values; ``how="inner"``
+    keeps only batches in ``flags``.
     """
-    h = headers.select("batch_id", F.col("header").alias("_header"))
-    joined = lines.join(h, "batch_id", how)
+    joined = lines.join(flags, "batch_id", how)
     cols = []
     for name in FEED_COLUMNS:
         c = F.col(name)
         if name in ORDER_COLUMNS:
-            present = F.coalesce(F.array_contains(F.col("_header"), name), F.lit(True))
-            c = F.when(present, c)
+            c = F.when(F.coalesce(F.col(f"_has_{name}"), F.lit(True)), c)
         cols.append(c.alias(name))
     return joined.select(*cols)
 
 
 def scan_feed(lines: DataFrame, headers: DataFrame, by_range: bool = False) -> DataFrame:
     """Typed feed lines, one per (batch_id, line_no), with missing values as null."""
-    typed = normalise_missing(apply_headers(lines.select(*FEED_COLUMNS), headers))
+    typed = normalise_missing(apply_headers(lines.select(*FEED_COLUMNS), header_flags(headers)))
     return distinct_lines_by_range(typed) if by_range else distinct_lines(typed)
 
 
-def accepted_lines(lines: DataFrame, headers: DataFrame, by_range: bool = False) -> DataFrame:
+def accepted_lines(
+    lines: DataFrame, headers: DataFrame, by_range: bool = False, columns=None
+) -> DataFrame:
     """Typed lines of batches whose header carries every required column.
 
     The header verdict is joined before the dedup shuffle, so refused batches never move.
+    ``columns`` limits the output (and the shuffle) to what the caller reads.
     """
-    from dabba.operators.quality import schema_check
-
-    ok = schema_check(headers).where("accepted").select("batch_id")
-    accepted_headers = headers.join(ok, "batch_id", "left_semi")
-    typed = normalise_missing(
-        apply_headers(lines.select(*FEED_COLUMNS), accepted_headers, how="inner")
-    )
+    ok = header_flags(headers).where("_accepted")
+    typed = normalise_missing(apply_headers(lines.select(*FEED_COLUMNS), ok, how="inner"))
+    if columns is not None:
+        typed = typed.select(*_with_keys(columns))
     return distinct_lines_by_range(typed) if by_range else distinct_lines(typed)
 
 
-def raw_lines(lines: DataFrame) -> DataFrame:
+def raw_lines(lines: DataFrame, columns=None) -> DataFrame:
     """Raw feed lines, one per (batch_id, line_no), values exactly as received."""
-    return distinct_lines(lines.select(*FEED_COLUMNS))
+    return distinct_lines(lines.select(*FEED_COLUMNS), columns)
 
 
 def latest_batch_id(headers: DataFrame) -> str:
