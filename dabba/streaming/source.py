@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from dabba.schema import FEED_SCHEMA
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def feed_stream(
@@ -28,13 +31,13 @@ def feed_stream(
 def event_time(ntz: str | Column) -> Column:
     """The zone-less time as a TIMESTAMP at the same wall-clock reading in UTC."""
     c = F.col(ntz) if isinstance(ntz, str) else ntz
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, c))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), c))
 
 
 def ntz_of_event(ts: str | Column) -> Column:
     """Inverse of ``event_time``: back to the zone-less wall-clock reading."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch_ntz())
 
 
 def with_event_time(lines: DataFrame, delay: str) -> DataFrame:
