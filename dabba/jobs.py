@@ -259,6 +259,24 @@ def approx_rating_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_rating_median(_kept(spark, data_dir))
 
 
+def rating_model_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing ratings filled from rated orders of the same restaurant, dish, band and hour."""
+    from dabba.operators import model
+
+    return model.rating_model_impute(cleaning.shape_rows(_clean_accepted(spark, data_dir)))
+
+
+def rating_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the rating model against the batch median."""
+    from dabba.operators import model
+
+    return model.holdout_error(cleaning.shape_rows(_clean_accepted(spark, data_dir)))
+
+
+def load_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.load_history_summary(_load_history(spark, data_dir))
+
+
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     from dabba.plans import warehouse
 

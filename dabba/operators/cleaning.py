@@ -114,15 +114,19 @@ def impute_rating(rows: DataFrame) -> DataFrame:
     )
 
 
+def shape_rows(clean_lines: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
+    """Dedup, standardise, mask and derive: order rows whose ratings are not yet filled."""
+    kept = keep_first_per_order(clean_lines)
+    return add_price_bucket(derive_time_features(mask_pii(standardise_text(kept)), fmt))
+
+
 def transform_lines(clean_lines: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
     """Clean lines of accepted batches to order rows, one per (batch_id, order_id).
 
     Dedup, standardise, mask, derive and impute, in that order; everything but the dedup
     shuffle and the per-batch median is one shuffle-free projection.
     """
-    kept = keep_first_per_order(clean_lines)
-    shaped = add_price_bucket(derive_time_features(mask_pii(standardise_text(kept)), fmt))
-    return impute_rating(shaped).select(*TRANSFORMED_COLUMNS)
+    return impute_rating(shape_rows(clean_lines, fmt)).select(*TRANSFORMED_COLUMNS)
 
 
 def to_table_rows(transformed: DataFrame, loaded_at) -> DataFrame:

@@ -150,3 +150,32 @@ def status_changes(clean_lines: DataFrame) -> DataFrame:
         .where(F.col("_lo") != F.col("_hi"))
         .drop("_lo", "_hi")
     )
+
+
+def load_history_summary(history: DataFrame) -> DataFrame:
+    """Per batch in the load log: attempts, failures, whether and when it loaded.
+
+    ``load_seconds`` is the duration of the first successful attempt.
+    """
+    ok = F.col("status") == "loaded"
+    first_ok = F.min_by(F.struct("started_at", "finished_at"), F.when(ok, F.col("started_at")))
+    return (
+        history.dropDuplicates()
+        .groupBy("batch_id")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(F.col("status") == "failed").alias("failed_attempts"),
+            F.coalesce(F.max(ok), F.lit(False)).alias("loaded"),
+            F.min("started_at").alias("first_started_at"),
+            first_ok.alias("_ok"),
+        )
+        .select(
+            "batch_id",
+            "attempts",
+            "failed_attempts",
+            "loaded",
+            "first_started_at",
+            F.col("_ok.finished_at").alias("loaded_at"),
+            F.timestamp_diff("SECOND", F.col("_ok.started_at"), F.col("_ok.finished_at")).alias("load_seconds"),
+        )
+    )

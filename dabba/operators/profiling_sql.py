@@ -75,3 +75,21 @@ SELECT order_id,
 FROM norm WHERE NOT {DIRTY_SQL} AND order_id IS NOT NULL
 GROUP BY order_id HAVING count(DISTINCT order_status) >= 2
 """
+
+LOAD_HISTORY_SUMMARY_SQL = """
+WITH h AS (SELECT DISTINCT * FROM load_history),
+ok AS (
+  SELECT batch_id, min(started_at) AS s FROM h WHERE status = 'loaded' GROUP BY batch_id
+),
+okrow AS (
+  SELECT h.batch_id, min(h.finished_at) AS finished_at, min(h.started_at) AS started_at
+  FROM h JOIN ok ON h.batch_id = ok.batch_id AND h.started_at = ok.s AND h.status = 'loaded'
+  GROUP BY h.batch_id
+)
+SELECT h.batch_id, count(*) AS attempts, count_if(h.status = 'failed') AS failed_attempts,
+       coalesce(bool_or(h.status = 'loaded'), false) AS loaded, min(h.started_at) AS first_started_at,
+       any_value(o.finished_at) AS loaded_at,
+       any_value(CAST(date_diff('second', o.started_at, o.finished_at) AS BIGINT)) AS load_seconds
+FROM h LEFT JOIN okrow o ON h.batch_id = o.batch_id
+GROUP BY h.batch_id
+"""

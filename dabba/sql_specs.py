@@ -36,6 +36,7 @@ def all_specs() -> dict[str, str]:
         "restaurant_name_variants": profiling_sql.RESTAURANT_NAME_VARIANTS_SQL,
         "repeat_customers": profiling_sql.REPEAT_CUSTOMERS_SQL,
         "status_changes": profiling_sql.STATUS_CHANGES_SQL,
+        "load_history_summary": profiling_sql.LOAD_HISTORY_SUMMARY_SQL,
         "top_restaurants": reports_sql.TOP_RESTAURANTS_SQL,
         "status_distribution": reports_sql.STATUS_DISTRIBUTION_SQL,
         "peak_hours": reports_sql.PEAK_HOURS_SQL,
