@@ -100,42 +100,43 @@ def key_conflicts(rows: DataFrame, table: DataFrame) -> DataFrame:
     return c.join(per_batch, "batch_id").select("batch_id", "order_id", "conflicts_in_batch")
 
 
-def decide_batches(
-    spark: SparkSession,
-    rows: DataFrame,
-    table: DataFrame,
-    batch_ids: list[str],
-    work_dir: str,
-) -> dict[str, bool]:
-    """Accept or refuse each batch, as if loaded one at a time in ascending ``batch_id``.
+# Above this many (holder list, batch) entries the verdicts are settled in Spark rounds
+# instead of one in-order sweep on the driver.
+DRIVER_SWEEP_LIMIT = 1_000_000
+
+
+def _sweep(status: dict, lists: list[list[str]]) -> dict:
+    """Settle batches in ascending order: refuse one that shares an id with an accepted one."""
+    by_batch: dict[str, list[list[str]]] = {}
+    for holders in lists:
+        for b in holders:
+            by_batch.setdefault(b, []).append(holders)
+    for b in sorted(status):
+        if status[b] is not None:
+            continue
+        clash = any(
+            m < b and status.get(m) is True for holders in by_batch.get(b, []) for m in holders
+        )
+        status[b] = not clash
+    return status
 
-    ``rows`` holds at most one row per (batch_id, order_id). Returns {batch_id: accepted}.
-    """
-    status: dict[str, bool | None] = {b: None for b in batch_ids}
-    keys = _batch_keys(rows)
-    for r in stored_conflicts(rows, table).select("batch_id").distinct().collect():
-        if r["batch_id"] in status:
-            status[r["batch_id"]] = False
 
-    stored = table.where(F.col("order_id").isNotNull()).select("order_id")
-    fresh = keys.join(stored, "order_id", "left_anti")
-    shared_ids = fresh.groupBy("order_id").agg(F.count("*").alias("_n")).where("_n >= 2")
-    shared_path = f"{work_dir}/_shared_keys"
-    fresh.join(shared_ids, "order_id", "left_semi").write.mode("overwrite").parquet(shared_path)
-    shared = spark.read.parquet(shared_path)
-    holders = {r["batch_id"] for r in shared.select("batch_id").distinct().collect()}
-    for b in batch_ids:
-        if status[b] is None and b not in holders:
-            status[b] = True
+def _rounds(spark: SparkSession, status: dict, lists: DataFrame) -> dict:
+    """Settle batches in Spark rounds over (list_id, batch_id) rows.
 
-    earlier = Window.partitionBy("order_id").orderBy("batch_id").rowsBetween(
+    A batch is refused when an earlier member of one of its lists is accepted, and accepted
+    when every earlier member of all its lists is refused. The earliest undecided batch is
+    settled every round.
+    """
+    members = lists.select("list_id", F.explode("holders").alias("batch_id"))
+    earlier = Window.partitionBy("list_id").orderBy("batch_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
     while any(v is None for v in status.values()):
         verdicts = spark.createDataFrame(
             [(b, v) for b, v in status.items()], "batch_id string, accepted boolean"
         )
-        j = shared.join(verdicts, "batch_id")
+        j = members.join(verdicts, "batch_id")
         j = j.withColumn(
             "_prev_accepted", F.max(F.coalesce(F.col("accepted"), F.lit(False))).over(earlier)
         ).withColumn("_prev_open", F.max(F.col("accepted").isNull()).over(earlier))
@@ -158,7 +159,53 @@ def decide_batches(
                 progressed = True
         if not progressed:
             raise RuntimeError("batch verdicts did not progress")
-    return {b: bool(v) for b, v in status.items()}
+    return status
+
+
+def decide_batches(
+    spark: SparkSession,
+    rows: DataFrame,
+    table: DataFrame,
+    batch_ids: list[str],
+    work_dir: str,
+    driver_limit: int = DRIVER_SWEEP_LIMIT,
+) -> dict[str, bool]:
+    """Accept or refuse each batch, as if loaded one at a time in ascending ``batch_id``.
+
+    ``rows`` holds at most one row per (batch_id, order_id). Returns {batch_id: accepted}.
+
+    Only ids held by two or more batches couple the verdicts, and only through the set of
+    batches holding them, so those ids are reduced to their distinct holder lists (a list has
+    at most one entry per batch). When the lists are small enough (a checked count) they are
+    swept in order on the driver; otherwise Spark settles them in rounds.
+    """
+    status: dict[str, bool | None] = {b: None for b in batch_ids}
+    keys = _batch_keys(rows)
+    for r in stored_conflicts(rows, table).select("batch_id").distinct().collect():
+        if r["batch_id"] in status:
+            status[r["batch_id"]] = False
+
+    stored = table.where(F.col("order_id").isNotNull()).select("order_id")
+    fresh = keys.join(stored, "order_id", "left_anti")
+    holders = (
+        fresh.groupBy("order_id")
+        .agg(F.array_sort(F.collect_list("batch_id")).alias("holders"))
+        .where(F.size("holders") >= 2)
+        .groupBy("holders")
+        .agg(F.count("*").alias("ids"))
+        .withColumn("list_id", F.xxhash64("holders"))
+    )
+    lists_path = f"{work_dir}/_shared_holders"
+    holders.write.mode("overwrite").parquet(lists_path)
+    lists = spark.read.parquet(lists_path)
+    entries = lists.agg(F.coalesce(F.sum(F.size("holders")), F.lit(0))).first()[0]
+    if entries <= driver_limit:
+        return {b: bool(v) for b, v in _sweep(status, [r["holders"] for r in lists.collect()]).items()}
+    in_lists = {r["batch_id"] for r in lists.select(F.explode("holders").alias("batch_id")).distinct().collect()}
+    for b in batch_ids:
+        if status[b] is None and b not in in_lists:
+            status[b] = True
+    return {b: bool(v) for b, v in _rounds(spark, status, lists).items()}
 
 
 # Loading -------------------------------------------------------------------------------

@@ -155,3 +155,14 @@ def test_layout_round_trip_and_rollup_reproduces_top_restaurants(spark, scratch)
     after = warehouse.read_rollup(spark, f"{scratch}/rollup")
     assert after.where(F.col("order_date") == dt.date(2024, 1, 3)).count() == rollup.where(
         F.col("order_date") == dt.date(2024, 1, 3)).count()
+
+
+def test_spark_rounds_agree_with_driver_sweep(spark, scratch):
+    for seed in range(6, 10):
+        stored, batches = scenario(seed)
+        rows = [transformed_row(b, i) for b, ids in batches.items() for i in ids]
+        t = spark.createDataFrame(rows, TRANSFORMED_SCHEMA)
+        tab = table(spark, [table_row(i) for i in sorted(stored)])
+        swept = warehouse.decide_batches(spark, t, tab, sorted(batches), f"{scratch}/s{seed}")
+        rounds = warehouse.decide_batches(spark, t, tab, sorted(batches), f"{scratch}/r{seed}", driver_limit=-1)
+        assert swept == rounds == brute_force_load(stored, batches), seed
