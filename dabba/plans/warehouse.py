@@ -42,16 +42,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitioned(df: DataFrame, path: str, mode: str) -> None:
-    """Write order rows partitioned by date, a few files per date.
+    """Write order rows partitioned by date, a few files per date, sorted by restaurant.
 
-    Range partitioning on (order_date, restaurant_name) gives each task a contiguous run of
-    dates, so each date gets few files, a busy date is still split across tasks, and rows of
-    a date are sorted by restaurant (which lets restaurant filters skip row groups). Adaptive
-    execution sizes the ranges from the data.
+    The rebalance hashes rows on ``order_date``; adaptive execution merges small dates into
+    one task and splits a busy date across several, so each date gets few files. Rows are
+    sorted by restaurant within each file, which lets restaurant filters skip row groups.
     """
     (
         df.select(*TABLE_COLUMNS)
-        .repartitionByRange("order_date", "restaurant_name")
+        .hint("rebalance", "order_date")
         .sortWithinPartitions("order_date", "restaurant_name")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")

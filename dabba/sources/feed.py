@@ -50,13 +50,13 @@ def distinct_lines(lines: DataFrame, columns=None) -> DataFrame:
 
 
 def distinct_lines_by_range(lines: DataFrame) -> DataFrame:
-    """As ``distinct_lines``, but range-partitioned on (batch_id, line_no).
+    """As ``distinct_lines``, then rebalanced by batch for a write partitioned by batch.
 
-    Each task then holds a contiguous run of lines, mostly of one batch, so a write
-    partitioned by batch makes a few files per batch instead of one per task and batch, and a
-    large batch is still spread over many tasks.
+    The rebalance hashes on ``batch_id`` and lets adaptive execution split a batch holding a
+    large share of the lines and merge small ones, so each batch gets a few files instead of
+    one per task, without a sampling pass over the input.
     """
-    return lines.repartitionByRange("batch_id", "line_no").distinct()
+    return lines.distinct().hint("rebalance", "batch_id")
 
 
 def header_flags(headers: DataFrame) -> DataFrame:
