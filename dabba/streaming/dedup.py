@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -11,41 +12,60 @@ from dabba.streaming.source import drop_copies, with_event_time
 
 KEPT_SCHEMA = "batch_id string, line_no bigint, order_id string, received_at timestamp_ntz"
 KEPT_COLUMNS = ["batch_id", "line_no", "order_id", "received_at"]
-STATE_SCHEMA = "last_kept_us long"
+STATE_SCHEMA = "ids array<string>, last_kept_us array<bigint>"
 DEFAULT_WINDOW_SECONDS = 24 * 3600
 # How far behind the newest line a line may arrive and still be ordered correctly.
 DEFAULT_DELAY = "1 hour"
+# Ids are grouped into this many state buckets, so one Python call serves many ids.
+DEFAULT_BUCKETS = 256
+
 
 def keep_after_window(window_us: int, columns: list[str] = KEPT_COLUMNS):
-    """Per order id: the stateful rule, state = received_at of the last kept line.
+    """Per bucket of order ids: the redelivery rule, vectorised over the bucket's ids.
 
-    Lines are taken in (received_at, batch_id, line_no) order; a line is kept when there is
-    no kept line yet or it arrived more than the window after the last kept one. The state
-    times out once the watermark passes the end of that window: any later line is kept
-    anyway, so the state held never exceeds one window of ids. The function refers to
-    nothing but pandas, so executors need no copy of this package to run it.
+    State holds, for each id of the bucket kept within the last window, the received_at of
+    its last kept line. Lines are taken per id in (received_at, batch_id, line_no) order; a
+    line is kept when its id has no kept line yet or it arrived more than the window after
+    the last kept one. Entries whose window has passed the watermark are dropped, since any
+    later line of that id is kept anyway, so the state never exceeds one window of ids. The
+    function refers to nothing but pandas, so executors need no copy of this package.
     """
     cols = list(columns)
 
     def step(key, pdfs, state):
-        if state.hasTimedOut:
+        if state.exists:
+            ids, last = state.get
+            known = dict(zip(ids, last))
+        else:
+            known = {}
+        batch = pd.concat(list(pdfs), ignore_index=True) if not state.hasTimedOut else None
+        out = None
+        if batch is not None and len(batch):
+            batch = batch.drop_duplicates(["batch_id", "line_no"])
+            batch = batch.sort_values(["order_id", "received_at", "batch_id", "line_no"], kind="mergesort")
+            micros = ((batch["received_at"] - pd.Timestamp("1970-01-01")) // pd.Timedelta(microseconds=1)).to_numpy()
+            oid = batch["order_id"].to_numpy()
+            prev = batch["order_id"].map(known).to_numpy()
+            keep = [False] * len(batch)
+            for i in range(len(batch)):
+                if i == 0 or oid[i] != oid[i - 1]:
+                    last = prev[i]
+                    last = None if last != last or last is None else int(last)
+                ok = last is None or micros[i] - last > window_us
+                keep[i] = ok
+                if ok:
+                    last = int(micros[i])
+                    known[oid[i]] = last
+            out = batch.loc[keep, cols]
+        horizon_us = state.getCurrentWatermarkMs() * 1000 - window_us
+        known = {k: v for k, v in known.items() if v >= horizon_us}
+        if known:
+            state.update((list(known.keys()), list(known.values())))
+            state.setTimeoutTimestamp(int((min(known.values()) + window_us) // 1000) + 1)
+        else:
             state.remove()
-            return
-        batch = pd.concat(list(pdfs), ignore_index=True)
-        batch = batch.drop_duplicates(["batch_id", "line_no"])
-        batch = batch.sort_values(["received_at", "batch_id", "line_no"], kind="mergesort")
-        since_epoch = batch["received_at"] - pd.Timestamp("1970-01-01")
-        micros = (since_epoch // pd.Timedelta(microseconds=1)).tolist()
-        last = state.get[0] if state.exists else None
-        keep = []
-        for us in micros:
-            ok = last is None or us - last > window_us
-            keep.append(ok)
-            if ok:
-                last = us
-        state.update((int(last),))
-        state.setTimeoutTimestamp(int((last + window_us) // 1000) + 1)
-        yield batch.loc[keep, cols]
+        if out is not None:
+            yield out
 
     return step
 
@@ -55,21 +75,23 @@ def stream_dedup(
     window_seconds: int = DEFAULT_WINDOW_SECONDS,
     delay: str = DEFAULT_DELAY,
     columns: list[str] | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Kept lines of a feed stream; lines with a null id are all kept (once per line).
 
     ``columns`` chooses what a kept line carries (default: its key, id and arrival time).
     """
     cols = list(columns or KEPT_COLUMNS)
-    for c in ("batch_id", "line_no", "received_at"):
+    for c in ("batch_id", "line_no", "order_id", "received_at"):
         if c not in cols:
             cols.append(c)
     out_schema = T.StructType([lines.schema[c] for c in cols])
     timed = with_event_time(lines, delay)
     keyed = (
         timed.where("order_id IS NOT NULL")
-        .select(*dict.fromkeys(cols + ["order_id", "_ev"]))
-        .groupBy("order_id")
+        .withColumn("_bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)))
+        .select(*dict.fromkeys(cols + ["_bucket", "_ev"]))
+        .groupBy("_bucket")
         .applyInPandasWithState(
             keep_after_window(window_seconds * 1_000_000, cols),
             out_schema,
