@@ -1,6 +1,6 @@
 """Readers: the order feed, batch headers, order table and load log; raw CSV batches."""
 
-from dabba.sources.csv import MissingColumnsError, check_header, read_csv_batch
+from dabba.sources.csv import MissingColumnsError, check_header, read_csv_batch, read_csv_batches
 from dabba.sources.feed import (
     accepted_lines,
     distinct_lines,
@@ -22,6 +22,7 @@ __all__ = [
     "MissingColumnsError",
     "check_header",
     "read_csv_batch",
+    "read_csv_batches",
     "accepted_lines",
     "distinct_lines",
     "raw_lines",
