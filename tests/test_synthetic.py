@@ -1,0 +1,27 @@
+"""The synthetic feed: exact defect counts under any partitioning, and a full flow over it."""
+
+from __future__ import annotations
+
+from dabba.operators import quality
+from dabba.plans import flow
+from dabba.sources.synthetic import inject_defects, synthetic_orders
+from tests.builders import headers, table
+
+
+def test_exactly_the_requested_lines_are_dirty(spark):
+    lines = inject_defects(synthetic_orders(spark, 2000), 2000, 200)
+    for parts in (1, 7):
+        clean, dirty = quality.split_clean_dirty(lines.repartition(parts))
+        assert (clean.count(), dirty.count()) == (1800, 200)
+    a = sorted(map(tuple, synthetic_orders(spark, 50).repartition(3).collect()))
+    b = sorted(map(tuple, synthetic_orders(spark, 50).collect()))
+    assert a == b
+
+
+def test_full_flow_over_a_synthetic_batch(spark, scratch):
+    lines = inject_defects(synthetic_orders(spark, 2000, batch_id="b1"), 2000, 200)
+    hdr = headers(spark, ["b1"])
+    table_df, reps = flow.full_run(spark, lines, hdr, table(spark, []), scratch)
+    assert table_df.count() == 1800
+    assert reps["top_restaurants"].count() == 5
+    assert reps["status_distribution"].count() == 3
