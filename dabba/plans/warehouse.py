@@ -87,9 +87,15 @@ def _batch_keys(rows: DataFrame) -> DataFrame:
 
 
 def stored_conflicts(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """(batch_id, order_id) of batch rows whose non-null id is already stored (exact text)."""
+    """(batch_id, order_id) of batch rows whose non-null id is already stored (exact text).
+
+    Written as stored keys joined to batch keys, the batch side is the build side: when its
+    measured size allows, Spark broadcasts it and streams the table's key column through
+    without shuffling it; otherwise both sides are shuffled. Stored ids are unique, and the
+    final ``distinct`` (over conflicts only) keeps the result exact if they are not.
+    """
     stored = table.where(F.col("order_id").isNotNull()).select("order_id")
-    return _batch_keys(rows).join(stored, "order_id", "left_semi")
+    return stored.join(_batch_keys(rows), "order_id").select("batch_id", "order_id").distinct()
 
 
 def key_conflicts(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -180,12 +186,15 @@ def decide_batches(
     """
     status: dict[str, bool | None] = {b: None for b in batch_ids}
     keys = _batch_keys(rows)
-    for r in stored_conflicts(rows, table).select("batch_id").distinct().collect():
+    conflicts_path = f"{work_dir}/_stored_conflicts"
+    stored_conflicts(rows, table).write.mode("overwrite").parquet(conflicts_path)
+    conflicts = spark.read.schema("batch_id string, order_id string").parquet(conflicts_path)
+    for r in conflicts.select("batch_id").distinct().collect():
         if r["batch_id"] in status:
             status[r["batch_id"]] = False
 
-    stored = table.where(F.col("order_id").isNotNull()).select("order_id")
-    fresh = keys.join(stored, "order_id", "left_anti")
+    clashing = conflicts.select("order_id").distinct()
+    fresh = keys.join(clashing, "order_id", "left_anti")
     holders = (
         fresh.groupBy("order_id")
         .agg(F.array_sort(F.collect_list("batch_id")).alias("holders"))
@@ -255,10 +264,10 @@ def load_batches(
     table = read_orders_table(spark, table_path)
     rows_before = table.count()
     stamped = stamp_rows(transformed, loaded_at)
-    candidates = sorted(_batch_sizes(stamped))
+    sizes = _batch_sizes(stamped)
+    candidates = sorted(sizes)
     verdict = decide_batches(spark, stamped, table, candidates, work_dir)
     accepted = [b for b, ok in verdict.items() if ok]
-    sizes = _batch_sizes(stamped)
     if accepted:
         keep = spark.createDataFrame([(b,) for b in accepted], "batch_id string")
         write_partitioned(stamped.join(keep, "batch_id", "left_semi"), table_path, "append")
@@ -283,7 +292,7 @@ def replay_skip_load(
     """
     table = read_orders_table(spark, table_path)
     stamped = stamp_rows(transformed, loaded_at)
-    stored = table.where(F.col("order_id").isNotNull()).select("order_id")
+    stored = stored_conflicts(stamped, table).select("order_id").distinct()
     keyed = stamped.where(F.col("order_id").isNotNull()).join(stored, "order_id", "left_anti")
     first = Window.partitionBy("order_id").orderBy("batch_id")
     new_keyed = keyed.withColumn("_rn", F.row_number().over(first)).where("_rn = 1").drop("_rn")
@@ -325,7 +334,7 @@ def upsert_orders(
     latest = keyed.withColumn("_rn", F.row_number().over(by_id)).where("_rn = 1").drop("_rn")
     incoming = latest.unionByName(stamped.where(F.col("order_id").isNull()))
 
-    stored_ids = table.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+    stored_ids = stored_conflicts(keyed, table).select("order_id").distinct()
     first = Window.partitionBy("order_id").orderBy("batch_id")
     marked = (
         keyed.withColumn("_first", F.row_number().over(first) == 1)
@@ -462,7 +471,7 @@ def refresh_rollup(
         source = table.join(d, F.col("order_date").eqNullSafe(F.col("_d")), "left_semi")
     (
         daily_restaurant_rollup(source)
-        .repartition("order_date")
+        .hint("rebalance", "order_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_date")
