@@ -15,7 +15,7 @@ from dabba.schema import (
 
 
 def schema_check(headers: DataFrame, required: tuple = ORDER_COLUMNS) -> DataFrame:
-    """Per batch file: required columns its header lacks, extra ones it carries, verdict.
+    """Per batch file: required columns its header lacks, extra ones it carries, decision.
 
     Names compare exactly and position does not matter. Missing columns keep the required
     order; extras keep header order, each once.

@@ -64,12 +64,12 @@ def load_staged(
     """Create the table from ``initial`` if absent and load the staged batches into it."""
     warehouse.create_table(spark, staged.table, initial)
     stamps = loaded_at if loaded_at is not None else warehouse.default_loaded_at(headers)
-    table, deltas, verdict = warehouse.load_batches(
+    table, deltas, decision = warehouse.load_batches(
         spark, staged.transformed, staged.table, staged.header_batches, stamps, staged.work_dir
     )
     audit = reports.load_audit(table).first()
     log.info("load audit: %s", audit.asDict() if audit else None)
-    return table, deltas, verdict
+    return table, deltas, decision
 
 
 def full_run(

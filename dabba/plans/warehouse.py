@@ -12,7 +12,7 @@ ascending ``batch_id`` without one job per batch:
    one of its ids is accepted, accepted when every earlier holder of all its ids is refused.
    The earliest undecided batch is always settled, and chains of redelivery are short.
 
-The verdicts are per-batch metadata; rows are then appended in one partitioned write. The
+The decisions are per-batch metadata; rows are then appended in one partitioned write. The
 table is checked before any write, so a refused batch leaves it unchanged. One writer at a
 time is assumed, since check-then-append on Parquet is not atomic.
 """
@@ -79,7 +79,7 @@ def partitioned_layout(spark: SparkSession, table: DataFrame, path: str) -> Data
     )
 
 
-# Batch verdicts ------------------------------------------------------------------------
+# Batch decisions ------------------------------------------------------------------------
 
 
 def _batch_keys(rows: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def key_conflicts(rows: DataFrame, table: DataFrame) -> DataFrame:
     return c.join(per_batch, "batch_id").select("batch_id", "order_id", "conflicts_in_batch")
 
 
-# Above this many (holder list, batch) entries the verdicts are settled in Spark rounds
+# Above this many (holder list, batch) entries the decisions are settled in Spark rounds
 # instead of one in-order sweep on the driver.
 DRIVER_SWEEP_LIMIT = 1_000_000
 
@@ -138,10 +138,10 @@ def _rounds(spark: SparkSession, status: dict, lists: DataFrame) -> dict:
         Window.unboundedPreceding, -1
     )
     while any(v is None for v in status.values()):
-        verdicts = spark.createDataFrame(
+        decisions = spark.createDataFrame(
             [(b, v) for b, v in status.items()], "batch_id string, accepted boolean"
         )
-        j = members.join(verdicts, "batch_id")
+        j = members.join(decisions, "batch_id")
         j = j.withColumn(
             "_prev_accepted", F.max(F.coalesce(F.col("accepted"), F.lit(False))).over(earlier)
         ).withColumn("_prev_open", F.max(F.col("accepted").isNull()).over(earlier))
@@ -163,7 +163,7 @@ def _rounds(spark: SparkSession, status: dict, lists: DataFrame) -> dict:
                 status[r["batch_id"]] = True
                 progressed = True
         if not progressed:
-            raise RuntimeError("batch verdicts did not progress")
+            raise RuntimeError("batch decisions did not progress")
     return status
 
 
@@ -179,7 +179,7 @@ def decide_batches(
 
     ``rows`` holds at most one row per (batch_id, order_id). Returns {batch_id: accepted}.
 
-    Only ids held by two or more batches couple the verdicts, and only through the set of
+    Only ids held by two or more batches couple the decisions, and only through the set of
     batches holding them, so those ids are reduced to their distinct holder lists (a list has
     at most one entry per batch). When the lists are small enough (a checked count) they are
     swept in order on the driver; otherwise Spark settles them in rounds.
@@ -259,21 +259,21 @@ def load_batches(
     """Append transformed batches to the table in batch order, refusing clashing batches.
 
     ``header_batches`` lists every received batch (refused headers have no rows and add
-    nothing). Returns the table afterwards, the per-batch deltas and the verdicts.
+    nothing). Returns the table afterwards, the per-batch deltas and the decisions.
     """
     table = read_orders_table(spark, table_path)
     rows_before = table.count()
     stamped = stamp_rows(transformed, loaded_at)
     sizes = _batch_sizes(stamped)
     candidates = sorted(sizes)
-    verdict = decide_batches(spark, stamped, table, candidates, work_dir)
-    accepted = [b for b, ok in verdict.items() if ok]
+    decision = decide_batches(spark, stamped, table, candidates, work_dir)
+    accepted = [b for b, ok in decision.items() if ok]
     if accepted:
         keep = spark.createDataFrame([(b,) for b in accepted], "batch_id string")
         write_partitioned(stamped.join(keep, "batch_id", "left_semi"), table_path, "append")
     added = {b: sizes[b] for b in accepted}
     deltas = load_deltas(spark, sorted(set(header_batches) | set(candidates)), added, rows_before)
-    return read_orders_table(spark, table_path), deltas, verdict
+    return read_orders_table(spark, table_path), deltas, decision
 
 
 def replay_skip_load(
@@ -398,7 +398,7 @@ def resume_after_stop(
     todo_df = spark.createDataFrame([(b,) for b in todo], "batch_id string")
     pending = transformed.join(todo_df, "batch_id", "left_semi")
     started = now or dt.datetime.now().replace(microsecond=0)
-    table, deltas, verdict = load_batches(spark, pending, table_path, todo, loaded_at, work_dir)
+    table, deltas, decision = load_batches(spark, pending, table_path, todo, loaded_at, work_dir)
     added = {r["batch_id"]: r["new_rows"] for r in deltas.collect()}
     finished = dt.datetime.now().replace(microsecond=0) if now is None else now
 
@@ -409,7 +409,7 @@ def resume_after_stop(
             continue
         if not checks[b]:
             outcome = "refused_header"
-        elif verdict.get(b, True) is False:
+        elif decision.get(b, True) is False:
             outcome = "refused_key"
         else:
             outcome = "loaded"

@@ -60,7 +60,7 @@ def distinct_lines_by_range(lines: DataFrame) -> DataFrame:
 
 
 def header_flags(headers: DataFrame) -> DataFrame:
-    """Per batch: one presence flag per order column and the verdict (all present).
+    """Per batch: one presence flag per order column and the decision (all present).
 
     Computed once per batch file, so lines only test a boolean instead of searching their
     batch's header.
@@ -102,7 +102,7 @@ def accepted_lines(
 ) -> DataFrame:
     """Typed lines of batches whose header carries every required column.
 
-    The header verdict is joined before the dedup shuffle, so refused batches never move.
+    The header decision is joined before the dedup shuffle, so refused batches never move.
     ``columns`` limits the output (and the shuffle) to what the caller reads.
     """
     ok = header_flags(headers).where("_accepted")

@@ -20,7 +20,7 @@ def _typed(col: str, header: str | None) -> str:
 _TYPED_WITH_HEADER = ",\n    ".join(_typed(c, "h.header") for c in ORDER_COLUMNS)
 _TYPED_NO_HEADER = ",\n    ".join(_typed(c, None) for c in ORDER_COLUMNS)
 
-# hdr: header verdicts; scan: typed distinct lines; accepted: lines of accepted batches;
+# hdr: header decisions; scan: typed distinct lines; accepted: lines of accepted batches;
 # norm: distinct lines with missing-value tokens as null, ignoring headers.
 FEED_CTES_SQL = f"""
 hdr AS (

@@ -100,7 +100,7 @@ class StreamIngest:
         already = {r["batch_id"] for r in stamps.collect() if r["loaded_at"] in present}
         pending = transformed.where(~F.col("batch_id").isin(*already)) if already else transformed
         todo = [b for b in batch_ids if b not in already]
-        _, deltas, verdict = warehouse.load_batches(
+        _, deltas, decision = warehouse.load_batches(
             self.spark, pending, self.table_path, todo, stamps, run_dir
         )
         added = {r["batch_id"]: r["new_rows"] for r in deltas.collect()}
@@ -113,7 +113,7 @@ class StreamIngest:
                 rows.append((b, "loaded", 0))
             elif b in refused_header:
                 rows.append((b, "refused_header", 0))
-            elif verdict.get(b, True) is False:
+            elif decision.get(b, True) is False:
                 rows.append((b, "refused_key", 0))
             else:
                 rows.append((b, "loaded", added.get(b, 0)))

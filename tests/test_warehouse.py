@@ -31,14 +31,14 @@ def stamps(spark, batches):
 def brute_force_load(stored: set, batches: dict[str, list]):
     """Load batches one at a time in order; refuse a batch repeating a stored id."""
     stored = set(stored)
-    verdict = {}
+    decision = {}
     for b in sorted(batches):
         ids = {i for i in batches[b] if i is not None}
         ok = not (ids & stored)
-        verdict[b] = ok
+        decision[b] = ok
         if ok:
             stored |= ids
-    return verdict
+    return decision
 
 
 def scenario(seed):
@@ -60,11 +60,11 @@ def test_load_matches_one_batch_at_a_time(spark, scratch):
         path = f"{scratch}/t{seed}/table"
         warehouse.create_table(spark, path, table(spark, [table_row(i) for i in sorted(stored)]))
         before = warehouse.read_orders_table(spark, path).collect()
-        out, deltas, verdict = warehouse.load_batches(
+        out, deltas, decision = warehouse.load_batches(
             spark, t, path, sorted(batches), stamps(spark, sorted(batches)), f"{scratch}/t{seed}"
         )
         want = brute_force_load(stored, batches)
-        assert verdict == want, seed
+        assert decision == want, seed
         expected_rows = len(stored) + sum(len(batches[b]) for b in batches if want[b])
         assert out.count() == expected_rows
         kept = {tuple(r) for r in out.collect()}
@@ -79,8 +79,8 @@ def test_refused_batch_leaves_table_unchanged(spark, scratch):
     path = f"{scratch}/table"
     warehouse.create_table(spark, path, table(spark, [table_row("A")]))
     t = spark.createDataFrame([transformed_row("b1", "A"), transformed_row("b1", "B")], TRANSFORMED_SCHEMA)
-    out, _, verdict = warehouse.load_batches(spark, t, path, ["b1"], stamps(spark, ["b1"]), scratch)
-    assert verdict == {"b1": False}
+    out, _, decision = warehouse.load_batches(spark, t, path, ["b1"], stamps(spark, ["b1"]), scratch)
+    assert decision == {"b1": False}
     assert [r["order_id"] for r in out.collect()] == ["A"]
 
 
