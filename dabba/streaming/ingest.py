@@ -1,8 +1,10 @@
 """Continuous ingest: validate, transform and load each batch once all its lines arrived.
 
-Each micro-batch of lines is appended to a staging area under ``epoch=<id>`` (overwritten if
-the epoch is replayed after a restart). A batch is complete once the stream has passed the
-time its file was received: all of its lines arrived before then. Complete batches not yet in
+Each micro-batch of lines is appended to a staging area under ``epoch=<id>/batch_id=<id>``
+(overwritten if the epoch is replayed after a restart), and its latest arrival time to a small
+progress table. A batch is complete once the stream has passed the time its file was
+received: all of its lines arrived before then. Processing a batch reads only its own staged
+folders, so the work per epoch does not grow with the history. Complete batches not yet in
 the ledger are then run, in ascending ``batch_id``, through the same ingest, transform and
 keyed load as the batch jobs, and recorded in the ledger.
 
@@ -51,6 +53,10 @@ class StreamIngest:
     def ledger(self) -> str:
         return f"{self.work_dir}/ledger"
 
+    @property
+    def progress(self) -> str:
+        return f"{self.work_dir}/progress"
+
     def _read(self, path: str, schema) -> DataFrame | None:
         try:
             return self.spark.read.schema(schema).parquet(path)
@@ -61,19 +67,25 @@ class StreamIngest:
         led = self._read(self.ledger, LEDGER_SCHEMA)
         return set() if led is None else {r["batch_id"] for r in led.select("batch_id").distinct().collect()}
 
-    def staged_lines(self) -> DataFrame | None:
-        schema = T.StructType(FEED_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
+    def staged_lines(self, batch_ids: list[str]) -> DataFrame | None:
+        """Staged lines of the given batches (the filter prunes to their folders)."""
+        schema = T.StructType(
+            [f for f in FEED_SCHEMA.fields if f.name != "batch_id"]
+            + [T.StructField("epoch", T.LongType()), T.StructField("batch_id", T.StringType())]
+        )
         df = self._read(self.staged, schema)
-        return None if df is None else df.select(*FEED_COLUMNS)
+        if df is None:
+            return None
+        return df.where(F.col("batch_id").isin(*batch_ids)).select(*FEED_COLUMNS)
 
     def complete_batches(self, final: bool) -> list[str]:
         """Received batches whose lines have all arrived and that are not yet processed."""
-        lines = self.staged_lines()
-        if lines is None:
+        progress = self._read(self.progress, "max_received_at timestamp_ntz, epoch bigint")
+        if progress is None:
             return []
         cands = self.headers.select("batch_id", "received_at")
         if not final:
-            seen = lines.agg(F.max("received_at")).first()[0]
+            seen = progress.agg(F.max("max_received_at")).first()[0]
             if seen is None:
                 return []
             cands = cands.where(F.col("received_at") <= F.lit(seen))
@@ -86,7 +98,9 @@ class StreamIngest:
             return
         run_dir = f"{self.work_dir}/runs/{batch_ids[0]}-{batch_ids[-1]}"
         keep = self.spark.createDataFrame([(b,) for b in batch_ids], "batch_id string")
-        lines = self.staged_lines().join(keep, "batch_id", "left_semi")
+        lines = self.staged_lines(batch_ids)
+        if lines is None:
+            lines = self.spark.createDataFrame([], FEED_SCHEMA)
         headers = self.headers.join(keep, "batch_id", "left_semi")
         report = run_ingest(self.spark, lines, headers, f"{run_dir}/zones")
         transformed, _ = run_transform(self.spark, f"{run_dir}/zones", f"{run_dir}/transformed")
@@ -121,7 +135,12 @@ class StreamIngest:
         log.info("stream ingest processed batches %s", ", ".join(batch_ids))
 
     def on_epoch(self, lines: DataFrame, epoch_id: int) -> None:
-        lines.select(*FEED_COLUMNS).write.mode("overwrite").parquet(f"{self.staged}/epoch={epoch_id}")
+        staged = f"{self.staged}/epoch={epoch_id}"
+        lines.select(*FEED_COLUMNS).write.mode("overwrite").partitionBy("batch_id").parquet(staged)
+        latest = self.spark.read.schema(FEED_SCHEMA).parquet(staged).agg(
+            F.max("received_at").alias("max_received_at")
+        )
+        latest.write.mode("overwrite").parquet(f"{self.progress}/epoch={epoch_id}")
         self.process(self.complete_batches(final=False))
 
     def flush(self) -> None:
