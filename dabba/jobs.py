@@ -163,6 +163,9 @@ def _accepted(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
 
 
 def _clean_accepted(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Clean lines of accepted batches; the rule inputs are always kept for the filter."""
+    if columns is not None:
+        columns = tuple(dict.fromkeys(tuple(columns) + RULE_INPUTS))
     clean, _ = quality.split_clean_dirty(_accepted(spark, data_dir, columns))
     return clean
 
