@@ -129,26 +129,25 @@ def transform_lines(clean_lines: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> Dat
     return impute_rating(shape_rows(clean_lines, fmt)).select(*TRANSFORMED_COLUMNS)
 
 
+# Text columns stored as null rather than empty.
+EMPTY_AS_NULL = ("restaurant_name", "food_item", "city")
+
+
 def to_table_rows(transformed: DataFrame, loaded_at) -> DataFrame:
-    """Transformed rows in the order table's shape.
+    """Transformed rows in the order table's shape, ``batch_id`` kept in front.
 
     Empty restaurant, dish or city text becomes null, the weekend flag becomes 1/0 and
-    ``loaded_at`` (a Column, one value per batch) is stamped on. ``batch_id`` is kept.
+    ``loaded_at`` (a Column, one value per batch) is stamped on.
     """
     from dabba.schema import TABLE_COLUMNS
 
-    return transformed.select(
-        "batch_id",
-        *[
-            (
-                F.nullif(F.col(c), F.lit("")).alias(c)
-                if c in ("restaurant_name", "food_item", "city")
-                else F.col("is_weekend").cast("int").alias(c)
-                if c == "is_weekend"
-                else loaded_at.cast("timestamp_ntz").alias(c)
-                if c == "loaded_at"
-                else F.col(c)
-            )
-            for c in TABLE_COLUMNS
-        ],
-    )
+    def shaped(c: str):
+        if c in EMPTY_AS_NULL:
+            return F.nullif(F.col(c), F.lit("")).alias(c)
+        if c == "is_weekend":
+            return F.col(c).cast("int").alias(c)
+        if c == "loaded_at":
+            return loaded_at.cast("timestamp_ntz").alias(c)
+        return F.col(c)
+
+    return transformed.select("batch_id", *[shaped(c) for c in TABLE_COLUMNS])
