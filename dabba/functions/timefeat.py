@@ -10,8 +10,15 @@ from dabba.schema import DEFAULT_TS_FORMAT
 
 
 def parse_order_time(c: str | Column, fmt: str = DEFAULT_TS_FORMAT) -> Column:
-    """Parse text as TIMESTAMP_NTZ. Under ANSI mode, text not in ``fmt`` fails the job."""
-    return F.to_timestamp_ntz(as_col(c), F.lit(fmt))
+    """Parse text as TIMESTAMP_NTZ; non-null text not in ``fmt`` fails the job.
+
+    ANSI mode raises on its own; without it the parse gives null, and the explicit error
+    keeps the failure.
+    """
+    text = as_col(c)
+    parsed = F.to_timestamp_ntz(text, F.lit(fmt))
+    bad = F.raise_error(F.concat(F.lit(f"order time not in format {fmt}: "), text))
+    return F.when(text.isNotNull() & parsed.isNull(), bad.cast("timestamp_ntz")).otherwise(parsed)
 
 
 def order_hour(ts: str | Column) -> Column:

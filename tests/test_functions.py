@@ -96,3 +96,15 @@ def test_rounding_is_exact_and_half_away_from_zero(spark):
     assert got[2] == (0.0, 33.33)
     assert got[3] == (0.01, 66.67)
     assert got[4] == (None, None)
+
+
+def test_bad_timestamp_fails_without_ansi_too(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = spark.createDataFrame([("2024-01-01 10:00:00",), ("nope",)], "t string").select(parse_order_time("t"))
+        with pytest.raises(Exception):
+            df.collect()
+        ok = spark.createDataFrame([("2024-01-01 10:00:00",), (None,)], "t string").select(parse_order_time("t").alias("x"))
+        assert [r["x"] for r in ok.collect()] == [dt.datetime(2024, 1, 1, 10, 0), None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
