@@ -218,7 +218,8 @@ def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.impute_rating(_kept(spark, data_dir)).select(
+    kept = cleaning.kept_ratings(_clean_accepted(spark, data_dir, ("order_id",)))
+    return cleaning.impute_rating(kept).select(
         "batch_id", "order_id", "rating", "batch_median"
     )
 
@@ -259,7 +260,8 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rating_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimates.approx_rating_median(_kept(spark, data_dir))
+    kept = cleaning.kept_ratings(_clean_accepted(spark, data_dir, ("order_id",)))
+    return estimates.approx_rating_median(kept)
 
 
 def rating_model_impute(spark: SparkSession, data_dir: str) -> DataFrame:

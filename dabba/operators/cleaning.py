@@ -31,6 +31,17 @@ def keep_first_per_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def kept_ratings(clean_lines: DataFrame) -> DataFrame:
+    """(batch_id, order_id, rating) of each kept line, the rating possibly null.
+
+    Only numbers are carried, so this is one hash aggregate with a map-side partial step
+    (``min_by`` picks the rating of the lowest line_no), with no sort.
+    """
+    return clean_lines.groupBy("batch_id", "order_id").agg(
+        F.min_by("rating", "line_no").alias("rating")
+    )
+
+
 def removed_per_batch(clean_lines: DataFrame, kept: DataFrame) -> DataFrame:
     """Clean lines minus kept lines, per batch."""
     before = clean_lines.groupBy("batch_id").agg(F.count("*").alias("_clean"))
