@@ -38,23 +38,47 @@ REPORT_NAMES = (
 )
 
 
-def _completed(table: DataFrame) -> DataFrame:
-    return table.where(F.col("order_status") == COMPLETED)
+# Group keys of the seven reports, and the additive measures they are built from.
+REPORT_KEYS = ("order_status", "restaurant_name", "order_hour", "is_weekend", "price_bucket", "city")
+MEASURES = ("_rows", "total_orders", "_price_units", "_priced", "_rating_units", "_rated")
 
 
-def _money_aggs() -> list:
-    return [
-        F.count("order_id").alias("total_orders"),
-        F.sum(units("price", PRICE_DECIMALS)).alias("_price_units"),
-        F.count("price").alias("_priced"),
-    ]
+def facts(table: DataFrame) -> DataFrame:
+    """Per-row additive measures of the order table.
+
+    Every report sums these over its groups: rows, rows with an order id, exact price and
+    rating units and how many of each are present. Sums of them equal the counts and sums
+    over the rows, so the same reports run on a pre-aggregated table (``report_cube``).
+    """
+    def present(c: str):
+        return F.col(c).isNotNull().cast("long")
+
+    return table.select(
+        *REPORT_KEYS,
+        F.lit(1).cast("long").alias("_rows"),
+        present("order_id").alias("total_orders"),
+        units("price", PRICE_DECIMALS).alias("_price_units"),
+        present("price").alias("_priced"),
+        units("rating", RATING_DECIMALS).alias("_rating_units"),
+        present("rating").alias("_rated"),
+    )
+
+
+def report_cube(table: DataFrame) -> DataFrame:
+    """The measures summed per combination of all report keys: one scan feeds every report."""
+    return facts(table).groupBy(*REPORT_KEYS).agg(*_sums())
 
 
-def _rating_aggs() -> list:
-    return [
-        F.sum(units("rating", RATING_DECIMALS)).alias("_rating_units"),
-        F.count("rating").alias("_rated"),
-    ]
+def _sums() -> list:
+    return [F.sum(c).alias(c) for c in MEASURES]
+
+
+def _as_facts(table: DataFrame) -> DataFrame:
+    return table if "_rows" in table.columns else facts(table)
+
+
+def _completed(f: DataFrame) -> DataFrame:
+    return f.where(F.col("order_status") == COMPLETED)
 
 
 def _revenue():
@@ -71,7 +95,7 @@ def _avg_rating():
 
 def restaurant_revenue(table: DataFrame) -> DataFrame:
     """Completed orders per restaurant as stored (null its own group), with exact sums."""
-    return _completed(table).groupBy("restaurant_name").agg(*_money_aggs(), *_rating_aggs())
+    return _completed(_as_facts(table)).groupBy("restaurant_name").agg(*_sums())
 
 
 def rank_top_restaurants(grouped: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -92,10 +116,11 @@ def top_restaurants(table: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def status_distribution(table: DataFrame) -> DataFrame:
     """Rows and share of each stored status over the whole table (all rows count)."""
-    total = table.select(F.count("*")).scalar()
+    f = _as_facts(table)
+    total = f.select(F.sum("_rows")).scalar()
     return (
-        table.groupBy("order_status")
-        .agg(F.count("*").alias("count"))
+        f.groupBy("order_status")
+        .agg(F.sum("_rows").alias("count"))
         .select("order_status", "count", rounded_pct("count", total).alias("percentage"))
         .orderBy(F.col("count").desc(), F.col("order_status").asc_nulls_last())
     )
@@ -104,9 +129,9 @@ def status_distribution(table: DataFrame) -> DataFrame:
 def peak_hours(table: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k hours of day with the most completed orders (earlier hour wins a tie)."""
     return (
-        _completed(table)
+        _completed(_as_facts(table))
         .groupBy("order_hour")
-        .agg(*_money_aggs())
+        .agg(*_sums())
         .orderBy(F.col("total_orders").desc(), F.col("order_hour").asc_nulls_last())
         .limit(k)
         .select("order_hour", "total_orders", _avg_price())
@@ -120,9 +145,9 @@ def weekend_vs_weekday(table: DataFrame) -> DataFrame:
     shows as a second 'Weekday' row.
     """
     return (
-        _completed(table)
+        _completed(_as_facts(table))
         .groupBy("is_weekend")
-        .agg(*_money_aggs())
+        .agg(*_sums())
         .select(
             F.when(F.col("is_weekend") == 1, "Weekend").otherwise("Weekday").alias("day_type"),
             "total_orders",
@@ -136,10 +161,10 @@ def weekend_vs_weekday(table: DataFrame) -> DataFrame:
 def price_bucket_volume(table: DataFrame) -> DataFrame:
     """Completed orders and revenue per stored price band; rows without a band are left out."""
     return (
-        _completed(table)
+        _completed(_as_facts(table))
         .where(F.col("price_bucket").isNotNull())
         .groupBy("price_bucket")
-        .agg(*_money_aggs())
+        .agg(*_sums())
         .orderBy(F.col("_price_units").desc_nulls_last(), "price_bucket")
         .select("price_bucket", "total_orders", _revenue())
     )
@@ -152,11 +177,13 @@ def cancellation_rate(
 
     All statuses count; refunds count in the denominator only. Ranked by the rounded rate.
     """
+    cancelled = F.when(F.col("order_status") == CANCELLED, F.col("_rows")).otherwise(F.lit(0))
     return (
-        table.groupBy("restaurant_name")
+        _as_facts(table)
+        .groupBy("restaurant_name")
         .agg(
-            F.count("order_id").alias("total_orders"),
-            F.count_if(F.col("order_status") == CANCELLED).alias("cancelled_orders"),
+            F.sum("total_orders").alias("total_orders"),
+            F.sum(cancelled).alias("cancelled_orders"),
         )
         .where(F.col("total_orders") >= min_orders)
         .withColumn(
@@ -172,9 +199,9 @@ def cancellation_rate(
 def city_revenue(table: DataFrame) -> DataFrame:
     """Completed orders, revenue and average rating for every stored city value."""
     return (
-        _completed(table)
+        _completed(_as_facts(table))
         .groupBy("city")
-        .agg(*_money_aggs(), *_rating_aggs())
+        .agg(*_sums())
         .orderBy(F.col("_price_units").desc_nulls_last(), F.col("city").asc_nulls_last())
         .select("city", "total_orders", _revenue(), _avg_rating())
     )
@@ -201,9 +228,14 @@ def report_suite(
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Run the seven reports; optionally write each under ``out_dir/<report>``.
 
-    Returns the row count of each report and the reports themselves. When written, counts
-    and reports are read back from the written results, so each report runs once.
+    Returns the row count of each report and the reports themselves. With ``out_dir`` the
+    table is scanned once: its measures are summed per combination of the report keys,
+    written, and all seven reports are computed from that small table; counts and reports are
+    then read back from the written results, so each report runs once.
     """
+    if out_dir is not None:
+        report_cube(table).write.mode("overwrite").parquet(f"{out_dir}/_cube")
+        table = spark.read.parquet(f"{out_dir}/_cube")
     reports = all_reports(table)
     if out_dir is not None:
         for name, df in reports.items():
