@@ -42,18 +42,6 @@ def kept_ratings(clean_lines: DataFrame) -> DataFrame:
     )
 
 
-def removed_per_batch(clean_lines: DataFrame, kept: DataFrame) -> DataFrame:
-    """Clean lines minus kept lines, per batch."""
-    before = clean_lines.groupBy("batch_id").agg(F.count("*").alias("_clean"))
-    after = kept.groupBy("batch_id").agg(F.count("*").alias("_kept"))
-    return before.join(after, "batch_id", "left").select(
-        "batch_id",
-        F.col("_clean").alias("clean_lines"),
-        F.coalesce("_kept", F.lit(0)).alias("kept_lines"),
-        (F.col("_clean") - F.coalesce("_kept", F.lit(0))).alias("removed_in_batch"),
-    )
-
-
 def dedup_orders(clean_lines: DataFrame) -> DataFrame:
     """Kept lines with the number of redeliveries removed from their batch.
 

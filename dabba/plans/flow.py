@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dabba.operators.quality import schema_check
 from dabba.plans import reports, warehouse
 from dabba.plans.ingest import run_ingest
 from dabba.plans.transform import run_transform
@@ -107,7 +106,3 @@ def batch_reconciliation(
             F.coalesce("loaded_rows", F.lit(0)).cast("long").alias("loaded_rows"),
         )
     )
-
-
-def header_checks(headers: DataFrame) -> DataFrame:
-    return schema_check(headers)

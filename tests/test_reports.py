@@ -66,3 +66,26 @@ def test_daily_report_filters_one_date(spark):
     rows = [table_row("A", order_date=dt.date(2024, 1, 1)), table_row("B", order_date=dt.date(2024, 1, 2), price=7.0)]
     got = [tuple(r) for r in reports.daily_report(table(spark, rows), "2024-01-02").collect()]
     assert got == [("Spice Route", 1, 7.0, 7.0, 4.0)]
+
+
+def test_suite_over_the_cube_equals_each_report(spark, scratch):
+    rows = [
+        table_row(f"O{i}", restaurant_name=f"R{i % 6}", price=None if i % 13 == 0 else round(3 + i * 0.71, 2),
+                  order_status=("completed", "cancelled", "refunded", None)[i % 4], order_hour=i % 24,
+                  is_weekend=(0, 1, None)[i % 3], price_bucket=("budget", "mid", None)[i % 3],
+                  rating=None if i % 7 == 0 else 1 + (i % 41) / 10, city=("Pune", "pune", None)[i % 3])
+        for i in range(300)
+    ]
+    t = table(spark, rows)
+    _, delivered = reports.report_suite(spark, t, scratch)
+    for name, fn in reports.REPORTS.items():
+        want = sorted(map(tuple, fn(t).collect()), key=repr)
+        got = sorted(map(tuple, delivered[name].collect()), key=repr)
+        assert got == want, name
+
+
+def test_daily_reports_cover_all_seven(spark):
+    rows = [table_row("A", order_date=dt.date(2024, 1, 1)), table_row("B", order_date=dt.date(2024, 1, 2))]
+    out = reports.daily_reports(table(spark, rows), dt.date(2024, 1, 2))
+    assert set(out) == set(reports.REPORT_NAMES)
+    assert out["status_distribution"].collect()[0]["count"] == 1
