@@ -17,11 +17,31 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizing for a large cluster reading tens of terabytes: start shuffles wide and let adaptive
+# execution merge them to about 256 MB per task, split input files into 256 MB scan tasks,
+# and split any shuffle partition over 1 GB caused by a hot restaurant, batch or date.
+LARGE_CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
 
 
+def apply_large_cluster_conf(spark: SparkSession) -> None:
+    """Settings for runs over very large tables (see ``LARGE_CLUSTER_CONF``)."""
+    for k, v in LARGE_CLUSTER_CONF.items():
+        spark.conf.set(k, v)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
