@@ -45,3 +45,31 @@ def test_load_batches_matches_brute_force(spark, scale):
     assert set(deltas) == {h[0] for h in headers}
     for b, n in deltas.items():
         assert n == (len(by_batch[b]) if accepted.get(b) else 0)
+
+
+def test_resume_and_reconciliation_match_brute_force(spark, sf001):
+    _, stamped = duck(sf001, f"WITH {TRANSFORMED_CTE_SQL} SELECT batch_id, order_id FROM stamped")
+    _, stored = duck(sf001, "SELECT order_id FROM warehouse_orders")
+    _, hdr = duck(sf001, f"WITH {TRANSFORMED_CTE_SQL} SELECT batch_id, len(missing_columns) = 0 FROM hdr")
+    _, done = duck(sf001, "SELECT DISTINCT batch_id FROM load_history WHERE status = 'loaded'")
+    done = {d[0] for d in done}
+    by_batch = defaultdict(list)
+    for b, oid in stamped:
+        by_batch[b].append(oid)
+    todo = {b: ids for b, ids in by_batch.items() if b not in done}
+    accepted = brute_force([r[0] for r in stored], todo)
+    want = {}
+    for b, ok in hdr:
+        if b in done:
+            want[b] = ("done", 0)
+        elif not ok:
+            want[b] = ("refused_header", 0)
+        elif accepted.get(b, True):
+            want[b] = ("loaded", len(todo.get(b, [])))
+        else:
+            want[b] = ("refused_key", 0)
+    got = {r["batch_id"]: (r["outcome"], r["rows_added"]) for r in jobs.resume_after_stop(spark, sf001).collect()}
+    assert got == want
+    rec = {r["batch_id"]: r["loaded_rows"] for r in jobs.batch_reconciliation(spark, sf001).collect()}
+    loaded_all = brute_force([r[0] for r in stored], by_batch)
+    assert rec == {b: (len(by_batch[b]) if loaded_all.get(b) else 0) for b, _ in hdr}
