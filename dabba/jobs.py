@@ -38,34 +38,42 @@ def _load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five restaurants with the most completed-order revenue."""
     return reports.top_restaurants(_orders(spark, data_dir))
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and percentage share of each stored order status."""
     return reports.status_distribution(_orders(spark, data_dir))
 
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five hours of day with the most completed orders and their average value."""
     return reports.peak_hours(_orders(spark, data_dir))
 
 
 def weekend_vs_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed orders, revenue and average value on weekend days against weekdays."""
     return reports.weekend_vs_weekday(_orders(spark, data_dir))
 
 
 def price_bucket_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed orders and revenue per price band (orders without a band left out)."""
     return reports.price_bucket_volume(_orders(spark, data_dir))
 
 
 def cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five restaurants with at least ten orders and the highest cancelled share."""
     return reports.cancellation_rate(_orders(spark, data_dir))
 
 
 def city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed orders, revenue and average rating for every stored city value."""
     return reports.city_revenue(_orders(spark, data_dir))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row profile of the order table: size, restaurants, average value, date range."""
     return reports.load_audit(_orders(spark, data_dir))
 
 
@@ -107,18 +115,22 @@ ORDER BY 1, 2
 
 
 def sql_query(spark: SparkSession, data_dir: str, sql: str = MONTHLY_STATUS_SQL) -> DataFrame:
+    """Analyst SQL over the order table, visible as the view ``orders``."""
     return reports.sql_query(spark, _orders(spark, data_dir), sql)
 
 
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City values that differ only by case or padding and so split the city report."""
     return profiling.city_spelling_variants(_orders(spark, data_dir))
 
 
 def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers (phone tokens) with two or more orders: orders, completed, restaurants, dates."""
     return profiling.repeat_customers(_orders(spark, data_dir))
 
 
 def partitioned_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the order table by date, sorted by restaurant; rows per date."""
     from dabba.plans import warehouse
     from dabba.session import new_work_dir
 
@@ -127,6 +139,7 @@ def partitioned_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily per-restaurant rollup of completed orders, stored by date."""
     from dabba.plans import warehouse
     from dabba.session import new_work_dir
 
@@ -138,14 +151,17 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed feed lines, one per line, header-absent columns and missing-value tokens as null."""
     return feed_src.scan_feed(_feed(spark, data_dir), _headers(spark, data_dir))
 
 
 def latest_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the most recent batch only."""
     return feed_src.latest_batch_scan(_feed(spark, data_dir), _headers(spark, data_dir))
 
 
 def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch file: missing required columns, extra columns, accepted or refused."""
     return quality.schema_check(_headers(spark, data_dir))
 
 
@@ -171,24 +187,29 @@ def _clean_accepted(spark: SparkSession, data_dir: str, columns=None) -> DataFra
 
 
 def route_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line flagged clean or dirty under the quarantine rules."""
     lines = _lines(spark, data_dir, RULE_INPUTS)
     return quality.route_records(lines).select("batch_id", "line_no", "dirty")
 
 
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quarantined line of an accepted batch with the rules it broke."""
     return quality.quarantine_reasons(_accepted(spark, data_dir, ("order_id",) + RULE_INPUTS))
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined lines per batch and broken rule."""
     lines = _accepted(spark, data_dir, ("order_id",) + RULE_INPUTS)
     return quality.quarantine_summary(quality.quarantine_reasons(lines))
 
 
 def dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First clean line per order id and batch, with the redeliveries removed per batch."""
     return cleaning.dedup_orders(_clean_accepted(spark, data_dir, ("order_id",) + RULE_INPUTS))
 
 
 def standardise_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stripped, title-cased restaurant and dish names and lower-cased statuses per line."""
     lines = feed_src.raw_lines(_feed(spark, data_dir), ("restaurant_name", "food_item", "order_status"))
     return cleaning.standardise_text(lines).select(
         "batch_id", "line_no", "restaurant_name", "food_item", "order_status"
@@ -196,11 +217,13 @@ def standardise_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_pii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked name, phone token and city per line; the address is dropped."""
     lines = feed_src.raw_lines(_feed(spark, data_dir), ("customer_name", "phone", "address"))
     return cleaning.mask_pii(lines).select("batch_id", "line_no", "customer_name", "phone", "city")
 
 
 def derive_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed order time with hour, date and weekend flag per line."""
     lines = feed_src.raw_lines(_feed(spark, data_dir), ("order_timestamp",))
     return cleaning.derive_time_features(lines).select(
         "batch_id", "line_no", "order_timestamp", "order_hour", "order_date", "is_weekend"
@@ -208,6 +231,7 @@ def derive_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Right-closed price band per line."""
     lines = feed_src.raw_lines(_feed(spark, data_dir), ("price",))
     return cleaning.add_price_bucket(lines).select("batch_id", "line_no", "price", "price_bucket")
 
@@ -218,6 +242,7 @@ def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept orders' ratings with missing ones filled by the exact batch median."""
     kept = cleaning.kept_ratings(_clean_accepted(spark, data_dir, ("order_id",)))
     return cleaning.impute_rating(kept).select(
         "batch_id", "order_id", "rating", "batch_median"
@@ -229,37 +254,45 @@ def _transformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids delivered on two or more lines, with batches and distinct payloads."""
     return profiling.duplicate_deliveries(feed_src.raw_lines(_feed(spark, data_dir)))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: lines, timed lines, lines later than a day, longest delay."""
     lines = feed_src.raw_lines(_feed(spark, data_dir), ("order_timestamp", "received_at"))
     return profiling.late_arrivals(lines)
 
 
 def feed_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls per batch and order column, to watch completeness over time."""
     return profiling.feed_null_profile(feed_src.raw_lines(_feed(spark, data_dir)))
 
 
 def restaurant_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw restaurant spellings that standardisation merges into one name."""
     lines = feed_src.raw_lines(_feed(spark, data_dir), ("restaurant_name",))
     return profiling.restaurant_name_variants(lines)
 
 
 def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose clean deliveries carry different statuses, first and last."""
     clean, _ = quality.split_clean_dirty(_lines(spark, data_dir, ("order_id", "received_at") + RULE_INPUTS))
     return profiling.status_changes(clean)
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and estimated distinct customers per restaurant."""
     return estimates.approx_distinct_customers(_transformed(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and estimated median and 90th-percentile price per city."""
     return estimates.approx_price_quantiles(_transformed(spark, data_dir))
 
 
 def approx_rating_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated rows and estimated median rating per batch."""
     kept = cleaning.kept_ratings(_clean_accepted(spark, data_dir, ("order_id",)))
     return estimates.approx_rating_median(kept)
 
@@ -279,10 +312,12 @@ def rating_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch in the load log: attempts, failures, whether and when it loaded."""
     return profiling.load_history_summary(_load_history(spark, data_dir))
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transformed orders whose id is already stored, with conflicts per batch."""
     from dabba.plans import warehouse
 
     return warehouse.key_conflicts(_transformed(spark, data_dir), _orders(spark, data_dir))
@@ -301,6 +336,7 @@ def _staged(spark: SparkSession, data_dir: str, name: str):
 
 
 def ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every accepted batch's clean and dirty lines; per-batch dirty share and alert."""
     from dabba.plans.ingest import run_ingest
     from dabba.session import new_work_dir
 
@@ -309,10 +345,12 @@ def ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, then write every batch's transformed order rows; returns those rows."""
     return _staged(spark, data_dir, "transform_batches").transformed
 
 
 def load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, transform and load every batch in order, refusing batches with stored ids."""
     from dabba.plans import flow
 
     staged = _staged(spark, data_dir, "load_batches")
@@ -321,6 +359,7 @@ def load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows before, added and after for each batch of a full load."""
     from dabba.plans import flow
 
     staged = _staged(spark, data_dir, "load_delta")
@@ -329,6 +368,7 @@ def load_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_skip_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every batch but skip rows whose id is stored, so replays add nothing twice."""
     from dabba.plans import warehouse
 
     staged = _staged(spark, data_dir, "replay_skip_load")
@@ -341,6 +381,7 @@ def replay_skip_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every batch so each order id holds its latest version."""
     from dabba.plans import warehouse
 
     staged = _staged(spark, data_dir, "upsert_orders")
@@ -353,6 +394,7 @@ def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only batches the load log does not show as loaded, logging each attempt."""
     from dabba.plans import warehouse
 
     staged = _staged(spark, data_dir, "resume_after_stop")
@@ -367,6 +409,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every batch accounted for, from feed to table."""
     from dabba.plans import flow
     from dabba.session import new_work_dir
 
@@ -377,6 +420,7 @@ def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole flow from feed to table and seven reports; returns the top restaurants."""
     from dabba.plans import flow
     from dabba.session import new_work_dir
 
