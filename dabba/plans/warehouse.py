@@ -206,9 +206,12 @@ def decide_batches(
     lists_path = f"{work_dir}/_shared_holders"
     holders.write.mode("overwrite").parquet(lists_path)
     lists = spark.read.parquet(lists_path)
-    entries = lists.agg(F.coalesce(F.sum(F.size("holders")), F.lit(0))).first()[0]
-    if entries <= driver_limit:
-        return {b: bool(v) for b, v in _sweep(status, [r["holders"] for r in lists.collect()]).items()}
+    # Every list has two or more entries, so at most driver_limit / 2 lists can fit the
+    # limit; no more than one list beyond that comes to the driver before Spark takes over.
+    cap = driver_limit // 2
+    head = lists.select("holders").limit(cap + 1).collect() if cap >= 0 else None
+    if head is not None and len(head) <= cap and sum(len(r["holders"]) for r in head) <= driver_limit:
+        return {b: bool(v) for b, v in _sweep(status, [r["holders"] for r in head]).items()}
     in_lists = {r["batch_id"] for r in lists.select(F.explode("holders").alias("batch_id")).distinct().collect()}
     for b in batch_ids:
         if status[b] is None and b not in in_lists:
