@@ -36,7 +36,8 @@ def late_arrivals(
     lines: DataFrame, lateness_seconds: int = 24 * 3600, fmt: str = DEFAULT_TS_FORMAT
 ) -> DataFrame:
     """Per batch: lines, lines with an order time, lines later than ``lateness_seconds``."""
-    delay_us = F.timestamp_diff("MICROSECOND", parse_order_time("order_timestamp", fmt), F.col("received_at"))
+    placed = parse_order_time("order_timestamp", fmt)
+    delay_us = F.timestamp_diff("MICROSECOND", placed, F.col("received_at"))
     return (
         lines.withColumn("_delay_us", delay_us)
         .groupBy("batch_id")
@@ -176,6 +177,8 @@ def load_history_summary(history: DataFrame) -> DataFrame:
             "loaded",
             "first_started_at",
             F.col("_ok.finished_at").alias("loaded_at"),
-            F.timestamp_diff("SECOND", F.col("_ok.started_at"), F.col("_ok.finished_at")).alias("load_seconds"),
+            F.timestamp_diff("SECOND", F.col("_ok.started_at"), F.col("_ok.finished_at")).alias(
+                "load_seconds"
+            ),
         )
     )

@@ -101,9 +101,12 @@ def run_ingest(
     notable = report.where("alert or size(missing_columns) > 0 or dirty_rows = 0")
     for row in notable.collect():
         if row["missing_columns"]:
-            log.error("batch %s refused: missing columns %s", row["batch_id"], ", ".join(row["missing_columns"]))
+            missing = ", ".join(row["missing_columns"])
+            log.error("batch %s refused: missing columns %s", row["batch_id"], missing)
         elif row["alert"]:
-            log.warning("batch %s: %.2f%% dirty, above %s%%", row["batch_id"], row["dirty_pct"], threshold)
+            log.warning(
+                "batch %s: %.2f%% dirty, above %s%%", row["batch_id"], row["dirty_pct"], threshold
+            )
         if not row["missing_columns"] and row["dirty_rows"] == 0:
             zones.write_empty_batch(spark, zones_root, zones.QUARANTINE, row["batch_id"])
     return report

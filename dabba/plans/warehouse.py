@@ -210,9 +210,12 @@ def decide_batches(
     # limit; no more than one list beyond that comes to the driver before Spark takes over.
     cap = driver_limit // 2
     head = lists.select("holders").limit(cap + 1).collect() if cap >= 0 else None
-    if head is not None and len(head) <= cap and sum(len(r["holders"]) for r in head) <= driver_limit:
-        return {b: bool(v) for b, v in _sweep(status, [r["holders"] for r in head]).items()}
-    in_lists = {r["batch_id"] for r in lists.select(F.explode("holders").alias("batch_id")).distinct().collect()}
+    if head is not None and len(head) <= cap:
+        holder_lists = [r["holders"] for r in head]
+        if sum(len(h) for h in holder_lists) <= driver_limit:
+            return {b: bool(v) for b, v in _sweep(status, holder_lists).items()}
+    members = lists.select(F.explode("holders").alias("batch_id")).distinct()
+    in_lists = {r["batch_id"] for r in members.collect()}
     for b in batch_ids:
         if status[b] is None and b not in in_lists:
             status[b] = True
@@ -234,7 +237,8 @@ def stamp_rows(transformed: DataFrame, loaded_at: DataFrame) -> DataFrame:
 
 
 def _batch_sizes(rows: DataFrame) -> dict[str, int]:
-    return {r["batch_id"]: r["n"] for r in rows.groupBy("batch_id").agg(F.count("*").alias("n")).collect()}
+    counts = rows.groupBy("batch_id").agg(F.count("*").alias("n"))
+    return {r["batch_id"]: r["n"] for r in counts.collect()}
 
 
 def load_deltas(
@@ -395,8 +399,12 @@ def resume_after_stop(
     from dabba.sources.tables import read_load_history
 
     history = read_load_history(spark, history_path)
-    done = {r["batch_id"] for r in history.where(F.col("status") == "loaded").select("batch_id").distinct().collect()}
-    checks = {r["batch_id"]: r["accepted"] for r in header_checks.select("batch_id", "accepted").collect()}
+    loaded = history.where(F.col("status") == "loaded").select("batch_id").distinct()
+    done = {r["batch_id"] for r in loaded.collect()}
+    checks = {
+        r["batch_id"]: r["accepted"]
+        for r in header_checks.select("batch_id", "accepted").collect()
+    }
     todo = sorted(b for b in checks if b not in done)
     todo_df = spark.createDataFrame([(b,) for b in todo], "batch_id string")
     pending = transformed.join(todo_df, "batch_id", "left_semi")
