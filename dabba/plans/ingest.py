@@ -93,20 +93,20 @@ def run_ingest(
     )
     refused = checks.where(~F.col("accepted")).select("batch_id")
     report = ingest_report(checks, zone_counts, batch_line_counts(feed, refused), threshold)
-    report_path = f"{zones_root}/_reports/ingest"
-    report.coalesce(1).write.mode("overwrite").parquet(report_path)
-    report = spark.read.parquet(report_path)
+    # One row per batch file: settled once, kept as the zone's ingest log.
+    rows = report.collect()
+    report = spark.createDataFrame(rows, report.schema)
+    report.coalesce(1).write.mode("overwrite").parquet(f"{zones_root}/_reports/ingest")
 
-    # Per-batch metadata only: batches refused, alerting or without dirty lines.
-    notable = report.where("alert or size(missing_columns) > 0 or dirty_rows = 0")
-    for row in notable.collect():
+    for row in rows:
         if row["missing_columns"]:
             missing = ", ".join(row["missing_columns"])
             log.error("batch %s refused: missing columns %s", row["batch_id"], missing)
-        elif row["alert"]:
+            continue
+        if row["alert"]:
             log.warning(
                 "batch %s: %.2f%% dirty, above %s%%", row["batch_id"], row["dirty_pct"], threshold
             )
-        if not row["missing_columns"] and row["dirty_rows"] == 0:
+        if row["dirty_rows"] == 0:
             zones.write_empty_batch(spark, zones_root, zones.QUARANTINE, row["batch_id"])
     return report
