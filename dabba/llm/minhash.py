@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from dabba.llm.components import connected_components
 from dabba.llm.membership import key_bitmap, with_maybe
 from dabba.llm.storage import stored
-from dabba.llm.words import mix, shingle_hashes, word_hashes
+from dabba.llm.words import in_parts, mix, shingle_hashes, word_hashes
 
 HASHES = 256
 BANDS, ROWS = 42, 6
@@ -109,7 +109,7 @@ def _fingerprint(shingle: int):
             ["n_shingles", "set_key", "bands", "bits"],
         )
 
-    return F.arrow_udf(fingerprint, _FINGERPRINT)
+    return F.arrow_udf(lambda texts: in_parts(fingerprint, texts), _FINGERPRINT)
 
 
 def _sorted_sets(shingle: int):
@@ -117,7 +117,7 @@ def _sorted_sets(shingle: int):
         values, ends = shingle_sets(texts, shingle)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
 
-    return F.arrow_udf(sets, "array<long>")
+    return F.arrow_udf(lambda texts: in_parts(sets, texts), "array<long>")
 
 
 def estimated_similarity(left: Column, right: Column) -> Column:

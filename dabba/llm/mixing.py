@@ -117,7 +117,8 @@ def mix(
     opens = F.col("block") * block_words
     spans = spans.withColumn("first", F.greatest(opens - F.col("start"), F.lit(0)))
     spans = spans.withColumn("past", F.least(opens + block_words - F.col("start"), F.col("size")))
-    return spans.join(slots, ["stream", "block"]), targets
+    # Both sides grow with the corpus, though the slots come from a table of a few sources.
+    return spans.join(slots.hint("merge"), ["stream", "block"]), targets
 
 
 def taken_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
@@ -126,7 +127,7 @@ def taken_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     mixed, targets = mix(placed, **how)
     # Documents with words never share a start, so stream and start name a row.
     taken = mixed.groupBy("stream", "start").agg(F.sum(F.col("past") - F.col("first")).alias("taken"))
-    worded = placed.where("size > 0").join(taken, ["stream", "start"], "left")
+    worded = placed.where("size > 0").join(taken.hint("merge"), ["stream", "start"], "left")
     every = worded.unionByName(placed.where("size = 0").withColumn("taken", F.lit(0).cast("long")))
     known = targets.select(F.col("source").alias("_source"), "source_size", "target")
     return every.join(known, F.col("source").eqNullSafe(F.col("_source"))).select(
@@ -145,7 +146,7 @@ def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     same = F.col(id_col).eqNullSafe(F.col("id")) & (F.col("_content") == F.col("content"))
     words = F.regexp_extract_all(F.col(text_col), F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
     return (
-        keyed.join(stretches, same)
+        keyed.join(stretches.hint("merge"), same)
         .withColumn("_words", words)
         .withColumn("_at", F.explode("_stretches"))
         .withColumn(

@@ -29,36 +29,69 @@ from dabba.llm.storage import stored
 
 CAPACITY = 2048
 END_TOKEN = 0
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
 # str.split also splits at these four control characters, which tokenizers do not call white space.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WORD = re.compile(r"(?:\S|[\x1c-\x1f])+")
+# Punctuation that ends a word is tokenized apart from the word's letters and digits.
+_TAIL = re.compile(r"(?<=[A-Za-z0-9])[!-&(-/:-@\[-`{-~]+(?=\s|\Z)")
 
 
 class WordTokens:
     """Token ids of texts under a tokenizer that never joins characters across white space.
 
     Ids of a word do not depend on its neighbours, so they are looked up word by word, as
-    little-endian unsigned 32-bit bytes. At most ``CACHED_WORDS`` words are remembered.
+    little-endian unsigned 32-bit bytes. Words are remembered in two generations of at most
+    ``CACHED_WORDS`` each; when the younger is full the older is forgotten, so words in
+    frequent use stay.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        words = _WORD.findall(text) if _SEPARATORS.search(text) else text.split()
-        known = self._known
-        new = list({w for w in words if w not in known})
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            coded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
-        return b"".join(map(known.__getitem__, words))
+        # A special token between words keeps their ids apart when many are encoded as one text.
+        special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values() if t.special]
+        self._between = special[0]
+        self._between_id = self._tokenizer.token_to_id(self._between)
+        self._young: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        """Make the younger generation know all ``words``."""
+        if len(self._young) + len(words) > CACHED_WORDS:
+            self._old, self._young = self._young, {}
+        new = []
+        for word in words.difference(self._young):
+            ids = self._old.get(word)
+            if ids is None:
+                new.append(word)
+            else:
+                self._young[word] = ids
+        plain = [w for w in new if "<|" not in w]
+        for at in range(0, len(plain), 4096):
+            part = plain[at : at + 4096]
+            text = self._between.join(part) + self._between
+            ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            ends = (np.flatnonzero(ids == self._between_id) * 4).tolist()
+            coded = ids.tobytes()
+            self._young.update((w, coded[a:b]) for w, a, b in zip(part, [0, *(e + 4 for e in ends)], ends))
+        for word in new:
+            if "<|" in word:
+                ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+                self._young[word] = np.array(ids, "<u4").tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = []
+        for text in texts:
+            if text.isascii():
+                text = text.lower()  # as the tokenizer would
+            if "<|" not in text:
+                text = _TAIL.sub(r" \g<0>", text)
+            split.append(_WORD.findall(text) if _SEPARATORS.search(text) else text.split())
+        self._learn(set().union(*split))
+        known = self._young.__getitem__
+        return [b"".join(map(known, words)) for words in split]
 
 
 _loaded: dict[str, WordTokens] = {}
@@ -77,8 +110,7 @@ def _cut(path: str, capacity: int, with_ids: bool) -> Column:
     def cut(texts: pa.Array) -> pa.Array:
         tokens = _tokens(path)
         ends, rows, ids = [0], [], []
-        for text in texts:
-            coded = tokens.encode(text.as_py() or "") + end
+        for coded in (coded + end for at in range(0, len(texts), 500) for coded in tokens.encode([t or "" for t in texts[at : at + 500].to_pylist()])):
             for piece, at in enumerate(range(0, len(coded), 4 * capacity)):
                 part = coded[at : at + 4 * capacity]
                 rows.append((piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from dabba.llm.numbering import kth_largest, uniform
 from dabba.llm.storage import stored
-from dabba.llm.words import PUNCTUATED, mix, word_hashes
+from dabba.llm.words import PUNCTUATED, in_parts, mix, word_hashes
 
 BUCKETS = 10_000
 TARGET_ROWS = 20_000
@@ -55,7 +55,7 @@ class RatioModel:
             bucket, owner = ngram_buckets(texts, len(table))
             return pa.array(np.bincount(owner, table[bucket], len(texts)), pa.float64())
 
-        return F.arrow_udf(score, "double")(text)
+        return F.arrow_udf(lambda texts: in_parts(score, texts), "double")(text)
 
 
 def fit(docs: DataFrame, good_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -73,7 +73,7 @@ def fit(docs: DataFrame, good_ids: DataFrame, id_col: str = "doc_id", text_col:
 
     def count(batches):
         raw, good = np.zeros(buckets, np.int64), np.zeros(buckets, np.int64)
-        for batch in batches:
+        for batch in (whole.slice(at, 512) for whole in batches for at in range(0, whole.num_rows, 512)):
             bucket, owner = ngram_buckets(batch.column(0), buckets)
             is_good = np.asarray(batch.column(1).to_numpy(zero_copy_only=False), bool)
             raw += np.bincount(bucket, minlength=buckets)

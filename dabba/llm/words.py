@@ -88,3 +88,9 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         total = mix(total * _U(3) + words[i : i + len(total)])
     return total
+
+
+def in_parts(function, texts: pa.Array, rows: int = 512) -> pa.Array:
+    """``function`` applied to ``rows`` texts at a time, which bounds the memory it needs."""
+    parts = [function(texts[at : at + rows]) for at in range(0, max(1, len(texts)), rows)]
+    return pa.concat_arrays(parts)
