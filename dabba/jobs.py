@@ -78,20 +78,14 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_report(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
-    """Top restaurants for one order date (default: the latest), read from the date's folder.
+    """Top restaurants for one order date (default: the latest).
 
-    The table is laid out by date first, so the report's scan lists one partition only.
+    The date filter reaches the table's scan, which reads one partition of a table laid out by date.
     """
-    from dabba.plans import warehouse
-    from dabba.session import new_work_dir
-
     orders = _orders(spark, data_dir)
-    path = f"{new_work_dir(spark, 'daily_report')}/table"
-    warehouse.write_partitioned(orders, path, "overwrite")
-    table = tables.read_orders_table(spark, path)
     if report_date is None:
-        report_date = table.agg(F.max("order_date")).first()[0]
-    return reports.daily_report(table, report_date)
+        report_date = orders.agg(F.max("order_date")).first()[0]
+    return reports.daily_report(orders, report_date)
 
 
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,7 +431,7 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def _feed_stream(spark: SparkSession, data_dir: str):
     from dabba.streaming.source import feed_stream
 
-    return feed_stream(spark, data_dir, file_glob=f"{tables.FEED}.parquet")
+    return feed_stream(spark, tables.table_path(data_dir, tables.FEED))
 
 
 def _run_to_end(query) -> None:
@@ -446,24 +440,28 @@ def _run_to_end(query) -> None:
         raise query.exception()
 
 
+def _store_stream(spark: SparkSession, data_dir: str, work: str, sink) -> None:
+    """Run the feed stream to its end, each epoch through ``sink``."""
+    writer = _feed_stream(spark, data_dir).writeStream.foreachBatch(sink)
+    _run_to_end(writer.option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+
+
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept lines after dropping redeliveries within a day of the last kept line of an id."""
     from dabba.session import new_work_dir
-    from dabba.streaming.dedup import stream_dedup as dedup
+    from dabba.streaming import dedup
 
     work = new_work_dir(spark, "stream_dedup")
-    q = (
-        dedup(_feed_stream(spark, data_dir))
-        .writeStream.format("parquet")
-        .option("path", f"{work}/kept")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run_to_end(q)
-    from dabba.streaming.dedup import KEPT_SCHEMA
+    _store_stream(spark, data_dir, work, dedup.line_store(f"{work}/lines"))
+    return dedup.kept_lines(dedup.stored_lines(spark, f"{work}/lines"))
 
-    return spark.read.schema(KEPT_SCHEMA).parquet(f"{work}/kept")
+
+def stream_dedup_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The redelivery rule over the whole stored feed, to rebuild the deduplicated order history."""
+    from dabba.streaming import dedup
+
+    feed = spark.read.parquet(tables.table_path(data_dir, tables.FEED))
+    return dedup.kept_lines(feed.select(*dedup.KEPT_COLUMNS))
 
 
 def stream_dirty_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -472,36 +470,20 @@ def stream_dirty_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     from dabba.streaming import monitor
 
     work = new_work_dir(spark, "stream_dirty_rate")
-    q = (
-        monitor.hourly_dirty_counts(_feed_stream(spark, data_dir))
-        .writeStream.outputMode("update")
-        .foreachBatch(monitor.dirty_rate_sink(f"{work}/rates"))
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run_to_end(q)
-    return monitor.latest_window_rates(spark, f"{work}/rates")
+    _store_stream(spark, data_dir, work, monitor.dirty_rate_sink(f"{work}/flags"))
+    return monitor.window_rates(spark, f"{work}/flags")
 
 
 def stream_restaurant_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed revenue per restaurant and order hour from the deduplicated stream."""
     from dabba.schema import FEED_COLUMNS
     from dabba.session import new_work_dir
-    from dabba.streaming import monitor
-    from dabba.streaming.dedup import stream_dedup as dedup
-
-    work = new_work_dir(spark, "stream_restaurant_revenue")
-    kept = dedup(_feed_stream(spark, data_dir), columns=list(FEED_COLUMNS))
-    clean = feed_src.normalise_missing(kept).where(~quality.dirty_flag())
-    q = (
-        clean.writeStream.foreachBatch(monitor.revenue_sink(f"{work}/partials"))
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run_to_end(q)
-    return monitor.revenue_totals(spark, f"{work}/partials")
+    from dabba.streaming import dedup, monitor
+
+    work, columns = new_work_dir(spark, "stream_restaurant_revenue"), list(FEED_COLUMNS)
+    _store_stream(spark, data_dir, work, dedup.line_store(f"{work}/lines", columns))
+    kept = dedup.kept_lines(dedup.stored_lines(spark, f"{work}/lines", columns))
+    return monitor.revenue(feed_src.normalise_missing(kept).where(~quality.dirty_flag()))
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

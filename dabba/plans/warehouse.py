@@ -8,9 +8,8 @@ ascending ``batch_id`` without one job per batch:
    with stored rows;
 2. ids held by two or more batches (usually a small share) are written once to the shared
    folder;
-3. a few rounds over those ids settle the rest: a batch is refused when an earlier holder of
-   one of its ids is accepted, accepted when every earlier holder of all its ids is refused.
-   The earliest undecided batch is always settled, and chains of redelivery are short.
+3. Spark reduces them to one row per batch, and one pass in batch order settles the rest: a
+   batch is refused when an earlier batch that holds one of its ids is accepted.
 
 The decisions are per-batch metadata; rows are then appended in one partitioned write. The
 table is checked before any write, so a refused batch leaves it unchanged. One writer at a
@@ -105,93 +104,26 @@ def key_conflicts(rows: DataFrame, table: DataFrame) -> DataFrame:
     return c.join(per_batch, "batch_id").select("batch_id", "order_id", "conflicts_in_batch")
 
 
-# Above this many (holder list, batch) entries the decisions are settled in Spark rounds
-# instead of one in-order sweep on the driver.
-DRIVER_SWEEP_LIMIT = 1_000_000
-
-
-def _sweep(status: dict, lists: list[list[str]]) -> dict:
-    """Settle batches in ascending order: refuse one that shares an id with an accepted one."""
-    by_batch: dict[str, list[list[str]]] = {}
-    for holders in lists:
-        for b in holders:
-            by_batch.setdefault(b, []).append(holders)
-    for b in sorted(status):
-        if status[b] is not None:
-            continue
-        clash = any(
-            m < b and status.get(m) is True for holders in by_batch.get(b, []) for m in holders
-        )
-        status[b] = not clash
-    return status
-
-
-def _rounds(spark: SparkSession, status: dict, lists: DataFrame) -> dict:
-    """Settle batches in Spark rounds over (list_id, batch_id) rows.
-
-    A batch is refused when an earlier member of one of its lists is accepted, and accepted
-    when every earlier member of all its lists is refused. The earliest undecided batch is
-    settled every round.
-    """
-    members = lists.select("list_id", F.explode("holders").alias("batch_id"))
-    earlier = Window.partitionBy("list_id").orderBy("batch_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    while any(v is None for v in status.values()):
-        decisions = spark.createDataFrame(
-            [(b, v) for b, v in status.items()], "batch_id string, accepted boolean"
-        )
-        j = members.join(decisions, "batch_id")
-        j = j.withColumn(
-            "_prev_accepted", F.max(F.coalesce(F.col("accepted"), F.lit(False))).over(earlier)
-        ).withColumn("_prev_open", F.max(F.col("accepted").isNull()).over(earlier))
-        settled = (
-            j.where(F.col("accepted").isNull())
-            .groupBy("batch_id")
-            .agg(
-                F.max(F.coalesce("_prev_accepted", F.lit(False))).alias("refuse"),
-                F.max(F.coalesce("_prev_open", F.lit(False))).alias("wait"),
-            )
-            .collect()
-        )
-        progressed = False
-        for r in settled:
-            if r["refuse"]:
-                status[r["batch_id"]] = False
-                progressed = True
-            elif not r["wait"]:
-                status[r["batch_id"]] = True
-                progressed = True
-        if not progressed:
-            raise RuntimeError("batch decisions did not progress")
-    return status
-
-
 def decide_batches(
     spark: SparkSession,
     rows: DataFrame,
     table: DataFrame,
     batch_ids: list[str],
     work_dir: str,
-    driver_limit: int = DRIVER_SWEEP_LIMIT,
 ) -> dict[str, bool]:
     """Accept or refuse each batch, as if loaded one at a time in ascending ``batch_id``.
 
     ``rows`` holds at most one row per (batch_id, order_id). Returns {batch_id: accepted}.
 
     Only ids held by two or more batches couple the decisions, and only through the set of
-    batches holding them, so those ids are reduced to their distinct holder lists (a list has
-    at most one entry per batch). When the lists are small enough (a checked count) they are
-    swept in order on the driver; otherwise Spark settles them in rounds.
+    batches holding them. Spark reduces them to one row per batch, naming the earlier batches that
+    it shares an id with; one pass over these rows in batch order settles all batches.
     """
-    status: dict[str, bool | None] = {b: None for b in batch_ids}
     keys = _batch_keys(rows)
     conflicts_path = f"{work_dir}/_stored_conflicts"
     stored_conflicts(rows, table).write.mode("overwrite").parquet(conflicts_path)
     conflicts = spark.read.schema("batch_id string, order_id string").parquet(conflicts_path)
-    for r in conflicts.select("batch_id").distinct().collect():
-        if r["batch_id"] in status:
-            status[r["batch_id"]] = False
+    refused = {r["batch_id"] for r in conflicts.select("batch_id").distinct().collect()}
 
     clashing = conflicts.select("order_id").distinct()
     fresh = keys.join(clashing, "order_id", "left_anti")
@@ -199,27 +131,23 @@ def decide_batches(
         fresh.groupBy("order_id")
         .agg(F.array_sort(F.collect_list("batch_id")).alias("holders"))
         .where(F.size("holders") >= 2)
-        .groupBy("holders")
-        .agg(F.count("*").alias("ids"))
-        .withColumn("list_id", F.xxhash64("holders"))
+        .select("holders")
+        .distinct()
     )
-    lists_path = f"{work_dir}/_shared_holders"
-    holders.write.mode("overwrite").parquet(lists_path)
-    lists = spark.read.parquet(lists_path)
-    # Every list has two or more entries, so at most driver_limit / 2 lists can fit the
-    # limit; no more than one list beyond that comes to the driver before Spark takes over.
-    cap = driver_limit // 2
-    head = lists.select("holders").limit(cap + 1).collect() if cap >= 0 else None
-    if head is not None and len(head) <= cap:
-        holder_lists = [r["holders"] for r in head]
-        if sum(len(h) for h in holder_lists) <= driver_limit:
-            return {b: bool(v) for b, v in _sweep(status, holder_lists).items()}
-    members = lists.select(F.explode("holders").alias("batch_id")).distinct()
-    in_lists = {r["batch_id"] for r in members.collect()}
-    for b in batch_ids:
-        if status[b] is None and b not in in_lists:
-            status[b] = True
-    return {b: bool(v) for b, v in _rounds(spark, status, lists).items()}
+    before = F.transform(
+        "holders", lambda b, i: F.struct(b.alias("batch_id"), F.slice("holders", 1, i).alias("earlier"))
+    )
+    shared = (
+        holders.select(F.explode(before).alias("_b"))
+        .select("_b.batch_id", F.explode("_b.earlier").alias("earlier"))
+        .groupBy("batch_id")
+        .agg(F.collect_set("earlier").alias("earlier"))
+    )
+    earlier = {r["batch_id"]: r["earlier"] for r in shared.collect()}
+    accepted: dict[str, bool] = {}
+    for b in sorted(batch_ids):
+        accepted[b] = b not in refused and not any(accepted.get(m) for m in earlier.get(b, []))
+    return accepted
 
 
 # Loading -------------------------------------------------------------------------------
@@ -366,18 +294,25 @@ def upsert_orders(
 
     replaced_ids = latest.select("order_id")
     stored_hit = table.join(replaced_ids, "order_id", "left_semi")
-    touched = (
-        incoming.select(F.col("order_date").alias("_d"))
-        .unionByName(stored_hit.select(F.col("order_date").alias("_d")))
-        .distinct()
-    )
+    # Settled before the table changes: one row per date.
+    dates = [tuple(r) for r in stored_hit.select("order_date").distinct().collect()]
+    stored_dates = spark.createDataFrame(dates, "_d date")
+    touched = incoming.select(F.col("order_date").alias("_d")).unionByName(stored_dates).distinct()
     kept_old = table.join(
         touched, F.col("order_date").eqNullSafe(F.col("_d")), "left_semi"
     ).join(replaced_ids, "order_id", "left_anti")
     new_parts = kept_old.select(*TABLE_COLUMNS).unionByName(incoming.select(*TABLE_COLUMNS))
     staged = f"{work_dir}/_staged_partitions"
     new_parts.write.mode("overwrite").parquet(staged)
-    write_partitioned(spark.read.schema(TABLE_SCHEMA).parquet(staged), table_path, "overwrite")
+    settled = spark.read.schema(TABLE_SCHEMA).parquet(staged)
+    left = settled.select("order_date").distinct()
+    emptied = stored_dates.join(left, stored_dates["_d"].eqNullSafe(left["order_date"]), "left_anti").collect()
+    write_partitioned(settled, table_path, "overwrite")
+    for r in emptied:
+        # The overwrite replaces dates that have rows; a date whose last order moved has none.
+        day = "__HIVE_DEFAULT_PARTITION__" if r["_d"] is None else r["_d"].isoformat()
+        nothing = spark.createDataFrame([], TABLE_SCHEMA).drop("order_date")
+        nothing.write.mode("overwrite").parquet(f"{table_path}/order_date={day}")
     return read_orders_table(spark, table_path), report
 
 

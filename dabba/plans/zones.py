@@ -8,6 +8,7 @@ re-running a batch replaces it and leaves the others alone.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -32,18 +33,28 @@ def write_batches(df: DataFrame, path: str, partition_by: tuple = ("batch_id",))
     )
 
 
+def _read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows below ``path``; none if no batch ever wrote there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def zone_path(root: str, zone: str) -> str:
     return f"{root}/zone={zone}"
 
 
 def read_zone(spark: SparkSession, root: str, zone: str) -> DataFrame:
     """Lines of one zone, in feed column order, with ``batch_id`` from the folder names."""
-    df = spark.read.schema(FEED_SCHEMA).parquet(zone_path(root, zone))
+    df = _read_written(spark, zone_path(root, zone), FEED_SCHEMA)
     return df.select(*FEED_SCHEMA.fieldNames())
 
 
 def read_transformed(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.schema(TRANSFORMED_SCHEMA).parquet(path)
+    df = _read_written(spark, path, TRANSFORMED_SCHEMA)
     return df.select(*TRANSFORMED_SCHEMA.fieldNames())
 
 

@@ -1,104 +1,60 @@
-"""Redelivery filter: keep a line unless its id was kept less than ``window`` earlier."""
+"""Redelivery filter: keep a line unless its id was kept less than ``window`` earlier.
+
+The rule depends on the order of arrival times, and a line may reach the stream after later ones. So
+the stream only stores lines, each epoch in a folder of its own, and the rule is settled over what is
+stored: the result is the same however late a line comes and however often an epoch is replayed.
+"""
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from dabba.streaming.source import drop_copies, with_event_time
+from dabba.schema import FEED_SCHEMA
 
-KEPT_SCHEMA = "batch_id string, line_no bigint, order_id string, received_at timestamp_ntz"
 KEPT_COLUMNS = ["batch_id", "line_no", "order_id", "received_at"]
-STATE_SCHEMA = "ids array<string>, last_kept_us array<bigint>"
 DEFAULT_WINDOW_SECONDS = 24 * 3600
-# How far behind the newest line a line may arrive and still be ordered correctly.
-DEFAULT_DELAY = "1 hour"
-# Ids are grouped into this many state buckets, so one Python call serves many ids.
-DEFAULT_BUCKETS = 256
 
 
-def keep_after_window(window_us: int, columns: list[str] = KEPT_COLUMNS):
-    """Per bucket of order ids: the redelivery rule, vectorised over the bucket's ids.
+def kept_lines(lines: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """The lines that stay, copies of a line (batch_id, line_no) counted once.
 
-    State holds, for each id of the bucket kept within the last window, the received_at of
-    its last kept line. Lines are taken per id in (received_at, batch_id, line_no) order; a
-    line is kept when its id has no kept line yet or it arrived more than the window after
-    the last kept one. Entries whose window has passed the watermark are dropped, since any
-    later line of that id is kept anyway, so the state never exceeds one window of ids. The
-    function refers to nothing but pandas, so executors need no copy of this package.
-    """
-    cols = list(columns)
-
-    def step(key, pdfs, state):
-        if state.exists:
-            ids, last = state.get
-            known = dict(zip(ids, last))
-        else:
-            known = {}
-        batch = pd.concat(list(pdfs), ignore_index=True) if not state.hasTimedOut else None
-        out = None
-        if batch is not None and len(batch):
-            batch = batch.drop_duplicates(["batch_id", "line_no"])
-            batch = batch.sort_values(["order_id", "received_at", "batch_id", "line_no"], kind="mergesort")
-            micros = ((batch["received_at"] - pd.Timestamp("1970-01-01")) // pd.Timedelta(microseconds=1)).to_numpy()
-            oid = batch["order_id"].to_numpy()
-            prev = batch["order_id"].map(known).to_numpy()
-            keep = [False] * len(batch)
-            for i in range(len(batch)):
-                if i == 0 or oid[i] != oid[i - 1]:
-                    last = prev[i]
-                    last = None if last != last or last is None else int(last)
-                ok = last is None or micros[i] - last > window_us
-                keep[i] = ok
-                if ok:
-                    last = int(micros[i])
-                    known[oid[i]] = last
-            out = batch.loc[keep, cols]
-        horizon_us = state.getCurrentWatermarkMs() * 1000 - window_us
-        known = {k: v for k, v in known.items() if v >= horizon_us}
-        if known:
-            state.update((list(known.keys()), list(known.values())))
-            state.setTimeoutTimestamp(int((min(known.values()) + window_us) // 1000) + 1)
-        else:
-            state.remove()
-        if out is not None:
-            yield out
-
-    return step
-
-
-def stream_dedup(
-    lines: DataFrame,
-    window_seconds: int = DEFAULT_WINDOW_SECONDS,
-    delay: str = DEFAULT_DELAY,
-    columns: list[str] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Kept lines of a feed stream; lines with a null id are all kept (once per line).
-
-    ``columns`` chooses what a kept line carries (default: its key, id and arrival time).
+    Lines of one id are taken in order of (received_at, batch_id, line_no). The first stays, and each
+    later one that arrives more than the window after the last that stayed. Lines without an id stay.
+    A gap longer than the window starts afresh whatever was kept before it, so ids are cut into runs
+    at such gaps and each run is settled by itself.
     """
-    cols = list(columns or KEPT_COLUMNS)
-    for c in ("batch_id", "line_no", "order_id", "received_at"):
-        if c not in cols:
-            cols.append(c)
-    out_schema = T.StructType([lines.schema[c] for c in cols])
-    timed = with_event_time(lines, delay)
-    keyed = (
-        timed.where("order_id IS NOT NULL")
-        .withColumn("_bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)))
-        .select(*dict.fromkeys(cols + ["_bucket", "_ev"]))
-        .groupBy("_bucket")
-        .applyInPandasWithState(
-            keep_after_window(window_seconds * 1_000_000, cols),
-            out_schema,
-            STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-    unkeyed = drop_copies(timed.where("order_id IS NULL")).select(*cols)
-    return keyed.unionByName(unkeyed)
+    once = lines.dropDuplicates(["batch_id", "line_no"])
+    order = ["received_at", "batch_id", "line_no"]
+    by_id = Window.partitionBy("order_id").orderBy(*order)
+
+    def gap(later: Column, earlier: Column) -> Column:
+        return F.timestamp_diff("MICROSECOND", earlier, later) > window_seconds * 1_000_000
+
+    named = once.where("order_id IS NOT NULL").select(*KEPT_COLUMNS)
+    starts = F.coalesce(gap(F.col("received_at"), F.lag("received_at").over(by_id)), F.lit(True))
+    runs = named.withColumn("_starts", starts).withColumn("_run", F.count_if("_starts").over(by_id))
+    run = runs.groupBy("order_id", "_run").agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_lines"))
+
+    def settle(kept: Column, line: Column) -> Column:
+        return F.when(gap(line["received_at"], F.element_at(kept, -1)["received_at"]), F.concat(kept, F.array(line))).otherwise(kept)
+
+    rest = F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
+    stay = run.select(F.explode(F.aggregate(rest, F.slice("_lines", 1, 1), settle)).alias("_l"))
+    stay = stay.select("_l.batch_id", "_l.line_no")
+    return once.join(stay, ["batch_id", "line_no"], "left_semi").unionByName(once.where("order_id IS NULL"))
+
+
+def line_store(path: str, columns: list[str] = KEPT_COLUMNS):
+    """foreachBatch writer: store each epoch's lines; a replayed epoch replaces its own."""
+
+    def write(lines: DataFrame, epoch_id: int) -> None:
+        lines.select(*columns).write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+
+    return write
+
+
+def stored_lines(spark: SparkSession, path: str, columns: list[str] = KEPT_COLUMNS) -> DataFrame:
+    """Every line that ``line_store`` wrote below ``path``."""
+    fields = [FEED_SCHEMA[c].simpleString().replace(":", " ", 1) for c in columns]
+    return spark.read.schema(", ".join([*fields, "epoch bigint"])).parquet(path).select(*columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dabba.functions import parse_order_time, standard_name
@@ -12,29 +12,16 @@ from dabba.functions.money import PRICE_DECIMALS, units, units_to_double
 from dabba.operators.quality import dirty_flag
 from dabba.schema import DEFAULT_TS_FORMAT, DIRTY_ALERT_PCT
 from dabba.sources.feed import normalise_missing
-from dabba.streaming.source import drop_copies, ntz_of_event, with_event_time
 
 log = logging.getLogger(__name__)
 
-DEFAULT_DELAY = "1 hour"
+LINE_FLAGS = "batch_id string, line_no bigint, window_start timestamp_ntz, dirty boolean, epoch bigint"
 
 
-def hourly_dirty_counts(lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Lines and dirty lines per one-hour window of arrival, as a streaming aggregate.
-
-    Windows start on the hour; a window's state is dropped once the watermark passes it.
-    """
-    timed = drop_copies(with_event_time(normalise_missing(lines), delay))
-    return (
-        timed.withColumn("_dirty", dirty_flag())
-        .groupBy(F.window("_ev", "1 hour"))
-        .agg(F.count("*").alias("lines"), F.count_if("_dirty").alias("dirty_lines"))
-        .select(
-            ntz_of_event(F.col("window.start")).alias("window_start"),
-            "lines",
-            "dirty_lines",
-        )
-    )
+def hourly_dirty_counts(flags: DataFrame) -> DataFrame:
+    """Lines and dirty lines per hour of arrival; copies of a line count once."""
+    once = flags.dropDuplicates(["batch_id", "line_no"])
+    return once.groupBy("window_start").agg(F.count("*").alias("lines"), F.count_if("dirty").alias("dirty_lines"))
 
 
 def with_alert(counts: DataFrame, threshold: float = DIRTY_ALERT_PCT) -> DataFrame:
@@ -43,71 +30,43 @@ def with_alert(counts: DataFrame, threshold: float = DIRTY_ALERT_PCT) -> DataFra
 
 
 def dirty_rate_sink(out_path: str, threshold: float = DIRTY_ALERT_PCT):
-    """foreachBatch writer: record each epoch's updated windows, alert on those above it.
+    """foreachBatch writer: store each line's hour and flag, and alert on hours above the threshold.
 
-    Updates land under ``epoch=<id>``, overwritten if the epoch is replayed after a restart.
+    Only the hours that an epoch's lines fall into are counted again, over all lines stored for them,
+    so a line counts in its hour however late it comes. A replayed epoch replaces its own lines.
     """
 
-    def write(updates: DataFrame, epoch_id: int) -> None:
-        rows = with_alert(updates, threshold).withColumn("epoch", F.lit(epoch_id).cast("long"))
-        rows.write.mode("overwrite").parquet(f"{out_path}/epoch={epoch_id}")
-        for r in rows.where("alert").select("window_start", "dirty_pct").collect():
+    def write(lines: DataFrame, epoch_id: int) -> None:
+        hour = F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz")
+        flags = normalise_missing(lines).select("batch_id", "line_no", hour.alias("window_start"), dirty_flag().alias("dirty"))
+        path = f"{out_path}/epoch={epoch_id}"
+        flags.write.mode("overwrite").parquet(path)
+        spark = lines.sparkSession
+        touched = [r[0] for r in spark.read.parquet(path).select("window_start").distinct().collect()]
+        stored = spark.read.schema(LINE_FLAGS).parquet(out_path).where(F.col("window_start").isin(touched))
+        for r in with_alert(hourly_dirty_counts(stored), threshold).where("alert").collect():
             log.warning("dirty lines at %.2f%% in hour %s, above %s%%", r["dirty_pct"], r["window_start"], threshold)
 
     return write
 
 
-def latest_window_rates(spark: SparkSession, out_path: str) -> DataFrame:
-    """Final result: each window's most recent update."""
-    updates = spark.read.parquet(out_path)
-    last = Window.partitionBy("window_start").orderBy(F.col("epoch").desc())
-    return (
-        updates.withColumn("_rn", F.row_number().over(last))
-        .where("_rn = 1")
-        .select("window_start", "lines", "dirty_lines", "dirty_pct", "alert")
-    )
+def window_rates(spark: SparkSession, out_path: str) -> DataFrame:
+    """Every hour's share of dirty lines over all lines stored so far."""
+    counts = with_alert(hourly_dirty_counts(spark.read.schema(LINE_FLAGS).parquet(out_path)))
+    return counts.select("window_start", "lines", "dirty_lines", "dirty_pct", "alert")
 
 
-def revenue_partials(kept_clean: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
-    """Per (order hour, restaurant) counts and exact revenue units of a set of lines."""
+def revenue(kept_clean: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
+    """Completed orders and exact revenue per (window_start, restaurant_name)."""
+    completed = (F.col("order_status") == "completed") & F.col("order_timestamp").isNotNull()
     return (
-        kept_clean.where(
-            (F.col("order_status") == "completed") & F.col("order_timestamp").isNotNull()
-        )
+        kept_clean.where(completed)
         .select(
-            F.date_trunc("hour", parse_order_time("order_timestamp", fmt)).alias("window_start"),
+            F.date_trunc("hour", parse_order_time("order_timestamp", fmt)).cast("timestamp_ntz").alias("window_start"),
             standard_name("restaurant_name").alias("restaurant_name"),
             units("price", PRICE_DECIMALS).alias("_units"),
         )
         .groupBy("window_start", "restaurant_name")
-        .agg(F.count("*").alias("orders"), F.sum("_units").alias("revenue_units"))
-    )
-
-
-def revenue_sink(out_path: str, fmt: str = DEFAULT_TS_FORMAT):
-    """foreachBatch writer: partial sums of each epoch, so a line counts however late it is.
-
-    The running totals live in the partials table rather than in streaming state, which
-    would otherwise have to keep every order hour ever seen.
-    """
-
-    def write(kept: DataFrame, epoch_id: int) -> None:
-        revenue_partials(kept, fmt).write.mode("overwrite").parquet(f"{out_path}/epoch={epoch_id}")
-
-    return write
-
-
-def revenue_totals(spark: SparkSession, out_path: str) -> DataFrame:
-    """Final result: partials summed per (window_start, restaurant_name)."""
-    schema = "window_start timestamp_ntz, restaurant_name string, orders bigint, revenue_units bigint, epoch bigint"
-    parts = spark.read.schema(schema).parquet(out_path)
-    return (
-        parts.groupBy("window_start", "restaurant_name")
-        .agg(F.sum("orders").alias("orders"), F.sum("revenue_units").alias("_u"))
-        .select(
-            "window_start",
-            "restaurant_name",
-            "orders",
-            units_to_double("_u", PRICE_DECIMALS).alias("revenue"),
-        )
+        .agg(F.count("*").alias("orders"), F.sum("_units").alias("_u"))
+        .select("window_start", "restaurant_name", "orders", units_to_double("_u", PRICE_DECIMALS).alias("revenue"))
     )

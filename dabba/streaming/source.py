@@ -1,50 +1,24 @@
-"""The feed as a stream, and the event-time column watermarks use."""
+"""The feed as a stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from dabba.schema import FEED_SCHEMA
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(where)
+    return found is not None and len(found) == 1 and found[0].isFile()
 
-def _epoch_ntz() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
-
-def feed_stream(
-    spark: SparkSession,
-    path: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Stream the feed's Parquet files under ``path`` (optionally only names matching a glob)."""
+def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the feed's Parquet files: ``path`` is a folder (or pattern) of them, or one file."""
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):  # Spark streams from folders only
+        folder, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
-
-
-def event_time(ntz: str | Column) -> Column:
-    """The zone-less time as a TIMESTAMP at the same wall-clock reading in UTC."""
-    c = F.col(ntz) if isinstance(ntz, str) else ntz
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), c))
-
-
-def ntz_of_event(ts: str | Column) -> Column:
-    """Inverse of ``event_time``: back to the zone-less wall-clock reading."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch_ntz())
-
-
-def with_event_time(lines: DataFrame, delay: str) -> DataFrame:
-    """Add ``_ev`` and a watermark on it, ``delay`` behind the latest event seen."""
-    return lines.withColumn("_ev", event_time("received_at")).withWatermark("_ev", delay)
-
-
-def drop_copies(lines: DataFrame) -> DataFrame:
-    """One row per (batch_id, line_no); copies share ``received_at``, so state is bounded."""
-    return lines.dropDuplicates(["batch_id", "line_no", "_ev"])

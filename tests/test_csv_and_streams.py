@@ -12,8 +12,7 @@ from dabba.plans import flow, warehouse
 from dabba.schema import FEED_SCHEMA, ORDER_COLUMNS
 from dabba.sources.csv import MissingColumnsError, check_header, read_csv_batch
 from dabba.sources.tables import read_orders_table
-from dabba.streaming import monitor
-from dabba.streaming.dedup import stream_dedup
+from dabba.streaming import dedup, monitor
 from dabba.streaming.ingest import StreamIngest, start_stream_ingest
 from dabba.streaming.source import feed_stream
 from tests.builders import BASE_TIME, feed, headers, line, table, table_row
@@ -77,28 +76,29 @@ def redelivered_rows():
     return rows
 
 
-def test_stream_dedup_matches_brute_force(spark, scratch):
-    rows = redelivered_rows()
-    write_stream_files(spark, rows, f"{scratch}/in", per_file=7)
+def run_stream(spark, scratch, sink):
     lines = feed_stream(spark, f"{scratch}/in/*", max_files_per_trigger=1)
-    q = (stream_dedup(lines).writeStream.format("parquet").option("path", f"{scratch}/out")
-         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = sorted((r["batch_id"], r["line_no"]) for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert got == brute_force_dedup(rows, dt.timedelta(hours=24))
+    writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", f"{scratch}/ck")
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def test_stream_dedup_matches_brute_force_in_any_order(spark, scratch):
+    rows = redelivered_rows()
+    for name, arriving in (("ahead", rows), ("back", rows[::-1])):
+        write_stream_files(spark, arriving, f"{scratch}/{name}/in", per_file=7)
+        run_stream(spark, f"{scratch}/{name}", dedup.line_store(f"{scratch}/{name}/lines"))
+        kept = dedup.kept_lines(dedup.stored_lines(spark, f"{scratch}/{name}/lines"))
+        got = sorted((r["batch_id"], r["line_no"]) for r in kept.collect())
+        assert got == brute_force_dedup(rows, dt.timedelta(hours=24))
 
 
 def test_stream_dirty_rate_counts_every_line(spark, scratch):
     rows = [line("b1", i, received_at=BASE_TIME + dt.timedelta(minutes=13 * i),
                  price=-1.0 if i % 3 == 0 else 10.0) for i in range(1, 30)]
     rows.append(rows[0])
-    write_stream_files(spark, rows, f"{scratch}/in", per_file=5)
-    lines = feed_stream(spark, f"{scratch}/in/*", max_files_per_trigger=1)
-    q = (monitor.hourly_dirty_counts(lines).writeStream.outputMode("update")
-         .foreachBatch(monitor.dirty_rate_sink(f"{scratch}/rates"))
-         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = {r["window_start"]: (r["lines"], r["dirty_lines"]) for r in monitor.latest_window_rates(spark, f"{scratch}/rates").collect()}
+    write_stream_files(spark, rows[::-1], f"{scratch}/in", per_file=5)
+    run_stream(spark, scratch, monitor.dirty_rate_sink(f"{scratch}/flags"))
+    got = {r["window_start"]: (r["lines"], r["dirty_lines"]) for r in monitor.window_rates(spark, f"{scratch}/flags").collect()}
     want = {}
     for r in rows[:-1]:
         h = r[-1].replace(minute=0, second=0, microsecond=0)

@@ -157,12 +157,10 @@ def test_layout_round_trip_and_rollup_reproduces_top_restaurants(spark, scratch)
         F.col("order_date") == dt.date(2024, 1, 3)).count()
 
 
-def test_spark_rounds_agree_with_driver_sweep(spark, scratch):
-    for seed in range(6, 10):
-        stored, batches = scenario(seed)
-        rows = [transformed_row(b, i) for b, ids in batches.items() for i in ids]
-        t = spark.createDataFrame(rows, TRANSFORMED_SCHEMA)
-        tab = table(spark, [table_row(i) for i in sorted(stored)])
-        swept = warehouse.decide_batches(spark, t, tab, sorted(batches), f"{scratch}/s{seed}")
-        rounds = warehouse.decide_batches(spark, t, tab, sorted(batches), f"{scratch}/r{seed}", driver_limit=-1)
-        assert swept == rounds == brute_force_load(stored, batches), seed
+def test_upsert_moves_the_only_order_of_a_date(spark, scratch):
+    path = f"{scratch}/table"
+    stored = [table_row("A", order_date=dt.date(2023, 1, 1)), table_row("B", order_date=None), table_row("C", order_date=dt.date(2023, 1, 2))]
+    warehouse.create_table(spark, path, table(spark, stored))
+    new = spark.createDataFrame([transformed_row("b1", "A"), transformed_row("b1", "B")], TRANSFORMED_SCHEMA)
+    after, _ = warehouse.upsert_orders(spark, new, path, stamps(spark, ["b1"]), f"{scratch}/w")
+    assert sorted(r["order_id"] for r in after.collect()) == ["A", "B", "C"]
