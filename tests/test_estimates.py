@@ -54,3 +54,10 @@ def test_rating_median_within_five_percent(spark, sf001):
             assert est[b]["median_estimate"] is None and est[b]["rated_rows"] == 0
         else:
             assert abs(est[b]["median_estimate"] - r["batch_median"]) <= 0.05 * r["batch_median"]
+
+
+def test_median_estimate_of_an_even_number_of_ratings(spark):
+    from dabba.operators.estimates import approx_rating_median
+
+    rows = spark.createDataFrame([("b", 3.0), ("b", 4.0), ("c", None)], "batch_id string, rating double")
+    assert {r[0]: r[2] for r in approx_rating_median(rows).collect()} == {"b": 3.5, "c": None}

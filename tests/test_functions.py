@@ -108,3 +108,10 @@ def test_bad_timestamp_fails_without_ansi_too(spark):
         assert [r["x"] for r in ok.collect()] == [dt.datetime(2024, 1, 1, 10, 0), None]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_title_case_is_stable_for_letters_with_long_capitals(spark):
+    values = ["ßtraße", "ǆem", "ﬁsh", "o'hara-2go"]
+    once = one_col(spark, values, standard_name)
+    assert once == [v.title() for v in values]
+    assert one_col(spark, once, standard_name) == once
