@@ -16,34 +16,34 @@ from __future__ import annotations
 
 import bisect
 import os
-import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dabba.llm.numbering import running_start
-from dabba.llm.storage import stored
+from dabba.llm.storage import stored, written
+from dabba.llm.words import span_hashes, text_bytes
 
 CAPACITY = 2048
 END_TOKEN = 0
-CACHED_WORDS = 500_000
-# str.split also splits at these four control characters, which tokenizers do not call white space.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-_WORD = re.compile(r"(?:\S|[\x1c-\x1f])+")
-# Punctuation that ends a word is tokenized apart from the word's letters and digits.
-_TAIL = re.compile(r"(?<=[A-Za-z0-9])[!-&(-/:-@\[-`{-~]+(?=\s|\Z)")
+CACHED_WORDS = 2_000_000
+# Byte classes: white space, letters and digits, punctuation that may end a word, and all else.
+_CLASSES = np.array([
+    0 if chr(b) in " \t\n\v\f\r" else 3 if b > 126 or b < 32 or chr(b) == "'" else 1 if chr(b).isalnum() else 2
+    for b in range(256)
+], np.uint8)
 
 
 class WordTokens:
-    """Token ids of texts under a tokenizer that never joins characters across white space.
+    """Token ids of texts under a lower-casing tokenizer that never joins characters across white space.
 
-    Ids of a word do not depend on its neighbours, so they are looked up word by word, as
-    little-endian unsigned 32-bit bytes. Words are remembered in two generations of at most
-    ``CACHED_WORDS`` each; when the younger is full the older is forgotten, so words in
-    frequent use stay.
+    Ids of a word do not depend on its neighbours, so each word is tokenized once and then looked up
+    by the hash of its bytes. Punctuation that ends a word is a word of its own. Beyond
+    ``CACHED_WORDS`` words, all are forgotten and learnt anew, which bounds the memory.
     """
 
     def __init__(self, path: str):
@@ -54,44 +54,83 @@ class WordTokens:
         special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values() if t.special]
         self._between = special[0]
         self._between_id = self._tokenizer.token_to_id(self._between)
-        self._young: dict[str, bytes] = {}
-        self._old: dict[str, bytes] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        """Make the younger generation know all ``words``."""
-        if len(self._young) + len(words) > CACHED_WORDS:
-            self._old, self._young = self._young, {}
-        new = []
-        for word in words.difference(self._young):
-            ids = self._old.get(word)
-            if ids is None:
-                new.append(word)
-            else:
-                self._young[word] = ids
-        plain = [w for w in new if "<|" not in w]
-        for at in range(0, len(plain), 4096):
-            part = plain[at : at + 4096]
-            text = self._between.join(part) + self._between
-            ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-            ends = (np.flatnonzero(ids == self._between_id) * 4).tolist()
-            coded = ids.tobytes()
-            self._young.update((w, coded[a:b]) for w, a, b in zip(part, [0, *(e + 4 for e in ends)], ends))
-        for word in new:
-            if "<|" in word:
-                ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-                self._young[word] = np.array(ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = []
-        for text in texts:
-            if text.isascii():
-                text = text.lower()  # as the tokenizer would
-            if "<|" not in text:
-                text = _TAIL.sub(r" \g<0>", text)
-            split.append(_WORD.findall(text) if _SEPARATORS.search(text) else text.split())
-        self._learn(set().union(*split))
-        known = self._young.__getitem__
-        return [b"".join(map(known, words)) for words in split]
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes = np.zeros(0, np.uint64)  # ascending
+        self._starts, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)  # in ``_ids``
+        self._ids = np.zeros(0, np.uint32)
+
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in one array, and the number of ids of each."""
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for at in range(0, len(words), 4096):
+            part = words[at : at + 4096]
+            if any("<|" in w for w in part):  # may hold special tokens itself
+                each = [self._tokenizer.encode(w, add_special_tokens=False).ids for w in part]
+                ids.extend(np.array(e, np.uint32) for e in each)
+                sizes.append(np.array([len(e) for e in each], np.int64))
+                continue
+            # Short texts are tokenized fastest.
+            lines = [self._between.join(part[i : i + 64]) + self._between for i in range(0, len(part), 64)]
+            lines = self._tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+            coded = np.concatenate([np.array(line.ids, np.uint32) for line in lines])
+            between = coded == self._between_id
+            ids.append(coded[~between])
+            sizes.append(np.diff(np.flatnonzero(between), prepend=-1) - 1)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _places(self, hashes: np.ndarray, word) -> np.ndarray:
+        """Where different ``hashes`` stand among the known ones; ``word(i)`` gives the i-th as text."""
+        if len(self._hashes) + len(hashes) > CACHED_WORDS:
+            self._forget()
+        at = np.searchsorted(self._hashes, hashes)
+        new = np.append(self._hashes, np.uint64(0))[at] != hashes
+        new |= at == len(self._hashes)
+        if not new.any():
+            return at
+        ids, sizes = self._tokenize([word(i) for i in np.flatnonzero(new)])
+        starts = len(self._ids) + np.cumsum(sizes) - sizes
+        self._ids = np.concatenate([self._ids, ids])
+        every = np.concatenate([self._hashes, hashes[new]])
+        order = np.argsort(every, kind="stable")
+        self._hashes = every[order]
+        self._starts = np.concatenate([self._starts, starts])[order]
+        self._sizes = np.concatenate([self._sizes, sizes])[order]
+        return np.searchsorted(self._hashes, hashes)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and where each text's start; null texts have none."""
+        raw, ends = text_bytes(texts)
+        if len(raw) == 0:
+            return np.zeros(0, np.uint32), np.zeros(len(ends), np.int64)
+        special = bool(np.any((raw[:-1] == ord("<")) & (raw[1:] == ord("|"))))
+        kind = _CLASSES[raw]
+        # Runs of one class, cut at text ends too.
+        cut = np.append(True, kind[1:] != kind[:-1])
+        cut[ends[ends < len(raw)]] = True
+        runs = np.flatnonzero(cut)
+        of = np.concatenate([[0], kind[runs], [0]])
+        text_start = np.append(np.isin(runs, ends), True)
+        blank_before = (of[:-2] == 0) | text_start[:-1]
+        blank_after = (of[2:] == 0) | text_start[1:]
+        tail = (of[1:-1] == 2) & (of[:-2] == 1) & ~text_start[:-1] & blank_after & (not special)
+        opens = (of[1:-1] != 0) & (blank_before | tail)
+        closes = (of[1:-1] != 0) & (blank_after | np.append(tail[1:], False))
+        starts, stops = runs[opens], np.append(runs[1:], len(raw))[closes]
+        folded = raw
+        if not special:
+            # A capital before a non-ASCII byte stays: an accent may follow that joins with one case only.
+            capital = (raw >= 65) & (raw <= 90) & (np.append(raw[1:], 0) < 128)
+            folded = raw + capital * np.uint8(32)
+        which, different = pd.factorize(span_hashes(folded, starts, stops))
+        first = np.empty(len(different), np.int64)
+        first[which[::-1]] = np.arange(len(which))[::-1]
+        places = self._places(different, lambda i: raw[starts[first[i]] : stops[first[i]]].tobytes().decode())[which]
+        sizes = self._sizes[places]
+        upto = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self._ids[np.repeat(self._starts[places] - upto[:-1], sizes) + np.arange(upto[-1])]
+        return ids, upto[np.searchsorted(starts, ends)]
 
 
 _loaded: dict[str, WordTokens] = {}
@@ -105,18 +144,21 @@ def _tokens(path: str) -> WordTokens:
 
 def _cut(path: str, capacity: int, with_ids: bool) -> Column:
     kind = "struct<piece: int, start: long, length: long, ids_crc32: long" + (", ids: array<int>>" if with_ids else ">")
-    end = np.array([END_TOKEN], "<u4").tobytes()
 
     def cut(texts: pa.Array) -> pa.Array:
         tokens = _tokens(path)
         ends, rows, ids = [0], [], []
-        for coded in (coded + end for at in range(0, len(texts), 500) for coded in tokens.encode([t or "" for t in texts[at : at + 500].to_pylist()])):
-            for piece, at in enumerate(range(0, len(coded), 4 * capacity)):
-                part = coded[at : at + 4 * capacity]
-                rows.append((piece, at // 4, len(part) // 4, zlib.crc32(part)))
-                if with_ids:
-                    ids.append(np.frombuffer(part, "<i4"))
-            ends.append(len(rows))
+        for at in range(0, len(texts), 512):
+            coded, starts = tokens.encode(texts[at : at + 512])
+            coded = np.insert(coded, starts[1:], END_TOKEN).astype("<u4")
+            starts = (starts + np.arange(len(starts))).tolist()
+            for first, past in zip(starts, starts[1:]):
+                for piece, start in enumerate(range(first, past, capacity)):
+                    part = coded[start : min(start + capacity, past)]
+                    rows.append((piece, start - first, len(part), zlib.crc32(part)))
+                    if with_ids:
+                        ids.append(part.view("<i4"))
+                ends.append(len(rows))
         table = np.array(rows, np.int64).reshape(-1, 4)
         columns = [pa.array(table[:, 0], pa.int32()), *[pa.array(table[:, i]) for i in (1, 2, 3)]]
         names = ["piece", "start", "length", "ids_crc32"]
@@ -246,21 +288,14 @@ def pack_documents(
 ) -> DataFrame:
     """Pieces of all documents with their places in as few sequences as the plan finds.
 
-    Places are found on short rows. ``with_ids`` adds each piece's token ids, which are then
-    shuffled once.
+    Places are found on short rows. ``with_ids`` adds each piece's token ids, which are written
+    once and shuffled once.
     """
-    how = {"tokenizer": tokenizer, "id_col": id_col, "text_col": text_col, "capacity": capacity}
+    pieces = tokenize_pieces(docs, tokenizer, id_col, text_col, capacity, with_ids)
     key = [id_col, "piece", "start", "length", "ids_crc32"]
-    placed = pack(stored(tokenize_pieces(docs, with_ids=False, **how)), key, capacity)
     if not with_ids:
-        return placed
-    # Equal pieces of rows with equal ids are numbered, so that each finds one place.
-    copy = F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(1)))
-    filled = tokenize_pieces(docs, with_ids=True, **how).withColumn("_copy", copy)
-    places = placed.withColumn("_copy", copy).withColumnRenamed(id_col, "_id")
-    same = filled[id_col].eqNullSafe(places["_id"])
-    for name in (*key[1:], "_copy"):
-        same = same & (filled[name] == places[name])
-    return filled.join(places, same).select(
-        *[filled[name] for name in key], filled["ids"], places["sequence_id"], places["offset"]
-    )
+        return pack(stored(pieces), key, capacity)
+    # Rows can repeat, so each gets a number of its own, fixed by the written table.
+    pieces = written(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    places = pack(pieces.drop("ids"), key, capacity).select("_row", "sequence_id", "offset")
+    return pieces.join(places, "_row").drop("_row")

@@ -36,7 +36,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All UTF-8 bytes of the texts in one array, and where each text starts and ends."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if len(texts) == 0:
@@ -47,6 +47,24 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, ends - ends[0]
 
 
+def span_hashes(raw: np.ndarray, starts: np.ndarray, stops: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hashes of the bytes from each start up to its stop; spans are in order and do not overlap."""
+    hashes = np.empty(len(starts), _U)
+    at = 0
+    while at < len(starts):  # windows of whole words bound the memory that sums take
+        upto = max(at + 1, int(np.searchsorted(stops, starts[at] + _WINDOW, "right")))
+        origin, past = starts[at], stops[upto - 1]
+        part = raw[origin:past]
+        if lower:
+            part = part + (((part >= 65) & (part <= 90)) * np.uint8(32)).astype(np.uint8)
+        sums = np.zeros(len(part) + 1, _U)
+        np.cumsum((part.astype(_U) + _U(1)) * _powers(_BASE, len(part)), out=sums[1:])
+        s, e = starts[at:upto] - origin, stops[at:upto] - origin
+        hashes[at:upto] = (sums[e] - sums[s]) * _powers(_BASE_INVERSE, len(part))[s]
+        at = upto
+    return mix(hashes + (stops - starts).astype(_U))
+
+
 def word_hashes(
     texts: pa.Array, classes: np.ndarray = SPACED, lower: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +73,7 @@ def word_hashes(
     The second array has one entry more than there are texts. A null text has no words.
     ``lower`` turns A-Z into a-z first.
     """
-    raw, ends = _bytes(texts)
+    raw, ends = text_bytes(texts)
     if len(raw) == 0:
         return np.zeros(0, _U), np.zeros(len(ends), np.int64)
     kind = classes[raw]
@@ -66,20 +84,7 @@ def word_hashes(
     cuts = np.flatnonzero(new)
     inside = kind[cuts[:-1]] != 0
     starts, stops = cuts[:-1][inside], cuts[1:][inside]
-    hashes = np.empty(len(starts), _U)
-    at = 0
-    while at < len(starts):  # windows of whole words bound the memory that sums take
-        upto = max(at + 1, int(np.searchsorted(stops, starts[at] + _WINDOW, "right")))
-        origin, past = starts[at], stops[upto - 1]
-        part = raw[origin:past]
-        if lower:
-            part = part + (((part >= 65) & (part <= 90)) * np.uint8(32)).astype(np.uint8)
-        sums = np.zeros(len(part) + 1, _U)
-        np.cumsum((part.astype(_U) + _U(1)) * _powers(_BASE, len(part)), out=sums[1:])
-        s, e = starts[at:upto] - origin, stops[at:upto] - origin
-        hashes[at:upto] = (sums[e] - sums[s]) * _powers(_BASE_INVERSE, len(part))[s]
-        at = upto
-    return mix(hashes + (stops - starts).astype(_U)), np.searchsorted(starts, ends)
+    return span_hashes(raw, starts, stops, lower), np.searchsorted(starts, ends)
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -110,3 +110,17 @@ def test_packed_documents_return_their_tokens(spark):
     assert sum(r.doc_id == 2 for r in rows) == 2
     places = {(r.sequence_id, r.offset + i) for r in rows for i in range(r.length)}
     assert len(places) == sum(r.length for r in rows)
+
+
+def test_word_lookup_equals_the_tokenizer_on_whole_texts():
+    import pyarrow as pa
+
+    words = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [
+        "Don't stop...  it's 12,5! (yes)", None, "", " ", "J\u030c j\u030c \u0130 =\u0338 \u03a3\u03a3.", ".x. x.' x'. 'tis '",
+        "a.\tb\u00a0c\x1cd \x00", "B", "foo_bar __x__ <b>x</b> 3.14%", "\u4e2d\u6587\u3002 hi\U0001f600!", "A." * 3000,
+    ]
+    for batch in (texts, texts + ["a<|endoftext|>b <|ENDOFTEXT|> x|>"], texts[::-1]):
+        ids, starts = words.encode(pa.array(batch, pa.string()))
+        for text, first, past in zip(batch, starts, starts[1:]):
+            assert ids[first:past].tolist() == words._tokenizer.encode(text or "", add_special_tokens=False).ids
