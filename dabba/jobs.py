@@ -9,6 +9,8 @@ metadata and single values.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from dabba.plans import reports
 from dabba.sources import feed as feed_src
 from dabba.sources import tables
 
+log = logging.getLogger(__name__)
+
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_orders_table(spark, tables.table_path(data_dir, tables.ORDERS))
@@ -155,8 +159,14 @@ def latest_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch file: missing required columns, extra columns, accepted or refused."""
-    return quality.schema_check(_headers(spark, data_dir))
+    """Per batch file: missing required columns, extra columns, accepted or refused.
+
+    An error is logged for each refused batch, naming its missing columns.
+    """
+    checks = quality.schema_check(_headers(spark, data_dir))
+    for row in checks.where("not accepted").collect():
+        log.error("batch %s refused: missing columns %s", row["batch_id"], ", ".join(row["missing_columns"]))
+    return checks
 
 
 # Columns the quarantine rules read.
@@ -181,9 +191,16 @@ def _clean_accepted(spark: SparkSession, data_dir: str, columns=None) -> DataFra
 
 
 def route_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line flagged clean or dirty under the quarantine rules."""
-    lines = _lines(spark, data_dir, RULE_INPUTS)
-    return quality.route_records(lines).select("batch_id", "line_no", "dirty")
+    """Every line flagged clean or dirty under the quarantine rules.
+
+    The lines themselves are delivered in the run's folder, clean ones under ``dirty=false`` and
+    dirty ones under ``dirty=true``.
+    """
+    from dabba.session import new_work_dir
+
+    path = f"{new_work_dir(spark, 'route_records')}/lines"
+    quality.route_records(_lines(spark, data_dir)).write.partitionBy("dirty").parquet(path)
+    return spark.read.parquet(path).select("batch_id", "line_no", F.col("dirty").cast("boolean").alias("dirty"))
 
 
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,11 +370,13 @@ def load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows before, added and after for each batch of a full load."""
-    from dabba.plans import flow
+    """Rows before, added and after for each batch of a full load, which is only planned here."""
+    from dabba.plans import warehouse
 
     staged = _staged(spark, data_dir, "load_delta")
-    _, deltas, _ = flow.load_staged(spark, staged, _orders(spark, data_dir), _headers(spark, data_dir))
+    deltas, _ = warehouse.plan_load(
+        spark, staged.transformed, _orders(spark, data_dir), staged.header_batches, staged.work_dir
+    )
     return deltas
 
 
@@ -389,13 +408,20 @@ def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only batches the load log does not show as loaded, logging each attempt."""
-    from dabba.plans import warehouse
+    from dabba.plans import flow, warehouse
+    from dabba.session import new_work_dir
 
-    staged = _staged(spark, data_dir, "resume_after_stop")
+    headers = _headers(spark, data_dir)
+    done = _load_history(spark, data_dir).where("status = 'loaded'").select("batch_id").distinct()
+    staged = flow.ingest_and_transform(
+        spark,
+        _feed(spark, data_dir).join(done, "batch_id", "left_anti"),
+        headers.join(done, "batch_id", "left_anti"),
+        new_work_dir(spark, "resume_after_stop"),
+    )
     warehouse.create_table(spark, staged.table, _orders(spark, data_dir))
     history_path = f"{staged.work_dir}/load_history"
     _load_history(spark, data_dir).write.mode("overwrite").parquet(history_path)
-    headers = _headers(spark, data_dir)
     return warehouse.resume_after_stop(
         spark, staged.transformed, staged.table, history_path,
         quality.schema_check(headers), warehouse.default_loaded_at(headers), staged.work_dir,

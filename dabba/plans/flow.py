@@ -86,7 +86,7 @@ def batch_reconciliation(
 ) -> DataFrame:
     """Every line of every batch accounted for: clean, dirty, duplicate and loaded counts."""
     staged = ingest_and_transform(spark, feed, headers, work_dir)
-    _, deltas, _ = load_staged(spark, staged, initial, headers)
+    deltas, _ = warehouse.plan_load(spark, staged.transformed, initial, staged.header_batches, work_dir)
     ing = staged.ingest_report.select(
         "batch_id", F.col("total_rows").alias("lines"), "clean_rows", "dirty_rows",
         (F.size("missing_columns") == 0).alias("accepted"),

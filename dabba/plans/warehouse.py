@@ -183,6 +183,18 @@ def load_deltas(
     )
 
 
+def plan_load(
+    spark: SparkSession, transformed: DataFrame, table: DataFrame, header_batches: list[str], work_dir: str
+) -> tuple[DataFrame, dict[str, bool]]:
+    """What loading the batches would add to ``table``, and which are accepted; the table stays as it is."""
+    sizes = _batch_sizes(transformed)
+    decision = decide_batches(spark, transformed, table, sorted(sizes), work_dir)
+    added = {b: sizes[b] for b, ok in decision.items() if ok}
+    deltas = load_deltas(spark, sorted(set(header_batches) | set(sizes)), added, table.count())
+    deltas.coalesce(1).write.mode("overwrite").parquet(f"{work_dir}/_reports/load")
+    return deltas, decision
+
+
 def load_batches(
     spark: SparkSession,
     transformed: DataFrame,
@@ -194,20 +206,16 @@ def load_batches(
     """Append transformed batches to the table in batch order, refusing clashing batches.
 
     ``header_batches`` lists every received batch (refused headers have no rows and add
-    nothing). Returns the table afterwards, the per-batch deltas and the decisions.
+    nothing). Returns the table afterwards, the per-batch deltas (also written to
+    ``_reports/load`` in ``work_dir``) and the decisions.
     """
     table = read_orders_table(spark, table_path)
-    rows_before = table.count()
     stamped = stamp_rows(transformed, loaded_at)
-    sizes = _batch_sizes(stamped)
-    candidates = sorted(sizes)
-    decision = decide_batches(spark, stamped, table, candidates, work_dir)
+    deltas, decision = plan_load(spark, stamped, table, header_batches, work_dir)
     accepted = [b for b, ok in decision.items() if ok]
     if accepted:
         keep = spark.createDataFrame([(b,) for b in accepted], "batch_id string")
         write_partitioned(stamped.join(keep, "batch_id", "left_semi"), table_path, "append")
-    added = {b: sizes[b] for b in accepted}
-    deltas = load_deltas(spark, sorted(set(header_batches) | set(candidates)), added, rows_before)
     return read_orders_table(spark, table_path), deltas, decision
 
 
@@ -246,6 +254,8 @@ def replay_skip_load(
             (F.col("_rows") - F.coalesce("rows_added", F.lit(0))).alias("rows_skipped"),
         )
     )
+    report.write.mode("overwrite").parquet(f"{work_dir}/_reports/replay")
+    report = spark.read.schema(report.schema).parquet(f"{work_dir}/_reports/replay")
     return read_orders_table(spark, table_path), report
 
 
@@ -291,6 +301,7 @@ def upsert_orders(
         [tuple(r) for r in counts.collect()],
         "batch_id string, rows_inserted bigint, rows_replaced bigint",
     )
+    report.coalesce(1).write.mode("overwrite").parquet(f"{work_dir}/_reports/upsert")
 
     replaced_ids = latest.select("order_id")
     stored_hit = table.join(replaced_ids, "order_id", "left_semi")
