@@ -57,6 +57,13 @@ def test_mix_meets_targets_and_never_takes_a_word_three_times(spark):
     assert abs(words - sum(r.taken for r in rows)) <= 400
 
 
+def test_a_full_pass_over_a_source_gives_whole_documents(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(50 + 90 * i)) for i in range(12)]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], SCHEMA)
+    mixed = mixing.mixed_texts(docs, block_words=64, share=2.0)
+    assert sorted(r.text for r in mixed.collect()) == sorted(texts * 2)
+
+
 def test_a_new_region_takes_rows_only_into_its_shard(spark):
     keys = spark.range(4000)
     tree = sharding.even_tree(24)
