@@ -6,9 +6,11 @@ runs of lower-case hexadecimal digits. Beyond these, every long run of key chara
 * its encoding is inferred from its characters (letters, hexadecimal, base 32 or base 64);
 * chi-squared tests whether it uses that alphabet evenly, a runs test and the serial correlation
   whether neighbouring characters are independent. A string that fails any of them is no secret;
-* the chance that ordinary text of that length uses its alphabet as evenly gives a p-value. The
-  strings of each length class are then reported under false-discovery control over the whole
-  corpus, so short strings, which text can match by chance, need stronger evidence.
+* a likelihood ratio compares ordinary text, which has frequent and rare letters and seldom changes
+  between lower case, upper case, digits and signs, with even draws from that alphabet. Text reaches
+  a ratio of x with a chance of x at most, so the ratio is a p-value. It also holds how unlikely text
+  is to use hexadecimal characters only. The strings of each length class are then reported under
+  false-discovery control over the whole corpus, so keys are found where they are rare.
 
 Spans are (kind, start, end) in code points, end exclusive. A tested string that overlaps a known
 form is not reported again. Null and empty texts have no spans.
@@ -16,6 +18,8 @@ form is not reported again. Null and empty texts have no spans.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +34,12 @@ KINDS = ("assign", "access", "hex", "random")
 FALSE_SHARE = 0.01
 # A test rejects randomness beyond this many standard deviations.
 REJECTED = 3.3
-# Chances that two, and that three, letters of ordinary text are the same.
-TEXT_PAIR, TEXT_TRIPLE = 0.065, 0.0055
+# Shares in percent of the letters a to z in ordinary text.
+LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.07)
+# Chance that a character of a path or name is of another class than the one before it.
+TEXT_CHANGE = 0.2
+# Lower and upper case letters, hexadecimal in either case, base 32 and base 64.
+ENCODINGS = 6
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 
@@ -59,6 +67,25 @@ def find_spans(text: Column, pattern: str, value_group: int = 0) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(kind))
 
 
+def _text_chance(token: Column) -> Column:
+    """Logarithm of the chance that ordinary text has just these characters."""
+    signs = "+/-_"
+    # Places in BASE64, in steps of 26, tell the classes apart.
+    own = [math.log(share / sum(LETTERS)) for share in LETTERS] * 2 + [math.log(1 / 10)] * 10 + [math.log(1 / len(signs))] * 2
+    chances = F.array(*[F.lit(c) for c in own])
+    stays, changes = math.log(1 - TEXT_CHANGE), math.log(TEXT_CHANGE / 3)
+
+    def add(seen: Column, c: Column) -> Column:
+        at = F.call_function("instr", F.lit(BASE64), c) - 1
+        group = F.when(at < 26, 0).when(at < 52, 1).when(at < 62, 2).otherwise(3)
+        moved = F.when(seen["group"] < 0, math.log(1 / 4)).when(seen["group"] == group, stays).otherwise(changes)
+        return F.struct(group.alias("group"), (seen["chance"] + moved + F.get(chances, at)).alias("chance"))
+
+    characters = F.regexp_extract_all(F.translate(token, "-_", "+/"), F.lit("."), F.lit(0))
+    start = F.struct(F.lit(-1).alias("group"), F.lit(0.0).alias("chance"))
+    return F.aggregate(characters, start, add, lambda seen: seen["chance"])
+
+
 def _evidence(token: Column) -> Column:
     """Battery of tests for one string: ``p_value``, its length class, and ``random``."""
     n = F.length(token).cast("double")
@@ -103,20 +130,19 @@ def _evidence(token: Column) -> Column:
             mixed = 2 * seen["high"] * (n - seen["high"])
             z_runs = (seen["runs"] - 1 - mixed / n) / F.sqrt(F.greatest(mixed * (mixed - n) / (n * n * (n - 1)), F.lit(1e-9)))
             z_serial = seen["serial"] / F.sqrt(n - 1) / ((k * k - 1) / 12)
-            in_text = k - 1 + (n - 1) * (k * TEXT_PAIR - 1)
-            spread = F.sqrt(2 * (k - 1) + 4 * (n - 1) * k * k * (TEXT_TRIPLE - TEXT_PAIR**2))
-            z = (in_text - chi) / spread
-            # The logistic curve that follows the normal distribution.
-            p = 1 / (1 + F.exp(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(600.0))))
+            random = (z_chi < REJECTED) & (F.abs(z_runs) < REJECTED) & (F.abs(z_serial) < REJECTED)
+            # The encoding is chosen by looking at the string, so each one tried counts.
+            ratio = t["text_chance"] + n * F.log(k) + math.log(ENCODINGS)
+            p = F.exp(F.greatest(F.least(ratio, F.lit(0.0)), F.lit(-600.0)))
             return F.struct(
-                p.alias("p_value"),
+                F.when(random, p).otherwise(1.0).alias("p_value"),
                 F.floor(2 * F.log2(n)).cast("int").alias("length_class"),
-                ((z_chi < REJECTED) & (F.abs(z_runs) < REJECTED) & (F.abs(z_serial) < REJECTED)).alias("random"),
+                random.alias("random"),
             )
 
         return F.aggregate(characters, start, step, conclude)
 
-    described = F.array(F.struct(plain.alias("text"), alphabet.alias("alphabet"), sized.alias("k")))
+    described = F.array(F.struct(plain.alias("text"), alphabet.alias("alphabet"), sized.alias("k"), _text_chance(token).alias("text_chance")))
     return F.get(F.transform(described, judge), F.lit(0))
 
 
