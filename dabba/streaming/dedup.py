@@ -7,42 +7,84 @@ stored: the result is the same however late a line comes and however often an ep
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dabba.schema import FEED_SCHEMA
+from dabba.session import new_work_dir
 
 KEPT_COLUMNS = ["batch_id", "line_no", "order_id", "received_at"]
 DEFAULT_WINDOW_SECONDS = 24 * 3600
+# The most arrival times of one id that are settled in one array.
+ARRAY_TIMES = 10_000
 
 
-def kept_lines(lines: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    """The lines that stay, copies of a line (batch_id, line_no) counted once.
+def _gap(later: Column, earlier: Column, window_seconds: int) -> Column:
+    return F.timestamp_diff("MICROSECOND", earlier, later) > window_seconds * 1_000_000
 
-    Lines of one id are taken in order of (received_at, batch_id, line_no). The first stays, and each
-    later one that arrives more than the window after the last that stayed. Lines without an id stay.
-    A gap longer than the window starts afresh whatever was kept before it, so ids are cut into runs
-    at such gaps and each run is settled by itself.
-    """
-    once = lines.dropDuplicates(["batch_id", "line_no"])
-    order = ["received_at", "batch_id", "line_no"]
-    by_id = Window.partitionBy("order_id").orderBy(*order)
 
-    def gap(later: Column, earlier: Column) -> Column:
-        return F.timestamp_diff("MICROSECOND", earlier, later) > window_seconds * 1_000_000
+def _settled_at_once(times: DataFrame, window_seconds: int) -> DataFrame:
+    """The lines that stay, found in one array per id."""
+    ids = times.groupBy("order_id").agg(F.sort_array(F.collect_list(F.struct("received_at", "line"))).alias("_times"))
+
+    def settle(kept: Column, one: Column) -> Column:
+        later = _gap(one["received_at"], F.element_at(kept, -1)["received_at"], window_seconds)
+        return F.when(later, F.concat(kept, F.array(one))).otherwise(kept)
+
+    rest = F.slice("_times", 2, F.greatest(F.size("_times") - 1, F.lit(0)))
+    return ids.select(F.explode(F.aggregate(rest, F.slice("_times", 1, 1), settle)).alias("_l")).select("_l.line.*")
 
-    named = once.where("order_id IS NOT NULL").select(*KEPT_COLUMNS)
-    starts = F.coalesce(gap(F.col("received_at"), F.lag("received_at").over(by_id)), F.lit(True))
-    runs = named.withColumn("_starts", starts).withColumn("_run", F.count_if("_starts").over(by_id))
-    run = runs.groupBy("order_id", "_run").agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_lines"))
 
-    def settle(kept: Column, line: Column) -> Column:
-        return F.when(gap(line["received_at"], F.element_at(kept, -1)["received_at"]), F.concat(kept, F.array(line))).otherwise(kept)
+def _settled_in_rounds(times: DataFrame, window_seconds: int, folder: str) -> DataFrame:
+    """The lines that stay of a few ids with very many lines: each round finds the next one of every id.
 
-    rest = F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
-    stay = run.select(F.explode(F.aggregate(rest, F.slice("_lines", 1, 1), settle)).alias("_l"))
-    stay = stay.select("_l.batch_id", "_l.line_no")
-    return once.join(stay, ["batch_id", "line_no"], "left_semi").unionByName(once.where("order_id IS NULL"))
+    The lines of an id stay spread over all tasks, which send only their earliest to the shuffle.
+    There are as many rounds as lines that stay, so at most one for each window that the feed spans.
+    """
+    spark, rest, n = times.sparkSession, times, 0
+    while True:
+        earliest = rest.groupBy("order_id").agg(F.min("received_at").alias("kept_at"))
+        earliest.write.parquet(f"{folder}/round={n}")
+        last = spark.read.schema(earliest.schema).parquet(f"{folder}/round={n}")
+        if last.isEmpty():
+            break
+        rest = times.join(F.broadcast(last), "order_id").where(_gap(F.col("received_at"), F.col("kept_at"), window_seconds))
+        n += 1
+    stay = spark.read.schema(earliest.schema).parquet(folder).select("order_id", F.col("kept_at").alias("received_at"))
+    return times.join(stay, ["order_id", "received_at"]).select("line.*")
+
+
+def kept_lines(
+    lines: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS, array_times: int = ARRAY_TIMES
+) -> DataFrame:
+    """The lines that stay, copies of a line (batch_id, line_no) counted once.
+
+    Lines of one id are taken in order of (received_at, batch_id, line_no). The first stays, and each
+    later one that arrives more than the window after the last that stayed. Lines without an id or an
+    arrival time stay. An id may have any number of lines: one with more than ``array_times`` arrival
+    times is settled in rounds instead of in one array.
+    """
+    spark = lines.sparkSession
+    once = lines.dropDuplicates(["batch_id", "line_no"])
+    ruled = F.col("order_id").isNotNull() & F.col("received_at").isNotNull()
+    # Of the lines of an id that arrive at the same time only the first can stay.
+    first = F.min(F.struct("batch_id", "line_no")).alias("line")
+    folder = new_work_dir(spark, "kept_lines")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    times = written(lines.where(ruled).groupBy("order_id", "received_at").agg(first), "times")
+    # At most one id for every array_times lines, so this table is small.
+    busy = written(times.groupBy("order_id").count().where(F.col("count") > array_times).select("order_id"), "busy")
+    if busy.isEmpty():
+        stay = _settled_at_once(times, window_seconds)
+    else:
+        many = written(times.join(F.broadcast(busy), "order_id", "left_semi"), "many")
+        few = times.join(F.broadcast(busy), "order_id", "left_anti")
+        stay = _settled_at_once(few, window_seconds).unionByName(_settled_in_rounds(many, window_seconds, f"{folder}/rounds"))
+    return once.join(stay, ["batch_id", "line_no"], "left_semi").unionByName(once.where(~ruled))
 
 
 def line_store(path: str, columns: list[str] = KEPT_COLUMNS):

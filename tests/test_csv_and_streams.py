@@ -92,6 +92,15 @@ def test_stream_dedup_matches_brute_force_in_any_order(spark, scratch):
         assert got == brute_force_dedup(rows, dt.timedelta(hours=24))
 
 
+def test_dedup_spreads_an_id_with_many_lines(spark):
+    """One made-up placeholder id holds most lines; no row of the plan may hold them all."""
+    many = [line(f"b{n % 5}", n, order_id="NONE", received_at=BASE_TIME + dt.timedelta(minutes=37 * (n // 2))) for n in range(400)]
+    rows = many + [line("c", n, order_id=f"O{n % 9}", received_at=BASE_TIME + dt.timedelta(hours=7 * n)) for n in range(40)]
+    kept = dedup.kept_lines(feed(spark, rows), array_times=20)
+    got = sorted((r["batch_id"], r["line_no"]) for r in kept.collect())
+    assert got == brute_force_dedup(rows, dt.timedelta(hours=24))
+
+
 def test_stream_dirty_rate_counts_every_line(spark, scratch):
     rows = [line("b1", i, received_at=BASE_TIME + dt.timedelta(minutes=13 * i),
                  price=-1.0 if i % 3 == 0 else 10.0) for i in range(1, 30)]
