@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dabba.llm import exact_dedup, html_blocks, minhash, mixing, outliers, packing, resampling, secrets, sharding
+from dabba.llm import exact_dedup, html_blocks, merkle, minhash, mixing, outliers, packing, phrases, resampling, secrets, sharding, sketches
 from dabba.llm.storage import stored
 
 
@@ -105,3 +105,38 @@ def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     text = html_blocks.main_text(html_blocks.trained_labeller())(F.col("html"))
     found = pages.select("page_id", "url", text.alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+# Documents that get their letters A-Z lower-cased in the tamper test: those whose id has this residue.
+TAMPER_EVERY = 5
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a hash tree over the table, and whether its text still leads to the root.
+
+    A fifth of the documents is told with lower-cased text, as if it had been tampered with.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    docs = _table(spark, data_dir, "documents").select(*fields, "text")
+    capitals = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % TAMPER_EVERY == 0, F.lit(False))
+    found_text = F.when(tampered, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    leaves = docs.select(
+        "doc_id", "source", merkle.leaf_digest(*fields, "text").alias("leaf"), found_text.alias("text"), "lang", "n_chars"
+    ).select("doc_id", "source", "leaf", merkle.leaf_digest(*fields, "text").alias("found_leaf"))
+    proven = merkle.with_proofs(*merkle.build(leaves, "source", ["doc_id"], "leaf"))
+    folded = merkle.folded_root(F.col("row.found_leaf"), F.col("path"))
+    return proven.select(
+        "row.doc_id", F.col("digest").alias("leaf"), "subroot", "root",
+        F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"), folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and how alike each is to an edited version and to its neighbour."""
+    return sketches.edit_likeness(_table(spark, data_dir, "documents"))
