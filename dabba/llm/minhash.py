@@ -8,12 +8,20 @@ with fewer words is one shingle; a text without words (or null) is linked with n
 2. 256 minima per class are cut into 42 bands. Classes that agree in a band meet in a bucket; at
    similarity 0.8 two classes miss each other in all bands about three times in a million.
 3. In each bucket the class with most documents is the hub, and every other class is compared with
-   it. A group of copies with a common origin is thus joined in as many comparisons as it has
-   classes. Pairs of which at least one is not joined to its hub are then compared as well, so no
-   link between different texts is lost.
+   it; those left without a link get a second hub. A group of copies with a common origin is thus joined
+   in as many comparisons as it has classes.
 4. Before full sets are read, the two low bits that each minimum leaves behind estimate a pair's
    similarity, corrected for bits that agree by chance. Only pairs that could reach the limit
    within four and a half standard errors go on.
+5. A class that is not linked with its hub may still be linked with others that lie near the same hub.
+   Two sets can only be similar then if both have a shingle that the hub lacks, or if both lack one of
+   the hub's and are small enough. Classes of different components that meet in such a shingle are
+   compared by what sets them apart from the hub, so copies with edits of their own never form pairs.
+   The few classes of a bucket that lie far from its hub are compared with the whole bucket.
+
+No link between different texts is lost beyond the chance in 2. Rows that repeat id and text stay rows
+of their own; ties between ids go to the smallest, nulls last; texts of any length are read whole; an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -33,6 +41,7 @@ BANDS, ROWS = 42, 6
 CHANCE = 0.25  # two bits agree by chance once in four times
 SHINGLE_WORDS = 5
 PERCENT = 80
+HUB_ROUNDS = 2
 _BLOCK = 2**18
 
 _FINGERPRINT = "struct<n_shingles: long, set_key: binary, bands: array<long>, bits: array<long>>"
@@ -136,8 +145,13 @@ def _may_link(left: Column, right: Column, percent: int) -> Column:
     return estimated_similarity(left, right) >= percent / 100 - 4.5 * error
 
 
-def _confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text_col: str, shingle: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
+def _similar(common: Column, left: Column, right: Column, percent: int) -> Column:
+    """Whether sets of ``left`` and ``right`` shingles with ``common`` shared ones are linked."""
+    return (100 + percent) * common >= percent * (left + right)
+
+
+def _differences(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text_col: str, shingle: int) -> DataFrame:
+    """``pairs`` (a, b) with the shingles that only a or only b has, and both sizes."""
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = stored(nodes.join(classes.select("node", "text_key"), "node"))
     texts = docs.select(F.col(text_col).alias("text")).withColumn("text_key", F.unhex(F.md5("text")))
@@ -147,8 +161,10 @@ def _confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text_col: st
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b"
     )
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+    return both.select(
+        "a", "b", F.size("set_a").alias("size_a"), F.size("set_b").alias("size_b"),
+        F.array_except("set_a", "set_b").alias("only_a"), F.array_except("set_b", "set_a").alias("only_b"),
+    )
 
 
 def near_duplicates(
@@ -202,31 +218,68 @@ def _links(classes: DataFrame, docs: DataFrame, text_col: str, shingle: int, per
     bands = classes.select(F.explode("bands").alias("band"))
     shared = key_bitmap(bands.groupBy("band").count().where("count > 1"), "band")
     members = classes.select("node", "copies", "bits", F.explode("bands").alias("band"))
-    members = stored(with_maybe(members, "band", shared, "maybe").where("maybe").drop("maybe"))
-    hubs = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("copies", "node", "bits")).alias("hub"))
-    hubs = hubs.where("n > 1").select("band", F.col("hub.node").alias("hub"), F.col("hub.bits").alias("hub_bits"))
-    near_hub = (
-        members.join(hubs, "band")
-        .where(F.col("node") != F.col("hub"))
-        .where(_may_link(F.col("bits"), F.col("hub_bits"), percent))
-        .select(F.col("node").alias("a"), F.col("hub").alias("b"))
-        .distinct()
-    )
-    joined = stored(_confirm(stored(near_hub), classes, docs, text_col, shingle, percent))
-    placed = members.join(hubs.select("band", "hub"), "band").join(
-        joined.select(F.col("a").alias("node"), F.col("b").alias("hub"), F.lit(True).alias("to_hub")), ["node", "hub"], "left"
-    )
-    placed = stored(placed.where("node <> hub").select("band", "node", "bits", F.coalesce("to_hub", F.lit(False)).alias("to_hub")))
-    left = placed.where("not to_hub").select("band", F.col("node").alias("a"), F.col("bits").alias("bits_a"))
-    right = placed.select("band", F.col("node").alias("b"), F.col("bits").alias("bits_b"), "to_hub")
-    others = (
-        left.join(right, "band")
-        .where((F.col("a") < F.col("b")) | (F.col("to_hub") & (F.col("a") != F.col("b"))))
-        .where(_may_link(F.col("bits_a"), F.col("bits_b"), percent))
-        .select("a", "b")
-        .distinct()
+    members = with_maybe(members, "band", shared, "maybe").where("maybe").drop("maybe")
+    # The bitmap lets some lone members through.
+    crowded = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    members = stored(members.join(crowded, "band"))
+
+    linked = _similar(F.col("size_a") - F.size("only_a"), F.col("size_a"), F.col("size_b"), percent)
+    told, left = [], members
+    for _ in range(HUB_ROUNDS):
+        hubs = left.groupBy("band").agg(F.max(F.struct("copies", "node", "bits")).alias("hub"))
+        placed = members.join(hubs.select("band", F.col("hub.node").alias("hub"), F.col("hub.bits").alias("hub_bits")), "band")
+        placed = placed.withColumn("near", _may_link(F.col("bits"), F.col("hub_bits"), percent)).drop("hub_bits")
+        placed = stored(placed.where("node <> hub"))
+        pairs = stored(placed.where("near").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
+        told.append((placed, stored(_differences(pairs, classes, docs, text_col, shingle).withColumn("linked", linked))))
+        joined = told[-1][1].where("linked").select(F.col("a").alias("node"), F.col("b").alias("hub"))
+        left = placed.select("band", "node", "copies", "bits", "hub").join(joined, ["node", "hub"], "left_anti").drop("hub")
+
+    links = told[0][1].where("linked").select("a", "b")
+    for _, more in told[1:]:
+        links = links.union(more.where("linked").select("a", "b"))
+    roots = stored(connected_components(links).distinct())
+    placed, near = told[0]
+    met = _met_near_hub(near, roots, percent).union(_met_far_from_hub(placed, roots, percent)).distinct()
+    rest = _differences(stored(met), classes, docs, text_col, shingle)
+    return stored(links.union(rest.where(linked).select("a", "b")))
+
+
+def _with_root(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
+    """``rows`` with ``root``, the component that ``node`` belongs to so far."""
+    known = roots.select(F.col("node").alias(node), "root")
+    return rows.join(known, node, "left").withColumn("root", F.coalesce("root", node))
+
+
+def _met_near_hub(near: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes near one hub that can be linked although one of them is not linked with the hub."""
+    common = F.col("size_a") - F.size("only_a")
+    rows = _with_root(near, roots, "a").select(
+        "a", "b", "root", "linked", "size_a", common.alias("common"), "only_a", "only_b"
     )
-    return joined.union(_confirm(stored(others), classes, docs, text_col, shingle, percent))
+    # Of what a small set lacks of the hub, its partner must lack more than this share too.
+    lacking = F.slice("only_b", F.lit(1), F.ceil(F.size("only_b") * F.lit(percent / (100 + percent))).cast("int"))
+    keys = ["b", "shingle", "extra"]
+    base = ["a", "b", "root", "linked", "size_a", "common", "only_a"]
+    extra = rows.select(*base, F.explode("only_a").alias("shingle"), F.lit(True).alias("extra"))
+    probes = extra.union(rows.where("not linked").select(*base, F.explode("only_b"), F.lit(False))).where("not linked")
+    index = extra.union(rows.select(*base, F.explode(lacking), F.lit(False)))
+    mixed = index.groupBy(*keys).agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
+    index, probes = index.join(mixed.select(*keys), keys), probes.join(mixed.select(*keys), keys)
+    x = probes.select(*keys, F.col("a").alias("x"), F.col("root").alias("root_x"), F.col("size_a").alias("size_x"), F.col("common").alias("common_x"), F.size("only_a").alias("extra_x"))
+    y = index.select(*keys, F.col("a").alias("y"), F.col("root").alias("root_y"), F.col("size_a").alias("size_y"), F.col("common").alias("common_y"), F.size("only_a").alias("extra_y"))
+    # At most this much can the two share.
+    bound = F.least("common_x", "common_y") + F.when(F.col("extra"), F.least("extra_x", "extra_y")).otherwise(0)
+    met = x.join(y, keys).where("root_x <> root_y").where(_similar(bound, F.col("size_x"), F.col("size_y"), percent))
+    return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def _met_far_from_hub(placed: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a bucket's classes of which one lies far from the hub, if their bits may link them."""
+    rows = _with_root(placed, roots, "node").select("band", "node", "bits", "root", "near")
+    far = rows.where("not near").select("band", F.col("node").alias("x"), F.col("bits").alias("bits_x"), F.col("root").alias("root_x"))
+    met = far.join(rows, "band").where("root_x <> root").where(_may_link(F.col("bits_x"), F.col("bits"), percent))
+    return met.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
@@ -240,11 +293,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = rows.groupBy("group_key").agg(F.count(F.lit(1)).alias("n"), first).where("n > 1")
     stays = F.struct(F.col("_id").isNull().alias("none"), "_id", "text_key").eqNullSafe(F.col("first"))
     members = stored(rows.join(groups, "group_key").select("_id", "text_key", stays.alias("_stays")).distinct())
-    keyed = docs.withColumn("_text_key", F.unhex(F.md5(text_col)))
-    keyed = with_maybe(keyed, "_text_key", key_bitmap(members, "text_key"), "_maybe")
-    told = keyed.where("_maybe").join(
-        members, (F.col("_text_key") == F.col("text_key")) & F.col(id_col).eqNullSafe(F.col("_id")), "left"
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.unhex(F.md5(text_col)).alias("own_key"))
+    keyed = with_maybe(keyed, "own_key", key_bitmap(members, "text_key"), "maybe")
+    told = keyed.where("maybe").join(
+        members, (F.col("own_key") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("_id")), "left"
     )
-    copy = F.row_number().over(Window.partitionBy("_text_key", id_col).orderBy(F.lit(1)))
-    told = told.withColumn("_copy", copy).where("_stays is null or (_stays and _copy = 1)")
-    return keyed.where("not _maybe").select(*docs.columns).union(told.select(*docs.columns))
+    copy = F.row_number().over(Window.partitionBy("own_key", "id").orderBy(F.lit(1)))
+    told = told.withColumn("copy", copy).where("_stays is null or (_stays and copy = 1)")
+    return keyed.where("not maybe").select("row.*").union(told.select("row.*"))

@@ -6,6 +6,8 @@ of a word depends only on its bytes: it is the same in every task and run.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 
@@ -13,6 +15,7 @@ _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
 _BASE_INVERSE = _U(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _WINDOW = 2**21
+_LONG = 256  # sums modulo 2^64 tell all shorter words apart about as well as random numbers would
 
 # Byte classes: 0 ends a word; a change between other classes also does.
 SPACED = np.ones(256, np.uint8)
@@ -62,7 +65,11 @@ def span_hashes(raw: np.ndarray, starts: np.ndarray, stops: np.ndarray, lower: b
         s, e = starts[at:upto] - origin, stops[at:upto] - origin
         hashes[at:upto] = (sums[e] - sums[s]) * _powers(_BASE_INVERSE, len(part))[s]
         at = upto
-    return mix(hashes + (stops - starts).astype(_U))
+    hashes = mix(hashes + (stops - starts).astype(_U))
+    for i in np.flatnonzero(stops - starts > _LONG):
+        word = raw[starts[i] : stops[i]].tobytes()
+        hashes[i] = int.from_bytes(blake2b(word.lower() if lower else word, digest_size=8).digest())
+    return hashes
 
 
 def word_hashes(

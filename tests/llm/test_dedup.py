@@ -7,7 +7,7 @@ from collections import Counter
 
 from dabba.llm import exact_dedup, minhash
 
-SCHEMA = "doc_id long, text string, lang string, _key string, content string"
+SCHEMA = "doc_id long, text string, lang string, text_key string, id string"
 
 
 def _docs(spark, rows):
@@ -44,12 +44,14 @@ def _shingles(text, size):
 
 def _components(rows, size):
     sets = [_shingles(t, size) for _, t in rows]
-    least = [i for i, _ in rows]
-    for _ in rows:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= 80 * len(x | y):
-                    least[a] = least[b] = min(least[a], least[b])
+    pairs = [
+        (a, b) for a, x in enumerate(sets) for b, y in enumerate(sets[:a]) if x and y and 100 * len(x & y) >= 80 * len(x | y)
+    ]
+    least, before = [i for i, _ in rows], None
+    while least != before:
+        before = list(least)
+        for a, b in pairs:
+            least[a] = least[b] = min(least[a], least[b])
     return {i: c for (i, _), c in zip(rows, least)}
 
 
@@ -69,6 +71,24 @@ def test_near_groups_match_brute_force(spark):
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(_shingles(t, 4)) for i, t in rows}
 
 
+def test_near_groups_around_a_common_text_match_brute_force(spark):
+    """Hundreds of copies a little above or below the limit, some sharing edits, some cut short."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    second = base[:20] + [f"v{i}" for i in range(9)] + base[29:]
+    rows = [(i, " ".join(base)) for i in range(5)]
+    for i in range(5, 300):
+        text = list(rng.choice([base, base, second]))
+        for _ in range(rng.randrange(5)):
+            at, length = rng.randrange(len(text)), rng.randrange(1, 4)
+            text[at : at + length] = rng.choice([[], [f"e{i}"], ["same edit"], [f"e{i}", f"f{i}"]])
+        rows.append((i, " ".join(text[: rng.choice([200, 200, 105, 100])])))
+    got = minhash.near_duplicates(_docs(spark, rows), shingle=4).collect()
+    expected = _components(rows, 4)
+    assert {r.doc_id: r.component_id for r in got} == expected
+    assert len(set(expected.values())) > 20
+
+
 def test_near_drop_keeps_one_of_each_group(spark):
     text = " ".join(f"w{i}" for i in range(40))
     rows = [(3, text), (3, text), (2, text + " end"), (None, text), (8, None), (9, None), (7, "other words")]
