@@ -9,7 +9,6 @@ the cluster's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dabba.llm import exact_dedup, minhash, mixing, packing, resampling
 from dabba.session import new_work_dir
@@ -18,7 +17,7 @@ from dabba.session import new_work_dir
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws toward the texts labelled good."""
     good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1 and toxic = 0")
-    return resampling.resample(docs, good).where("kept").select(*docs.columns)
+    return resampling.chosen(docs, good)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +31,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights; a row is one stretch of a document in the mix."""
-    mixed = mixing.mixed_texts(docs)
-    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Bring the sources to their target weights; a document taken twice has two rows."""
+    return mixing.mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

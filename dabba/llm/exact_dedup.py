@@ -7,7 +7,7 @@ shuffled is one short key per document.
 
 Rows with equal texts form a group; a null text counts as empty. The row with the largest id
 stays, nulls last; of rows that repeat both id and text one stays. An empty table gives an
-empty result.
+empty result. Texts of any length are compared whole. Other columns of the table may have any name.
 """
 
 from __future__ import annotations
@@ -51,7 +51,8 @@ def mark_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per document: id, ``carry`` columns, ``keep_id``, ``group_size``, ``kept``."""
-    keyed = content_keys(docs, text_col).select(
+    columns = dict.fromkeys([id_col, text_col, *carry])
+    keyed = content_keys(docs.select(*columns), text_col).select(
         F.col(id_col).alias("_id"),
         F.col("content_key").alias("_key"),
         *[F.col(c).alias(f"_carry_{c}") for c in carry],
@@ -76,12 +77,9 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Texts without a possible copy pass straight through; only the others are shuffled.
     """
-    keyed = content_keys(docs, text_col)
-    copied = keyed.where("maybe_copied")
-    keep = copied.groupBy("content_key").agg(F.max(id_col).alias("_keep"))
-    stay = copied.join(keep, "content_key").where(F.col(id_col).eqNullSafe(F.col("_keep")))
-    return (
-        keyed.where("not maybe_copied")
-        .select(*docs.columns)
-        .union(stay.dropDuplicates(["content_key"]).select(*docs.columns))
-    )
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    keyed = content_keys(rows, f"row.`{text_col}`")
+    copied = keyed.where("maybe_copied").select("row", F.col(f"row.`{id_col}`").alias("id"), "content_key")
+    keep = copied.groupBy("content_key").agg(F.max("id").alias("keep"))
+    stay = copied.join(keep, "content_key").where(F.col("id").eqNullSafe(F.col("keep")))
+    return keyed.where("not maybe_copied").select("row.*").union(stay.dropDuplicates(["content_key"]).select("row.*"))

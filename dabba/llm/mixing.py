@@ -135,43 +135,17 @@ def taken_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
-def _joined(stretches: Column) -> Column:
-    """Sorted stretches (``first``, ``past``), those that follow each other without a gap made one."""
-    kind = "array<struct<first: bigint, past: bigint>>"
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
+    """The mix as whole documents: rows of ``docs``, each as often as the mix takes it.
 
-    def add(done: Column, one: Column) -> Column:
-        last = F.get(done, F.size(done) - 1)
-        longer = F.struct(last["first"].alias("first"), one["past"].alias("past"))
-        follows = F.coalesce(last["past"] == one["first"], F.lit(False))
-        kept = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))
-        return F.when(follows, F.concat(kept, F.array(longer))).otherwise(F.concat(done, F.array(one))).cast(kind)
-
-    return F.aggregate(stretches, F.array().cast(kind), add)
-
-
-def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
-    """The mix as texts: ``docs`` with a row for each stretch that the mix takes, repeats included.
-
-    Neighbouring blocks of a document that are taken in the same pass over its source make one
-    stretch, so a pass that takes all of a document gives it whole. A stretch keeps its document's
-    columns and the white space between its words.
+    Blocks end where documents end: the block that holds a document's first word takes all of it. A
+    document is therefore never torn, and a source comes as near to its target as its documents allow.
+    Columns of ``docs`` may have any name.
     """
     mixed, _ = mix(stored(place_documents(docs, id_col, text_col)), **how)
-    # Equal rows differ in their start, which keeps their stretches apart.
-    taken = mixed.groupBy("id", "content", "stream", "start", "turn").agg(
-        F.sort_array(F.collect_list(F.struct("first", "past"))).alias("_taken")
-    )
-    stretches = taken.groupBy("id", "content").agg(F.flatten(F.collect_list(_joined(F.col("_taken")))).alias("_stretches"))
-    keyed = docs.withColumn("_content", F.xxhash64(text_col)).dropDuplicates([id_col, "_content"])
-    same = F.col(id_col).eqNullSafe(F.col("id")) & (F.col("_content") == F.col("content"))
-    words = F.regexp_extract_all(F.col(text_col), F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
-    return (
-        keyed.join(stretches.hint("merge"), same)
-        .withColumn("_words", words)
-        .withColumn("_at", F.explode("_stretches"))
-        .withColumn(
-            text_col,
-            F.array_join(F.slice("_words", F.col("_at.first").cast("int") + 1, (F.col("_at.past") - F.col("_at.first")).cast("int")), ""),
-        )
-        .select(*docs.columns)
-    )
+    # Rows equal in id and text share one count.
+    times = mixed.where("first = 0").groupBy("id", "content").agg(F.count(F.lit(1)).alias("times"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("own_id"), F.xxhash64(text_col).alias("own"))
+    same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own") == F.col("content"))
+    taken = rows.dropDuplicates(["own_id", "own"]).join(times.hint("merge"), same)
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

@@ -113,3 +113,9 @@ def resample(docs: DataFrame, good_ids: DataFrame, id_col: str = "doc_id", text_
     drawn = with_draw(docs, model, id_col, text_col)
     least = least_draw(stored(drawn.select("log_weight", "draw")))
     return drawn.withColumn("kept", F.col("draw") >= F.lit(least))
+
+
+def chosen(docs: DataFrame, good_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that resampling keeps; their columns may have any name."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col), F.col(text_col))
+    return resample(rows, good_ids, id_col, text_col).where("kept").select("row.*")

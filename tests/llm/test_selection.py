@@ -51,16 +51,17 @@ def test_mix_meets_targets_and_never_takes_a_word_three_times(spark):
     for source in taken.groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect():
         assert abs(source.taken - source.target) <= 128
     assert sorted(map(str, rows)) == sorted(map(str, mixing.taken_words(docs.repartition(7), block_words=64).collect()))
-    texts = mixing.mixed_texts(docs, block_words=64)
+    texts = mixing.mixed_documents(docs, block_words=64)
     assert texts.columns == docs.columns
     words = texts.select(F.sum(mixing.word_count(F.col("text")))).first()[0]
-    assert abs(words - sum(r.taken for r in rows)) <= 400
+    # Whole documents come within a few of them of what the blocks take.
+    assert abs(words - sum(r.taken for r in rows)) <= 0.02 * words
 
 
 def test_a_full_pass_over_a_source_gives_whole_documents(spark):
     texts = [" ".join(f"w{i}x{j}" for j in range(50 + 90 * i)) for i in range(12)]
     docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], SCHEMA)
-    mixed = mixing.mixed_texts(docs, block_words=64, share=2.0)
+    mixed = mixing.mixed_documents(docs, block_words=64, share=2.0)
     assert sorted(r.text for r in mixed.collect()) == sorted(texts * 2)
 
 
