@@ -11,8 +11,8 @@ with fewer words is one shingle; a text without words (or null) is linked with n
    it; those left without a link get a second hub. A group of copies with a common origin is thus joined
    in as many comparisons as it has classes.
 4. Before full sets are read, the two low bits that each minimum leaves behind estimate a pair's
-   similarity, corrected for bits that agree by chance. Only pairs that could reach the limit
-   within four and a half standard errors go on.
+   similarity, corrected for bits that agree by chance. Pairs without a hub go on only if they could reach
+   the limit within four and a half standard errors.
 5. A class that is not linked with its hub may still be linked with others that lie near the same hub.
    Two sets can only be similar then if both have a shingle that the hub lacks, or if both lack one of
    the hub's and are small enough. Classes of different components that meet in such a shingle are
@@ -42,6 +42,8 @@ CHANCE = 0.25  # two bits agree by chance once in four times
 SHINGLE_WORDS = 5
 PERCENT = 80
 HUB_ROUNDS = 2
+NEAR = 0.4  # a class at least this similar to its hub is told by how it differs from it
+_FOLDS = 16
 _BLOCK = 2**18
 
 _FINGERPRINT = "struct<n_shingles: long, set_key: binary, bands: array<long>, bits: array<long>>"
@@ -129,6 +131,22 @@ def _sorted_sets(shingle: int):
     return F.arrow_udf(lambda texts: in_parts(sets, texts), "array<long>")
 
 
+def _folded(sets: pa.Array) -> pa.Array:
+    """Bitmaps of ``64 * _FOLDS`` bits, in which every hash of a set has its bit; some share one."""
+    sizes = np.diff(sets.offsets.to_numpy())
+    values = sets.flatten().to_numpy().view(np.uint64)
+    bits = np.zeros((len(sets), _FOLDS), np.uint64)
+    place = (np.repeat(np.arange(len(sets)), sizes), (values >> np.uint64(6)) % np.uint64(_FOLDS))
+    np.bitwise_or.at(bits, place, np.uint64(1) << (values & np.uint64(63)))
+    return _lists(bits.view(np.int64), np.arange(len(sets)), len(sets))
+
+
+def _at_most_shared(left: str, right: str, size_left: str, size_right: str) -> Column:
+    """No two sets with these bitmaps and sizes have more in common: their union fills at least its bits."""
+    union = sum(F.bit_count(F.col(left)[i].bitwiseOR(F.col(right)[i])) for i in range(_FOLDS))
+    return F.col(size_left) + F.col(size_right) - union
+
+
 def estimated_similarity(left: Column, right: Column) -> Column:
     """Similarity of two sets from the packed low bits of their minima."""
     half = HASHES // 64
@@ -226,9 +244,9 @@ def _links(classes: DataFrame, docs: DataFrame, text_col: str, shingle: int, per
     linked = _similar(F.col("size_a") - F.size("only_a"), F.col("size_a"), F.col("size_b"), percent)
     told, left = [], members
     for _ in range(HUB_ROUNDS):
-        hubs = left.groupBy("band").agg(F.max(F.struct("copies", "node", "bits")).alias("hub"))
+        hubs = _common_hubs(members, left.groupBy("band").agg(F.max(F.struct("copies", "node", "bits")).alias("hub")))
         placed = members.join(hubs.select("band", F.col("hub.node").alias("hub"), F.col("hub.bits").alias("hub_bits")), "band")
-        placed = placed.withColumn("near", _may_link(F.col("bits"), F.col("hub_bits"), percent)).drop("hub_bits")
+        placed = placed.withColumn("near", estimated_similarity(F.col("bits"), F.col("hub_bits")) >= NEAR).drop("hub_bits")
         placed = stored(placed.where("node <> hub"))
         pairs = stored(placed.where("near").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
         told.append((placed, stored(_differences(pairs, classes, docs, text_col, shingle).withColumn("linked", linked))))
@@ -245,6 +263,18 @@ def _links(classes: DataFrame, docs: DataFrame, text_col: str, shingle: int, per
     return stored(links.union(rest.where(linked).select("a", "b")))
 
 
+def _common_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """``hubs`` (band, hub) with a hub that lies near a more frequent one replaced by that.
+
+    The buckets of one large group thus share a hub, and each class is compared with it once.
+    """
+    hubs = stored(hubs)
+    seen = members.join(hubs.select(F.col("hub.node").alias("node")).distinct(), "node", "left_semi").join(hubs, "band")
+    seen = seen.where(estimated_similarity(F.col("bits"), F.col("hub.bits")) >= NEAR)
+    best = seen.groupBy("node").agg(F.max("hub").alias("best"))
+    return hubs.join(best, F.col("hub.node") == F.col("node"), "left").select("band", F.coalesce("best", "hub").alias("hub"))
+
+
 def _with_root(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
     """``rows`` with ``root``, the component that ``node`` belongs to so far."""
     known = roots.select(F.col("node").alias(node), "root")
@@ -253,25 +283,34 @@ def _with_root(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
 
 def _met_near_hub(near: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes near one hub that can be linked although one of them is not linked with the hub."""
-    common = F.col("size_a") - F.size("only_a")
+    fold = F.arrow_udf(_folded, "array<long>")
     rows = _with_root(near, roots, "a").select(
-        "a", "b", "root", "linked", "size_a", common.alias("common"), "only_a", "only_b"
+        "a", "b", "root", "linked", "size_a", "size_b", "only_a", "only_b",
+        fold("only_a").alias("extra_bits"), fold("only_b").alias("lacks_bits"),
     )
-    # Of what a small set lacks of the hub, its partner must lack more than this share too.
+    rows = stored(rows.withColumn("common", F.col("size_a") - F.size("only_a")))
+    # Without an extra shingle in common, both consist of the hub's shingles for the most part, and one of
+    # them is smaller than the hub; of what that one lacks, its partner lacks more than this share too.
+    trimmed = rows.where(100 * F.col("common") >= percent * F.col("size_a"))
     lacking = F.slice("only_b", F.lit(1), F.ceil(F.size("only_b") * F.lit(percent / (100 + percent))).cast("int"))
     keys = ["b", "shingle", "extra"]
-    base = ["a", "b", "root", "linked", "size_a", "common", "only_a"]
+    # Bitmaps of fixed size go along with each shingle: sets would grow with the square of a text's length.
+    told = ["a", "root", "size_a", "common", "extra_bits", "lacks_bits", F.size("only_a").alias("extras"), F.size("only_b").alias("lacks")]
+    base = ["b", "size_b", "linked", *told]
     extra = rows.select(*base, F.explode("only_a").alias("shingle"), F.lit(True).alias("extra"))
-    probes = extra.union(rows.where("not linked").select(*base, F.explode("only_b"), F.lit(False))).where("not linked")
-    index = extra.union(rows.select(*base, F.explode(lacking), F.lit(False)))
+    probes = extra.union(trimmed.select(*base, F.explode("only_b"), F.lit(False))).where("not linked")
+    index = extra.union(trimmed.where("size_a < size_b").select(*base, F.explode(lacking), F.lit(False)))
     mixed = index.groupBy(*keys).agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
     index, probes = index.join(mixed.select(*keys), keys), probes.join(mixed.select(*keys), keys)
-    x = probes.select(*keys, F.col("a").alias("x"), F.col("root").alias("root_x"), F.col("size_a").alias("size_x"), F.col("common").alias("common_x"), F.size("only_a").alias("extra_x"))
-    y = index.select(*keys, F.col("a").alias("y"), F.col("root").alias("root_y"), F.col("size_a").alias("size_y"), F.col("common").alias("common_y"), F.size("only_a").alias("extra_y"))
-    # At most this much can the two share.
-    bound = F.least("common_x", "common_y") + F.when(F.col("extra"), F.least("extra_x", "extra_y")).otherwise(0)
-    met = x.join(y, keys).where("root_x <> root_y").where(_similar(bound, F.col("size_x"), F.col("size_y"), percent))
-    return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    told = ["a", "root", "size_a", "common", "extra_bits", "lacks_bits", "extras", "lacks"]
+    x = probes.select(*keys, "size_b", *[F.col(c).alias(f"{c}_x") for c in told])
+    y = index.select(*keys, *[F.col(c).alias(f"{c}_y") for c in told])
+    # Shared are the hub's shingles that neither lacks, and the extra ones that both have.
+    lost = F.col("lacks_x") + F.col("lacks_y") - _at_most_shared("lacks_bits_x", "lacks_bits_y", "lacks_x", "lacks_y")
+    shared = F.col("size_b") - lost + _at_most_shared("extra_bits_x", "extra_bits_y", "extras_x", "extras_y")
+    fits = F.col("extra") | _similar(F.least("common_x", "common_y"), F.col("size_a_x"), F.col("size_a_y"), percent)
+    met = x.join(y, keys).where("root_x <> root_y").where(fits).where(_similar(shared, F.col("size_a_x"), F.col("size_a_y"), percent))
+    return met.select(F.least("a_x", "a_y").alias("a"), F.greatest("a_x", "a_y").alias("b")).distinct()
 
 
 def _met_far_from_hub(placed: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
