@@ -92,6 +92,44 @@ def daily_report(spark: SparkSession, data_dir: str, report_date=None) -> DataFr
     return reports.daily_report(orders, report_date)
 
 
+def daily_report_suite(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
+    """All seven reports for one order date, or for every date of the table.
+
+    The filter on one date reaches the table's scan; either way the table is scanned once.
+    """
+    from dabba.plans import history
+    from dabba.session import new_work_dir
+
+    orders = _orders(spark, data_dir)
+    if report_date is not None:
+        orders = reports.for_date(orders, report_date)
+    path = f"{new_work_dir(spark, 'daily_report_suite')}/cube"
+    reports.report_cube(orders, "order_date").write.parquet(path)
+    return history.daily_report_suite(spark.read.parquet(path))
+
+
+def restaurant_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly orders, revenue, cancellations, rating and rank of every restaurant, with changes."""
+    from dabba.plans import history
+
+    return history.restaurant_scorecard(replay_skip_load(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each monthly cohort order again in later months, and what they spend."""
+    from dabba.plans import history
+
+    return history.customer_retention(replay_skip_load(spark, data_dir))
+
+
+def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed revenue per date as known at 23:00 of that date, against its final value."""
+    from dabba.plans import history
+
+    lines = _clean_accepted(spark, data_dir, ("order_id", "order_timestamp", "received_at"))
+    return history.report_restatement(cleaning.derive_time_features(lines))
+
+
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the seven reports, each delivered under the run's work folder."""
     from dabba.session import new_work_dir
@@ -200,7 +238,8 @@ def route_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     path = f"{new_work_dir(spark, 'route_records')}/lines"
     quality.route_records(_lines(spark, data_dir)).write.partitionBy("dirty").parquet(path)
-    return spark.read.parquet(path).select("batch_id", "line_no", F.col("dirty").cast("boolean").alias("dirty"))
+    told = spark.read.schema("batch_id string, line_no bigint, dirty boolean").parquet(path)
+    return told.select("batch_id", "line_no", "dirty")
 
 
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,6 +432,17 @@ def replay_skip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined lines after their status text is cleaned; recovered orders join the order table."""
+    from dabba.plans import replay, warehouse
+
+    staged = _staged(spark, data_dir, "quarantine_replay")
+    warehouse.create_table(spark, staged.table, _orders(spark, data_dir))
+    stamps = warehouse.default_loaded_at(_headers(spark, data_dir))
+    warehouse.replay_skip_load(spark, staged.transformed, staged.table, stamps, staged.work_dir)
+    return replay.replay_quarantine(spark, staged.zones, staged.table, stamps, staged.work_dir)
+
+
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every batch so each order id holds its latest version."""
     from dabba.plans import warehouse

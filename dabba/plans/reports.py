@@ -43,8 +43,8 @@ REPORT_KEYS = ("order_status", "restaurant_name", "order_hour", "is_weekend", "p
 MEASURES = ("_rows", "total_orders", "_price_units", "_priced", "_rating_units", "_rated")
 
 
-def facts(table: DataFrame) -> DataFrame:
-    """Per-row additive measures of the order table.
+def facts(table: DataFrame, *more: str) -> DataFrame:
+    """Per-row additive measures of the order table, by the report keys and the columns ``more``.
 
     Every report sums these over its groups: rows, rows with an order id, exact price and
     rating units and how many of each are present. Sums of them equal the counts and sums
@@ -54,6 +54,7 @@ def facts(table: DataFrame) -> DataFrame:
         return F.col(c).isNotNull().cast("long")
 
     return table.select(
+        *more,
         *REPORT_KEYS,
         F.lit(1).cast("long").alias("_rows"),
         present("order_id").alias("total_orders"),
@@ -64,12 +65,12 @@ def facts(table: DataFrame) -> DataFrame:
     )
 
 
-def report_cube(table: DataFrame) -> DataFrame:
+def report_cube(table: DataFrame, *more: str) -> DataFrame:
     """The measures summed per combination of all report keys: one scan feeds every report."""
-    return facts(table).groupBy(*REPORT_KEYS).agg(*_sums())
+    return facts(table, *more).groupBy(*more, *REPORT_KEYS).agg(*measure_sums())
 
 
-def _sums() -> list:
+def measure_sums() -> list:
     return [F.sum(c).alias(c) for c in MEASURES]
 
 
@@ -95,7 +96,7 @@ def _avg_rating():
 
 def restaurant_revenue(table: DataFrame) -> DataFrame:
     """Completed orders per restaurant as stored (null its own group), with exact sums."""
-    return _completed(_as_facts(table)).groupBy("restaurant_name").agg(*_sums())
+    return _completed(_as_facts(table)).groupBy("restaurant_name").agg(*measure_sums())
 
 
 def rank_top_restaurants(grouped: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -131,7 +132,7 @@ def peak_hours(table: DataFrame, k: int = TOP_K) -> DataFrame:
     return (
         _completed(_as_facts(table))
         .groupBy("order_hour")
-        .agg(*_sums())
+        .agg(*measure_sums())
         .orderBy(F.col("total_orders").desc(), F.col("order_hour").asc_nulls_last())
         .limit(k)
         .select("order_hour", "total_orders", _avg_price())
@@ -147,7 +148,7 @@ def weekend_vs_weekday(table: DataFrame) -> DataFrame:
     return (
         _completed(_as_facts(table))
         .groupBy("is_weekend")
-        .agg(*_sums())
+        .agg(*measure_sums())
         .select(
             F.when(F.col("is_weekend") == 1, "Weekend").otherwise("Weekday").alias("day_type"),
             "total_orders",
@@ -164,7 +165,7 @@ def price_bucket_volume(table: DataFrame) -> DataFrame:
         _completed(_as_facts(table))
         .where(F.col("price_bucket").isNotNull())
         .groupBy("price_bucket")
-        .agg(*_sums())
+        .agg(*measure_sums())
         .orderBy(F.col("_price_units").desc_nulls_last(), "price_bucket")
         .select("price_bucket", "total_orders", _revenue())
     )
@@ -201,7 +202,7 @@ def city_revenue(table: DataFrame) -> DataFrame:
     return (
         _completed(_as_facts(table))
         .groupBy("city")
-        .agg(*_sums())
+        .agg(*measure_sums())
         .orderBy(F.col("_price_units").desc_nulls_last(), F.col("city").asc_nulls_last())
         .select("city", "total_orders", _revenue(), _avg_rating())
     )

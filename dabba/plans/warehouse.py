@@ -208,17 +208,45 @@ def load_batches(
     ``header_batches`` lists every received batch (refused headers have no rows and add
     nothing). Returns the table afterwards, the per-batch deltas (also written to
     ``_reports/load`` in ``work_dir``) and the decisions.
+
+    The decisions are stored in ``work_dir`` before the table changes. A load that stopped at any
+    point can therefore be called again with the same batches and ``work_dir``: it keeps the
+    decisions and appends only the rows that did not reach the table.
     """
     table = read_orders_table(spark, table_path)
     stamped = stamp_rows(transformed, loaded_at)
-    deltas, decision = plan_load(spark, stamped, table, header_batches, work_dir)
-    accepted = [b for b, ok in decision.items() if ok]
-    if accepted:
-        keep = spark.createDataFrame([(b,) for b in accepted], "batch_id string")
-        write_partitioned(stamped.join(keep, "batch_id", "left_semi"), table_path, "append")
+    mark = f"{work_dir}/_decisions"
+    decided = stored_rows(spark, mark, "batch_id string, accepted boolean")
+    if decided is None:
+        deltas, decision = plan_load(spark, stamped, table, header_batches, work_dir)
+        decided = spark.createDataFrame(list(decision.items()), "batch_id string, accepted boolean")
+        decided.coalesce(1).write.parquet(mark)
+        rows = _accepted_rows(stamped, decided)
+    else:
+        decision = {r["batch_id"]: r["accepted"] for r in decided.collect()}
+        deltas = spark.read.parquet(f"{work_dir}/_reports/load")
+        stamps = loaded_at.join(decided.where("accepted"), "batch_id").select("loaded_at").distinct()
+        there = table.join(stamps, "loaded_at", "left_semi").select(*TABLE_COLUMNS)
+        rows = _accepted_rows(stamped, decided).exceptAll(there)
+    if any(decision.values()):
+        write_partitioned(rows, table_path, "append")
     return read_orders_table(spark, table_path), deltas, decision
 
 
+def _accepted_rows(stamped: DataFrame, decided: DataFrame) -> DataFrame:
+    return stamped.join(decided.where("accepted"), "batch_id", "left_semi").select(*TABLE_COLUMNS)
+
+
+def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The rows that a finished job wrote to ``path``; None if none did."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def replay_skip_load(
     spark: SparkSession,
     transformed: DataFrame,

@@ -9,8 +9,8 @@ the ledger are then run, in ascending ``batch_id``, through the same ingest, tra
 keyed load as the batch jobs, and recorded in the ledger.
 
 Restart safety: the stream's checkpoint replays an unfinished epoch; staging is idempotent;
-a batch whose rows already reached the table (its load stamp is present) is recorded as
-loaded without appending again, so no batch is loaded twice and none is skipped.
+a run notes its batches before it starts, and its decisions before the table changes. If it stops, it
+is repeated first and appends only what is missing, so no batch is loaded twice and none is skipped.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.errors import AnalysisException
 
 from dabba.plans import warehouse
 from dabba.plans.ingest import run_ingest
+from dabba.plans.runs import RunLog
 from dabba.plans.transform import run_transform
 from dabba.schema import FEED_COLUMNS, FEED_SCHEMA
 
@@ -43,6 +44,7 @@ class StreamIngest:
         self.headers = headers
         self.table_path = table_path
         self.work_dir = work_dir
+        self.log = RunLog(spark, f"{work_dir}/log")
         self.loaded_at = loaded_at if loaded_at is not None else warehouse.default_loaded_at(headers)
 
     @property
@@ -93,10 +95,23 @@ class StreamIngest:
         return sorted(r["batch_id"] for r in cands.collect() if r["batch_id"] not in done)
 
     def process(self, batch_ids: list[str]) -> None:
-        """Ingest, transform and load the given complete batches, then record them."""
-        if not batch_ids:
-            return
-        run_dir = f"{self.work_dir}/runs/{batch_ids[0]}-{batch_ids[-1]}"
+        """Load the given complete batches, after those of a run that stopped before it was recorded."""
+        done = self.done_batches()
+        for run, taken in self.log.unfinished().items():
+            if not done.issuperset(taken):
+                self._load(taken, run)
+            self.log.end(taken, run)
+            done.update(taken)
+        fresh = sorted(set(batch_ids) - done)
+        if fresh:
+            run = f"{fresh[0]}-{fresh[-1]}"
+            self.log.start(fresh, run)
+            self._load(fresh, run)
+            self.log.end(fresh, run)
+
+    def _load(self, batch_ids: list[str], run: str) -> None:
+        """Ingest, transform and load one run's batches, then record them."""
+        run_dir = f"{self.work_dir}/runs/{run}"
         keep = self.spark.createDataFrame([(b,) for b in batch_ids], "batch_id string")
         lines = self.staged_lines(batch_ids)
         if lines is None:
@@ -106,16 +121,8 @@ class StreamIngest:
         transformed, _ = run_transform(self.spark, f"{run_dir}/zones", f"{run_dir}/transformed")
 
         stamps = self.loaded_at.join(keep, "batch_id", "left_semi")
-        table = warehouse.read_orders_table(self.spark, self.table_path)
-        present = {
-            r["loaded_at"]
-            for r in table.select("loaded_at").join(stamps.select("loaded_at"), "loaded_at", "left_semi").distinct().collect()
-        }
-        already = {r["batch_id"] for r in stamps.collect() if r["loaded_at"] in present}
-        pending = transformed.where(~F.col("batch_id").isin(*already)) if already else transformed
-        todo = [b for b in batch_ids if b not in already]
         _, deltas, decision = warehouse.load_batches(
-            self.spark, pending, self.table_path, todo, stamps, run_dir
+            self.spark, transformed, self.table_path, batch_ids, stamps, run_dir
         )
         added = {r["batch_id"]: r["new_rows"] for r in deltas.collect()}
         refused_header = {
@@ -123,9 +130,7 @@ class StreamIngest:
         }
         rows = []
         for b in batch_ids:
-            if b in already:
-                rows.append((b, "loaded", 0))
-            elif b in refused_header:
+            if b in refused_header:
                 rows.append((b, "refused_header", 0))
             elif decision.get(b, True) is False:
                 rows.append((b, "refused_key", 0))
