@@ -24,13 +24,15 @@ def strip(c: str | Column) -> Column:
 
 def title_case(c: str | Column) -> Column:
     """Title-case like Python's ``str.title``; ``initcap`` only splits on spaces."""
-    runs = F.regexp_extract_all(F.lower(as_col(c)), F.lit(_RUNS), 1)
+    runs = F.regexp_extract_all(as_col(c), F.lit(_RUNS), 1)
 
     def capitalise(run: Column) -> Column:
         # The upper case of one letter can be several (ß -> SS); only the first stays a capital.
         first = F.upper(F.substring(run, 1, 1))
         capital = F.translate(F.substring(first, 1, 1), "ǄǇǊǱ", "ǅǈǋǲ")
-        return F.concat(capital, F.lower(F.substring(first, 2, 3)), F.substring(run, 2, 1 << 30))
+        # So can its lower case (İ -> i and a combining dot).
+        rest = F.substring(F.lower(run), F.length(F.lower(F.substring(run, 1, 1))) + 1, F.length(run) * 2)
+        return F.concat(capital, F.lower(F.substring(first, 2, 3)), rest)
 
     capitalised = F.transform(runs, capitalise)
     return F.array_join(capitalised, "")

@@ -111,7 +111,8 @@ def test_bad_timestamp_fails_without_ansi_too(spark):
 
 
 def test_title_case_is_stable_for_letters_with_long_capitals(spark):
-    values = ["ßtraße", "ǆem", "ﬁsh", "o'hara-2go"]
+    values = ["ßtraße", "ǆem", "ﬁsh", "o'hara-2go", "İstanbul kebap", "ΟΔΟΣ ΟΣ"]
     once = one_col(spark, values, standard_name)
     assert once == [v.title() for v in values]
+    assert one_col(spark, ["KİRAZ"], standard_name) == ["KİRAZ".title()]
     assert one_col(spark, once, standard_name) == once
