@@ -528,8 +528,8 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     from dabba.streaming import dedup
 
     work = new_work_dir(spark, "stream_dedup")
-    _store_stream(spark, data_dir, work, dedup.line_store(f"{work}/lines"))
-    return dedup.kept_lines(dedup.stored_lines(spark, f"{work}/lines"))
+    _store_stream(spark, data_dir, work, dedup.live_filter(work))
+    return dedup.stored_lines(spark, f"{work}/kept")
 
 
 def stream_dedup_history(spark: SparkSession, data_dir: str) -> DataFrame:

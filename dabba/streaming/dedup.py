@@ -1,13 +1,18 @@
 """Redelivery filter: keep a line unless its id was kept less than ``window`` earlier.
 
-The rule depends on the order of arrival times, and a line may reach the stream after later ones. So
-the stream only stores lines, each epoch in a folder of its own, and the rule is settled over what is
-stored: the result is the same however late a line comes and however often an epoch is replayed.
+``kept_lines`` settles the rule over any set of stored lines. A stream has two ways to use it:
+
+* ``live_filter`` gives out the lines that stay with every epoch. It remembers only the lines kept
+  within the last window, so its state does not grow with the age of the stream.
+* ``line_store`` stores all lines, to settle the rule over them later. The result is then the same
+  however late a line comes.
+
+Both keep each epoch in a folder of its own, which a replayed epoch replaces.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dabba.schema import FEED_SCHEMA
@@ -15,78 +20,104 @@ from dabba.session import new_work_dir
 
 KEPT_COLUMNS = ["batch_id", "line_no", "order_id", "received_at"]
 DEFAULT_WINDOW_SECONDS = 24 * 3600
-# The most arrival times of one id that are settled in one array.
-ARRAY_TIMES = 10_000
-
-
-def _gap(later: Column, earlier: Column, window_seconds: int) -> Column:
-    return F.timestamp_diff("MICROSECOND", earlier, later) > window_seconds * 1_000_000
-
-
-def _settled_at_once(times: DataFrame, window_seconds: int) -> DataFrame:
-    """The lines that stay, found in one array per id."""
-    ids = times.groupBy("order_id").agg(F.sort_array(F.collect_list(F.struct("received_at", "line"))).alias("_times"))
+# Tasks that share the lines of one id within one window.
+PARTS = 32
 
-    def settle(kept: Column, one: Column) -> Column:
-        later = _gap(one["received_at"], F.element_at(kept, -1)["received_at"], window_seconds)
-        return F.when(later, F.concat(kept, F.array(one))).otherwise(kept)
 
-    rest = F.slice("_times", 2, F.greatest(F.size("_times") - 1, F.lit(0)))
-    return ids.select(F.explode(F.aggregate(rest, F.slice("_times", 1, 1), settle)).alias("_l")).select("_l.line.*")
+def _micros(at: Column) -> Column:
+    """Microseconds since 1970 by the clock that ``at`` shows, in any session time zone."""
+    minutes = F.unix_date(at.cast("date")).cast("long") * 1440 + F.hour(at) * 60 + F.minute(at)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), at) * 1_000_000).cast("long")
 
 
-def _settled_in_rounds(times: DataFrame, window_seconds: int, folder: str) -> DataFrame:
-    """The lines that stay of a few ids with very many lines: each round finds the next one of every id.
-
-    The lines of an id stay spread over all tasks, which send only their earliest to the shuffle.
-    There are as many rounds as lines that stay, so at most one for each window that the feed spans.
-    """
-    spark, rest, n = times.sparkSession, times, 0
-    while True:
-        earliest = rest.groupBy("order_id").agg(F.min("received_at").alias("kept_at"))
-        earliest.write.parquet(f"{folder}/round={n}")
-        last = spark.read.schema(earliest.schema).parquet(f"{folder}/round={n}")
-        if last.isEmpty():
-            break
-        rest = times.join(F.broadcast(last), "order_id").where(_gap(F.col("received_at"), F.col("kept_at"), window_seconds))
-        n += 1
-    stay = spark.read.schema(earliest.schema).parquet(folder).select("order_id", F.col("kept_at").alias("received_at"))
-    return times.join(stay, ["order_id", "received_at"]).select("line.*")
-
-
-def kept_lines(
-    lines: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS, array_times: int = ARRAY_TIMES
-) -> DataFrame:
+def kept_lines(lines: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """The lines that stay, copies of a line (batch_id, line_no) counted once.
 
     Lines of one id are taken in order of (received_at, batch_id, line_no). The first stays, and each
     later one that arrives more than the window after the last that stayed. Lines without an id or an
-    arrival time stay. An id may have any number of lines: one with more than ``array_times`` arrival
-    times is settled in rounds instead of in one array.
+    arrival time stay.
+
+    Time is cut into slots as long as the window, so at most one line of an id stays in a slot, and
+    only the slot before can decide which. The first slot after a pause of an id needs no other; the
+    slots that follow it are settled one after the other, for all ids at once. Every line is read
+    a fixed number of times, and an id may have any number of lines: no row or task holds them all.
     """
-    spark = lines.sparkSession
-    once = lines.dropDuplicates(["batch_id", "line_no"])
-    ruled = F.col("order_id").isNotNull() & F.col("received_at").isNotNull()
-    # Of the lines of an id that arrive at the same time only the first can stay.
-    first = F.min(F.struct("batch_id", "line_no")).alias("line")
+    spark, window = lines.sparkSession, window_seconds * 1_000_000
     folder = new_work_dir(spark, "kept_lines")
 
     def written(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    times = written(lines.where(ruled).groupBy("order_id", "received_at").agg(first), "times")
-    # At most one id for every array_times lines, so this table is small.
-    busy = written(times.groupBy("order_id").count().where(F.col("count") > array_times).select("order_id"), "busy")
-    if busy.isEmpty():
-        stay = _settled_at_once(times, window_seconds)
-    else:
-        many = written(times.join(F.broadcast(busy), "order_id", "left_semi"), "many")
-        few = times.join(F.broadcast(busy), "order_id", "left_anti")
-        stay = _settled_at_once(few, window_seconds).unionByName(_settled_in_rounds(many, window_seconds, f"{folder}/rounds"))
+    once = lines.dropDuplicates(["batch_id", "line_no"])
+    ruled = F.col("order_id").isNotNull() & F.col("received_at").isNotNull()
+    # Of the lines of an id that arrive at the same time only the first can stay.
+    times = lines.where(ruled).groupBy("order_id", _micros(F.col("received_at")).alias("at")).agg(
+        F.min(F.struct("batch_id", "line_no")).alias("line")
+    )
+    length = F.lit(window + 1)
+    times = written(times.withColumn("slot", ((F.col("at") - F.pmod("at", length)) / length).cast("long")), "times")
+
+    # One row for each slot of an id, however many lines it has.
+    first = F.min(F.struct("at", "line")).alias("first")
+    slots = times.groupBy("order_id", "slot").agg(first, F.max("at").alias("last"))
+    by_id = Window.partitionBy("order_id").orderBy("slot")
+    follows = (F.lag("slot").over(by_id) == F.col("slot") - 1) & (F.col("first.at") - F.lag("last").over(by_id) <= window)
+    slots = slots.withColumn("run", F.sum(F.when(follows, 0).otherwise(1)).over(by_id))
+    step = F.row_number().over(Window.partitionBy("order_id", "run").orderBy("slot")) - 1
+    slots = written(slots.select("order_id", "slot", "first", step.alias("step")), "slots")
+
+    free = slots.where("step = 0").select("order_id", "slot", "first")
+    stay = free.select("first.line.*")
+    steps = slots.agg(F.max("step")).first()[0] or 0
+    if steps:
+        part = F.pmod(F.xxhash64("at"), F.lit(PARTS))
+        later = times.join(slots.where("step > 0").select("order_id", "slot", "step"), ["order_id", "slot"])
+        later.withColumn("part", part).hint("rebalance", "step").write.partitionBy("step").parquet(f"{folder}/later")
+        later = spark.read.parquet(f"{folder}/later")
+        before = free
+        for n in range(1, steps + 1):
+            known = before.select(
+                "order_id", (F.col("slot") + 1).alias("slot"), F.col("first.at").alias("kept_at"),
+                F.explode(F.array(*[F.lit(p).cast("long") for p in range(PARTS)])).alias("part"),
+            )
+            open_lines = later.where(F.col("step") == n).join(known, ["order_id", "slot", "part"], "left")
+            open_lines = open_lines.where(F.col("kept_at").isNull() | (F.col("at") - F.col("kept_at") > window))
+            before = written(open_lines.groupBy("order_id", "slot").agg(first), f"settled/{n}")
+            stay = stay.unionByName(before.select("first.line.*"))
     return once.join(stay, ["batch_id", "line_no"], "left_semi").unionByName(once.where(~ruled))
 
 
+def live_filter(path: str, window_seconds: int = DEFAULT_WINDOW_SECONDS):
+    """foreachBatch writer: give out each epoch's lines that stay, below ``path``/kept.
+
+    Lines are expected in order of arrival, though not within an epoch; the result is then that of
+    ``kept_lines`` over the whole stream. A line that comes after later ones stays if it is more than
+    the window away from every line remembered, before or after it.
+
+    What is remembered after an epoch stands in ``path``/recent: the kept lines of the last window.
+    Only the newest such folder is ever read.
+    """
+
+    def write(lines: DataFrame, epoch_id: int) -> None:
+        spark, lines = lines.sparkSession, lines.select(*KEPT_COLUMNS)
+        recent = None
+        if epoch_id > 0:
+            recent = spark.read.schema(lines.schema).parquet(f"{path}/recent/epoch={epoch_id - 1}")
+            past = recent.select(*[F.col(c).alias(f"past_{c}") for c in KEPT_COLUMNS])
+            away = F.abs(_micros(F.col("received_at")) - _micros(F.col("past_received_at")))
+            near = (F.col("order_id") == F.col("past_order_id")) & (away <= window_seconds * 1_000_000)
+            lines = lines.join(past, near, "left_anti").join(recent, ["batch_id", "line_no"], "left_anti")
+        kept_lines(lines, window_seconds).write.mode("overwrite").parquet(f"{path}/kept/epoch={epoch_id}")
+        kept = spark.read.schema(lines.schema).parquet(f"{path}/kept/epoch={epoch_id}")
+        known = kept if recent is None else recent.unionByName(kept)
+        latest = known.agg(F.max(_micros(F.col("received_at")))).first()[0] or 0
+        remembered = known.where(_micros(F.col("received_at")) >= latest - window_seconds * 1_000_000)
+        remembered.write.mode("overwrite").parquet(f"{path}/recent/epoch={epoch_id}")
+
+    return write
+
+
 def line_store(path: str, columns: list[str] = KEPT_COLUMNS):
     """foreachBatch writer: store each epoch's lines; a replayed epoch replaces its own."""
 
@@ -97,6 +128,6 @@ def line_store(path: str, columns: list[str] = KEPT_COLUMNS):
 
 
 def stored_lines(spark: SparkSession, path: str, columns: list[str] = KEPT_COLUMNS) -> DataFrame:
-    """Every line that ``line_store`` wrote below ``path``."""
+    """Every line that ``line_store`` or ``live_filter`` (in its folder ``kept``) wrote below ``path``."""
     fields = [FEED_SCHEMA[c].simpleString().replace(":", " ", 1) for c in columns]
     return spark.read.schema(", ".join([*fields, "epoch bigint"])).parquet(path).select(*columns)

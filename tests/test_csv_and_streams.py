@@ -96,11 +96,33 @@ def test_dedup_spreads_an_id_with_many_lines(spark):
     """One made-up placeholder id holds most lines; no row of the plan may hold them all."""
     many = [line(f"b{n % 5}", n, order_id="NONE", received_at=BASE_TIME + dt.timedelta(minutes=37 * (n // 2))) for n in range(400)]
     rows = many + [line("c", n, order_id=f"O{n % 9}", received_at=BASE_TIME + dt.timedelta(hours=7 * n)) for n in range(40)]
-    kept = dedup.kept_lines(feed(spark, rows), array_times=20)
+    kept = dedup.kept_lines(feed(spark, rows))
     got = sorted((r["batch_id"], r["line_no"]) for r in kept.collect())
     assert got == brute_force_dedup(rows, dt.timedelta(hours=24))
 
 
+def test_live_filter_equals_the_rule_over_all_lines_and_forgets_old_ids(spark, scratch):
+    rows = redelivered_rows()
+    write_stream_files(spark, rows, f"{scratch}/in", per_file=20)
+    run_stream(spark, scratch, dedup.live_filter(scratch))
+    kept = dedup.stored_lines(spark, f"{scratch}/kept")
+    assert sorted((r["batch_id"], r["line_no"]) for r in kept.collect()) == brute_force_dedup(rows, dt.timedelta(hours=24))
+
+    newest = max(os.listdir(f"{scratch}/recent"), key=lambda name: int(name.split("=")[1]))
+    remembered = {r["received_at"] for r in spark.read.parquet(f"{scratch}/recent/{newest}").collect()}
+    last = max(r["received_at"] for r in kept.collect())
+    assert remembered == {r["received_at"] for r in kept.collect() if r["received_at"] >= last - dt.timedelta(hours=24)}
+
+
+def test_live_filter_replays_an_epoch_and_takes_empty_ones(spark, scratch):
+    write = dedup.live_filter(scratch)
+    first = feed(spark, [line("b1", 1, order_id="O1"), line("b1", 2, order_id=None)])
+    again = feed(spark, [line("b2", 1, order_id="O1", received_at=BASE_TIME + dt.timedelta(hours=24)), line("b1", 2, order_id=None)])
+    for epoch, lines in enumerate([first.limit(0), first, again, again]):
+        write(lines, min(epoch, 2))
+    assert sorted((r["batch_id"], r["line_no"]) for r in dedup.stored_lines(spark, f"{scratch}/kept").collect()) == [("b1", 1), ("b1", 2)]
+
+
 def test_stream_dirty_rate_counts_every_line(spark, scratch):
     rows = [line("b1", i, received_at=BASE_TIME + dt.timedelta(minutes=13 * i),
                  price=-1.0 if i % 3 == 0 else 10.0) for i in range(1, 30)]
