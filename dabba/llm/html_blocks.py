@@ -8,17 +8,22 @@ belongs to the article.
 The labeller is trained on pages composed from layout parts with known labels (``layout_page``), as
 pages carry no labels themselves. It takes a few seconds, and a seed makes every run equal.
 
-Null and empty pages have no text. Unclosed tags, cut-off pages and text outside any tag are read as
-browsers do: a new paragraph ends the last one, and the end of the page closes what is open.
+Null and empty pages have no text, an empty table gives an empty result, and repeated rows get equal
+texts. Elements that are never closed, cut-off pages and text outside any tag are read as browsers do: a
+new paragraph ends the last one, and the end of the page closes what is open. A ``<`` whose tag never
+ends is text. Pages of any length are read whole, in time that grows with their length.
 """
 
 from __future__ import annotations
 
+import bisect
+import collections
 import functools
 import html
 import random
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,38 +38,86 @@ BATCH_STEPS = 200_000
 # Elements whose content is never shown as text.
 _UNSHOWN = "script|style|noscript|template|textarea|select|svg|iframe|object|canvas"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_UNSHOWN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
+    rf"<!--.*?(?:-->|\Z)|<({_UNSHOWN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*>|[^<]+|<",
     re.S | re.I,
 )
+_UNSHOWN_TAG = re.compile(rf"<(?:{_UNSHOWN})\b", re.I)
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # Elements within a line of text; every other element starts and ends a block.
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # Elements that a sibling of the same kind ends.
 _SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# Elements nested deeper than browsers allow don't add to a block's path.
+MOST_NESTED = 512
+
+
+class _TagEnds:
+    """Tells for each ``<`` of a page whether its tag ends, after one pass from the page's end to its start."""
+
+    def __init__(self, page: str) -> None:
+        self._page, self._last = page, page.rfind(">")
+        marks = [(m.start(), m[0]) for m in re.finditer("[>\"']", page)]
+        self._places = [at for at, _ in marks]
+        self._ends = [False] * (len(marks) + 1)  # whether a tag ends if it reaches this mark outside quotes
+        quotes: dict[str, int] = {}
+        for i in reversed(range(len(marks))):
+            mark = marks[i][1]
+            self._ends[i] = mark == ">" or (mark in quotes and self._ends[quotes[mark] + 1])
+            quotes[mark] = i
+
+    def closes(self, at: int) -> bool:
+        if self._page.startswith("<!--", at):
+            return True
+        if at > self._last:
+            return False
+        if self._page[at + 1 : at + 2] in ("!", "?") or _UNSHOWN_TAG.match(self._page, at):
+            return True
+        return self._ends[bisect.bisect_left(self._places, at)]
+
+
+def _tokens(page: str) -> Iterator[tuple[str, str | None, str | None, str | None]]:
+    """The page's parts in order: the part itself and, for tags, the slash, name and attributes."""
+    at, ends = 0, None
+    while at < len(page):
+        if ends is not None and page[at] == "<" and not ends.closes(at):
+            yield "<", None, None, None
+            at += 1
+            continue
+        token = _TOKEN.match(page, at)
+        yield token[0], token[2], token[3], token[4]
+        at = token.end()
+        if ends is None and token[0] == "<":  # from here on, don't search the whole rest for each tag's end
+            ends = _TagEnds(page)
 
 
 def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
     """The page's blocks in order: text, tag path, and the share of its text inside links."""
-    blocks, stack, parts = [], [], []
+    blocks, parts = [], []
+    # Open elements, each with the path down to it, and how many there are of each name.
+    stack: list[tuple[str, tuple[str, ...]]] = []
+    opened = collections.Counter()
     linked = 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
-            path = tuple(word for name, words in stack if name not in _INLINE for word in words)
-            blocks.append((text, path, min(1.0, linked / len(text))))
+            blocks.append((text, stack[-1][1] if stack else (), min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(page):
-        name = token[3]
+    def close_element() -> str:
+        name, _ = stack.pop()
+        opened[name] -= 1
+        return name
+
+    for part, slash, name, attributes in _tokens(page):
         if name is None:
-            if token[0][0] != "<" or token[0] == "<":
-                parts.append(token[0])
+            if part[0] != "<" or part == "<":
+                parts.append(part)
                 if stack and stack[-1][0] == "a":
-                    linked += len(token[0].strip())
+                    linked += len(part.strip())
             continue
         name = name.lower()
         if name == "br":
@@ -72,20 +125,24 @@ def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
             continue
         if name not in _INLINE:
             close_block()
-        if token[2]:
-            at = next((i for i in reversed(range(len(stack))) if stack[i][0] == name), None)
-            if at is not None:
-                del stack[at:]
+        if slash:
+            if opened[name]:
+                while close_element() != name:
+                    pass
         elif name not in _VOID:
             if name not in _INLINE:
                 while stack and stack[-1][0] in _INLINE:  # text styles don't reach into a new block
-                    stack.pop()
+                    close_element()
             if stack and stack[-1][0] in _SELF_CLOSING.get(name, ()):
-                stack.pop()
-            words = [name]
-            for value in _ATTRIBUTE.findall(token[4]):
-                words += re.findall(r"[a-z]+", value.lower())
-            stack.append((name, words))
+                close_element()
+            path = stack[-1][1] if stack else ()
+            if name not in _INLINE and len(stack) < MOST_NESTED:
+                words = [name]
+                for value in _ATTRIBUTE.findall(attributes):
+                    words += re.findall(r"[a-z]+", value.lower())
+                path += tuple(words)
+            stack.append((name, path))
+            opened[name] += 1
     close_block()
     return blocks
 

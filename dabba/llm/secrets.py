@@ -13,7 +13,8 @@ runs of lower-case hexadecimal digits. Beyond these, every long run of key chara
   false-discovery control over the whole corpus, so keys are found where they are rare.
 
 Spans are (kind, start, end) in code points, end exclusive. A tested string that overlaps a known
-form is not reported again. Null and empty texts have no spans.
+form is not reported again. Null and empty texts have no spans, repeated rows have equal ones, and an
+empty table gives an empty result. Texts are read whole, however many secrets they hold.
 """
 
 from __future__ import annotations
@@ -43,30 +44,78 @@ ENCODINGS = 6
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 
+def _with(value: Column, use) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _total(lengths: Column) -> Column:
+    return F.aggregate(lengths, F.lit(0), lambda total, n: total + n)
+
+
+def _starts(lengths: Column) -> Column:
+    """For each of ``lengths`` the sum of those before it.
+
+    Sums are taken over stretches as long as there are stretches, so that a text with very many
+    matches needs neither a growing array nor a sum from its beginning for each of them.
+    """
+
+    def by_stretch(t: Column) -> Column:
+        n, size = t["lengths"], t["size"]
+        numbers = F.sequence(F.lit(0), F.floor((F.size(n) - 1) / size).cast("int"))
+        totals = F.transform(numbers, lambda s: _total(F.slice(n, s * size + 1, size)))
+        before = _with(totals, lambda all_: F.transform(all_, lambda _, s: _total(F.slice(all_, F.lit(1), s))))
+
+        def start(known: Column) -> Column:
+            def one(_, i: Column) -> Column:
+                return F.get(known, F.floor(i / size).cast("int")) + _total(F.slice(n, i - i % size + 1, i % size))
+
+            return F.transform(n, one)
+
+        return _with(before, start)
+
+    size = F.greatest(F.ceil(F.sqrt(F.size(lengths))), F.lit(1)).cast("int")
+    return _with(F.struct(lengths.alias("lengths"), size.alias("size")), by_stretch)
+
+
 def find_spans(text: Column, pattern: str, value_group: int = 0) -> Column:
     """All leftmost non-overlapping matches: structs of start, end, the match and one group.
 
     Matches and the text between them alternate, so their lengths add up to positions.
     """
-    found = F.zip_with(
-        F.slice(F.split(text, pattern, -1), 1, F.greatest(F.size(F.split(text, pattern, -1)) - 1, F.lit(0))),
-        F.arrays_zip(
-            F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-            F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)).alias("value"),
-        ),
-        lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit["match"].alias("match"), hit["value"].alias("value")),
+    found = F.arrays_zip(
+        F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)).alias("value"),
     )
-    kind = "array<struct<start: int, end: int, match: string, value: string>>"
 
-    def add(done: Column, one: Column) -> Column:
-        start = F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)) + one["gap"]
-        span = F.struct(start.alias("start"), (start + F.length(one["match"])).alias("end"), one["match"].alias("match"), one["value"].alias("value"))
-        return F.concat(done, F.array(span)).cast(kind)
+    def place(hits: Column) -> Column:
+        starts = _starts(F.transform(hits, lambda h: h["gap"] + F.length(h["match"])))
+
+        def span(hit: Column, before: Column) -> Column:
+            start = before + hit["gap"]
+            return F.struct(
+                start.alias("start"), (start + F.length(hit["match"])).alias("end"), hit["match"].alias("match"), hit["value"].alias("value")
+            )
+
+        return F.zip_with(hits, starts, span)
 
-    spans = F.aggregate(found, F.array().cast(kind), add)
+    kind = "array<struct<start: int, end: int, match: string, value: string>>"
+    # The text after the last match has no match beside it.
+    spans = _with(F.filter(found, lambda h: h["match"].isNotNull()), place).cast(kind)
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(kind))
 
 
+def _overlaps(spans: Column, one: Column) -> Column:
+    """Whether ``one`` overlaps any of ``spans``, which are in order and do not overlap each other."""
+    # Binary search for the number of spans that start before the end of ``one``.
+    steps = F.array(*[F.lit(2**k) for k in reversed(range(28))])
+    upto = F.aggregate(
+        steps, F.lit(0), lambda n, step: F.when(F.get(spans, n + step - 1)["start"] < one["end"], n + step).otherwise(n)
+    )
+    return F.coalesce(F.get(spans, upto - 1)["end"] > one["start"], F.lit(False))
+
+
 def _text_chance(token: Column) -> Column:
     """Logarithm of the chance that ordinary text has just these characters."""
     signs = "+/-_"
@@ -155,25 +204,14 @@ def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
             F.filter(spans, fits), lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"))
         )
 
-    found = docs.withColumns(
-        {
-            "_assign": find_spans(text, ASSIGN, 2),
-            "_access": find_spans(text, ACCESS),
-            "_hex": find_spans(text, HEX),
-            "_runs": find_spans(text, CANDIDATE),
-        }
-    )
-    found = found.withColumn(
-        "known",
-        F.sort_array(
-            F.concat(
-                of_kind(0, F.col("_assign"), lambda s: F.length(s["value"]) >= 6),
-                of_kind(1, F.col("_access"), lambda s: F.length(s["match"]) >= 20),
-                of_kind(2, F.col("_hex"), lambda s: F.length(s["match"]) >= 24),
-            )
-        ),
-    )
-    new = F.filter("_runs", lambda r: ~F.exists("known", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
+    kinds = {
+        "_assign": of_kind(0, find_spans(text, ASSIGN, 2), lambda s: F.length(s["value"]) >= 6),
+        "_access": of_kind(1, find_spans(text, ACCESS), lambda s: F.length(s["match"]) >= 20),
+        "_hex": of_kind(2, find_spans(text, HEX), lambda s: F.length(s["match"]) >= 24),
+    }
+    found = docs.withColumns(kinds | {"_runs": find_spans(text, CANDIDATE)})
+    found = found.withColumn("known", F.sort_array(F.concat(*kinds)))
+    new = F.filter("_runs", lambda r: ~(_overlaps(F.col("_assign"), r) | _overlaps(F.col("_access"), r) | _overlaps(F.col("_hex"), r)))
     mixed = F.filter(new, lambda r: ~r["match"].rlike("^[0-9_/+-]*$"))
     tested = F.transform(
         mixed, lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end"), _evidence(r["match"]).alias("test"))
