@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dabba.llm.storage import stored
+from dabba.llm.storage import compacted
 
 
 def _to_least(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one, until every node points at its root. A node with very many neighbours costs one row for
     each of them, and the number of passes grows with the logarithm of the longest path.
     """
-    links = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = compacted(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     mark = None
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Nodes below all their neighbours lose no link: they are the ones linked to.
         near = near.distinct()
         far = _to_least(near)
-        links = stored(
+        links = compacted(
             far.select("a", F.col("least").alias("b"))
             .union(far.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b")))
             .distinct()

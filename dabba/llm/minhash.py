@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from dabba.llm.components import connected_components
 from dabba.llm.membership import key_bitmap, with_maybe
-from dabba.llm.storage import stored
+from dabba.llm.storage import compacted
 from dabba.llm.words import in_parts, mix, shingle_hashes, word_hashes
 
 HASHES = 256
@@ -171,11 +171,11 @@ def _similar(common: Column, left: Column, right: Column, percent: int) -> Colum
 def _differences(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text_col: str, shingle: int) -> DataFrame:
     """``pairs`` (a, b) with the shingles that only a or only b has, and both sizes."""
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = stored(nodes.join(classes.select("node", "text_key"), "node"))
+    wanted = compacted(nodes.join(classes.select("node", "text_key"), "node"))
     texts = docs.select(F.col(text_col).alias("text")).withColumn("text_key", F.unhex(F.md5("text")))
     texts = with_maybe(texts, "text_key", key_bitmap(wanted, "text_key"), "maybe").where("maybe")
     texts = texts.join(wanted, "text_key").dropDuplicates(["node"])
-    sets = stored(texts.select("node", _sorted_sets(shingle)("text").alias("set")))
+    sets = compacted(texts.select("node", _sorted_sets(shingle)("text").alias("set")))
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b"
     )
@@ -197,10 +197,10 @@ def near_duplicates(
     found = docs.select(F.col(id_col).alias("id"), F.unhex(F.md5(text)).alias("text_key"), _fingerprint(shingle)(text).alias("f"))
     # A document without words is a node of its own.
     own = F.unhex(F.md5(F.concat(F.lit("id "), F.coalesce(F.col("id").cast("string"), F.lit("")))))
-    prints = stored(
+    prints = compacted(
         found.select("id", "text_key", "f.*").withColumn("node", F.when(F.col("n_shingles") > 0, F.col("set_key")).otherwise(own)).drop("set_key")
     )
-    classes = stored(
+    classes = compacted(
         prints.where("n_shingles > 0")
         .groupBy("node")
         .agg(
@@ -239,7 +239,7 @@ def _links(classes: DataFrame, docs: DataFrame, text_col: str, shingle: int, per
     members = with_maybe(members, "band", shared, "maybe").where("maybe").drop("maybe")
     # The bitmap lets some lone members through.
     crowded = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = stored(members.join(crowded, "band"))
+    members = compacted(members.join(crowded, "band"))
 
     linked = _similar(F.col("size_a") - F.size("only_a"), F.col("size_a"), F.col("size_b"), percent)
     told, left = [], members
@@ -247,20 +247,20 @@ def _links(classes: DataFrame, docs: DataFrame, text_col: str, shingle: int, per
         hubs = _common_hubs(members, left.groupBy("band").agg(F.max(F.struct("copies", "node", "bits")).alias("hub")))
         placed = members.join(hubs.select("band", F.col("hub.node").alias("hub"), F.col("hub.bits").alias("hub_bits")), "band")
         placed = placed.withColumn("near", estimated_similarity(F.col("bits"), F.col("hub_bits")) >= NEAR).drop("hub_bits")
-        placed = stored(placed.where("node <> hub"))
-        pairs = stored(placed.where("near").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
-        told.append((placed, stored(_differences(pairs, classes, docs, text_col, shingle).withColumn("linked", linked))))
+        placed = compacted(placed.where("node <> hub"))
+        pairs = compacted(placed.where("near").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
+        told.append((placed, compacted(_differences(pairs, classes, docs, text_col, shingle).withColumn("linked", linked))))
         joined = told[-1][1].where("linked").select(F.col("a").alias("node"), F.col("b").alias("hub"))
         left = placed.select("band", "node", "copies", "bits", "hub").join(joined, ["node", "hub"], "left_anti").drop("hub")
 
     links = told[0][1].where("linked").select("a", "b")
     for _, more in told[1:]:
         links = links.union(more.where("linked").select("a", "b"))
-    roots = stored(connected_components(links).distinct())
+    roots = compacted(connected_components(links).distinct())
     placed, near = told[0]
     met = _met_near_hub(near, roots, percent).union(_met_far_from_hub(placed, roots, percent)).distinct()
-    rest = _differences(stored(met), classes, docs, text_col, shingle)
-    return stored(links.union(rest.where(linked).select("a", "b")))
+    rest = _differences(compacted(met), classes, docs, text_col, shingle)
+    return compacted(links.union(rest.where(linked).select("a", "b")))
 
 
 def _common_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -268,7 +268,7 @@ def _common_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
 
     The buckets of one large group thus share a hub, and each class is compared with it once.
     """
-    hubs = stored(hubs)
+    hubs = compacted(hubs)
     seen = members.join(hubs.select(F.col("hub.node").alias("node")).distinct(), "node", "left_semi").join(hubs, "band")
     seen = seen.where(estimated_similarity(F.col("bits"), F.col("hub.bits")) >= NEAR)
     best = seen.groupBy("node").agg(F.max("hub").alias("best"))
@@ -288,7 +288,7 @@ def _met_near_hub(near: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
         "a", "b", "root", "linked", "size_a", "size_b", "only_a", "only_b",
         fold("only_a").alias("extra_bits"), fold("only_b").alias("lacks_bits"),
     )
-    rows = stored(rows.withColumn("common", F.col("size_a") - F.size("only_a")))
+    rows = compacted(rows.withColumn("common", F.col("size_a") - F.size("only_a")))
     # Without an extra shingle in common, both consist of the hub's shingles for the most part, and one of
     # them is smaller than the hub; of what that one lacks, its partner lacks more than this share too.
     trimmed = rows.where(100 * F.col("common") >= percent * F.col("size_a"))
@@ -327,11 +327,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Only rows whose text belongs to a group of several rows are shuffled; all others, those without
     a word among them, pass straight through.
     """
-    rows = stored(near_duplicates(docs, id_col, text_col, **how).where("n_shingles > 0").withColumnRenamed(id_col, "_id"))
+    rows = compacted(near_duplicates(docs, id_col, text_col, **how).where("n_shingles > 0").withColumnRenamed(id_col, "_id"))
     first = F.min(F.struct(F.col("_id").isNull().alias("none"), "_id", "text_key")).alias("first")
     groups = rows.groupBy("group_key").agg(F.count(F.lit(1)).alias("n"), first).where("n > 1")
     stays = F.struct(F.col("_id").isNull().alias("none"), "_id", "text_key").eqNullSafe(F.col("first"))
-    members = stored(rows.join(groups, "group_key").select("_id", "text_key", stays.alias("_stays")).distinct())
+    members = compacted(rows.join(groups, "group_key").select("_id", "text_key", stays.alias("_stays")).distinct())
     keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.unhex(F.md5(text_col)).alias("own_key"))
     keyed = with_maybe(keyed, "own_key", key_bitmap(members, "text_key"), "maybe")
     told = keyed.where("maybe").join(

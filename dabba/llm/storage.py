@@ -5,7 +5,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+# Rows that are worth a task of their own.
+TASK_ROWS = 5_000
 
 
 def _ensure_shared_folder(spark: SparkSession) -> None:
@@ -33,6 +37,18 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def compacted(df: DataFrame) -> DataFrame:
+    """``stored``, read back in no more tasks than its rows are worth.
+
+    For jobs of many steps over tables that may be small: each task of a step writes a block for every
+    shuffle partition, so many near-empty tasks write far more than their rows. Large tables keep
+    their partitions.
+    """
+    seen = Observation()
+    kept = stored(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return kept.coalesce(seen.get["rows"] // TASK_ROWS + 1)
+
+
 def written(df: DataFrame) -> DataFrame:
     """``df`` as a Parquet table in shared storage, of which later steps can read single columns."""
     spark = df.sparkSession
