@@ -373,6 +373,20 @@ def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.key_conflicts(_transformed(spark, data_dir), _orders(spark, data_dir))
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected daily orders per restaurant for four weeks, as known four weeks before the last order."""
+    from dabba.operators import demand
+
+    return demand.forecast_orders(_orders(spark, data_dir))
+
+
+def restaurant_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five restaurants per customer that they haven't tried, best first."""
+    from dabba.operators import recommend
+
+    return recommend.recommend_restaurants(_orders(spark, data_dir))
+
+
 # Jobs that write zones and tables ----------------------------------------------------------
 
 
@@ -443,6 +457,42 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.replay_quarantine(spark, staged.zones, staged.table, stamps, staged.work_dir)
 
 
+def _loaded_and_harmonised(spark: SparkSession, data_dir: str, name: str):
+    """The staged batches, loaded into a table whose customers and cities were then harmonised."""
+    from dabba.plans import customers, warehouse
+
+    staged = _staged(spark, data_dir, name)
+    warehouse.create_table(spark, staged.table, _orders(spark, data_dir))
+    stamps = warehouse.default_loaded_at(_headers(spark, data_dir))
+    warehouse.replay_skip_load(spark, staged.transformed, staged.table, stamps, staged.work_dir)
+    table, _ = customers.harmonise(spark, staged.table, _feed(spark, data_dir), staged.work_dir)
+    return staged, table
+
+
+def harmonise_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded table with one phone token per customer and one spelling per city."""
+    return _loaded_and_harmonised(spark, data_dir, "harmonise_orders")[1]
+
+
+def forget_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers not seen for half a year, whose data was removed from the zones and the table."""
+    from dabba.plans import customers
+
+    staged, _ = _loaded_and_harmonised(spark, data_dir, "forget_customers")
+    today = _feed(spark, data_dir).agg(F.to_date(F.max("received_at"))).first()[0]
+    return customers.forget(spark, staged.zones, staged.transformed_zone, staged.table, today, staged.work_dir)
+
+
+def anonymous_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders released to partners, in groups of at least ten customers."""
+    from dabba.plans import extract
+    from dabba.session import new_work_dir
+
+    work = new_work_dir(spark, "anonymous_extract")
+    released, _ = extract.write_extract(spark, _orders(spark, data_dir), f"{work}/extract", work)
+    return released
+
+
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every batch so each order id holds its latest version."""
     from dabba.plans import warehouse

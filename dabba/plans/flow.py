@@ -40,6 +40,10 @@ class Staged:
     def zones(self) -> str:
         return f"{self.work_dir}/zones"
 
+    @property
+    def transformed_zone(self) -> str:
+        return f"{self.work_dir}/transformed"
+
     @property
     def table(self) -> str:
         return f"{self.work_dir}/table"

@@ -7,8 +7,8 @@ Jobs that decide batch by batch (loading with refusals), write streams or estima
 
 from __future__ import annotations
 
-from dabba.operators import cleaning_sql, profiling_sql, quality_sql
-from dabba.plans import reports_sql, warehouse_sql
+from dabba.operators import cleaning_sql, profiling_sql, quality_sql, recommend_sql
+from dabba.plans import extract_sql, reports_sql, warehouse_sql
 from dabba.sources import feed_sql
 
 
@@ -47,6 +47,8 @@ def all_specs() -> dict[str, str]:
         "load_audit": reports_sql.LOAD_AUDIT_SQL,
         "daily_report": reports_sql.DAILY_REPORT_SQL,
         "report_suite": reports_sql.REPORT_SUITE_SQL,
+        "restaurant_recommendations": recommend_sql.RESTAURANT_RECOMMENDATIONS_SQL,
+        "anonymous_extract": extract_sql.ANONYMOUS_EXTRACT_SQL,
         "key_conflicts": warehouse_sql.KEY_CONFLICTS_SQL,
         "replay_skip_load": warehouse_sql.REPLAY_SKIP_LOAD_SQL,
         "upsert_orders": warehouse_sql.UPSERT_ORDERS_SQL,
