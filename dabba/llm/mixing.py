@@ -1,11 +1,10 @@
 """Mixing sources to target weights in fixed-length blocks.
 
 Every source is one long stream of words, its documents in a pseudorandom order, cut into blocks
-of fixed length. A source's target gives its number of block slots. A hash per slot draws the
-output shard, so the number of slots that a shard takes from the sources is a multinomial draw
-while each source's total is exact. Slots are numbered within their source and mapped through a
-pseudorandom permutation of its block indices, once per pass over the source; joining blocks by
-index gives the mix. No block is taken twice before all blocks of its source were taken once.
+of fixed length. A source's target gives its number of block slots. How many of them each output
+shard takes is a multinomial draw. The shards take their slots from a source one after another;
+slots are mapped through a pseudorandom permutation of the source's block indices, once per pass over
+the source, and joining blocks by index gives the mix. No block is taken twice before all blocks of its source were taken once.
 
 Rows without a word give nothing to the mix. A null source is a source of its own. Equal rows
 are interchangeable, and the result depends only on the rows, not on their order or partitions.
@@ -55,34 +54,61 @@ def source_targets(
     return ranked.select("source", "source_size", "weight", target.alias("target"))
 
 
-def _permuted(index: Column, turn: Column, source: Column, blocks: Column) -> Column:
-    """A pseudorandom permutation of 0 .. blocks - 1, another for each source and turn."""
+def _permuted(index: Column, size: Column, *salt: Column | str) -> Column:
+    """A pseudorandom permutation of 0 .. size - 1, another for each ``salt``."""
     wide = "decimal(19,0)"
-    step = F.when(F.lit(PRIMES[0]) % blocks != 0, F.lit(PRIMES[0]) % blocks).otherwise(F.lit(PRIMES[1]) % blocks)
-    shift = F.pmod(F.xxhash64(source, turn), blocks)
+    step = F.when(F.lit(PRIMES[0]) % size != 0, F.lit(PRIMES[0]) % size).otherwise(F.lit(PRIMES[1]) % size)
+    shift = F.pmod(F.xxhash64(*salt), size)
     product = index.cast(wide) * step.cast(wide)
-    return ((product + shift.cast(wide)) % blocks.cast(wide)).cast("long")
+    return ((product + shift.cast(wide)) % size.cast(wide)).cast("long")
 
 
-def draw_slots(targets: DataFrame, block_words: int, output_shards: int) -> DataFrame:
-    """One row per slot of the mix: source, ``shard``, ``slot`` in the source, ``block``, ``turn``."""
+def _numbered(df: DataFrame, count: str) -> DataFrame:
+    """Each row ``count`` times, with ``nth`` from 0 in place of ``count``."""
+    # Numbers are generated in runs, so that one large source is spread over many tasks.
+    run = 2**16
+    runs = F.sequence(F.lit(0).cast("long"), F.floor((F.col(count) - 1) / run))
+    spread = df.where(F.col(count) > 0).withColumn("_run", F.explode(runs)).repartition("source", "_run")
+    nth = F.sequence(F.col("_run") * run, F.least((F.col("_run") + 1) * run, F.col(count)) - 1)
+    return spread.withColumn("nth", F.explode(nth)).drop("_run", count)
+
+
+def draw_counts(targets: DataFrame, block_words: int, output_shards: int) -> DataFrame:
+    """How many blocks of each source every output shard takes: source, blocks, shard, ``count``.
+
+    Each of a source's slots draws its shard, so the counts are a multinomial draw whose total is exact.
+    """
     blocks = F.ceil(F.col("source_size") / block_words)
     wanted = F.round(F.col("target") * blocks / F.col("source_size")).cast("long")
-    # Slots are generated in runs, so that one large source is spread over many tasks.
-    run = 2**16
-    return (
-        targets.where("source_size > 0 and target > 0")
-        .select("source", blocks.alias("blocks"), wanted.alias("slots"))
-        .where("slots > 0")
-        .withColumn("_run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / run))))
-        .repartition("source", "_run")
-        .withColumn(
-            "slot",
-            F.explode(F.sequence(F.col("_run") * run, F.least((F.col("_run") + 1) * run, F.col("slots")) - 1)),
-        )
-        .withColumn("turn", F.floor(F.col("slot") / F.col("blocks")))
-        .withColumn("block", _permuted(F.col("slot") % F.col("blocks"), F.col("turn"), F.col("source"), F.col("blocks")))
-        .select("source", F.pmod(F.xxhash64("source", "slot", F.lit("shard")), F.lit(output_shards)).alias("shard"), "slot", "turn", "block")
+    sized = targets.where("source_size > 0 and target > 0").select("source", blocks.alias("blocks"), wanted.alias("slots"))
+    shard = F.pmod(F.xxhash64("source", "nth", F.lit("shard")), F.lit(output_shards))
+    drawn = _numbered(sized, "slots").groupBy("source", "blocks", shard.alias("shard"))
+    return drawn.agg(F.count(F.lit(1)).alias("count"))
+
+
+def fill_shards(counts: DataFrame) -> DataFrame:
+    """One row per slot of the mix: source, ``turn`` and ``block``, and its ``shard`` and ``place`` there.
+
+    A shard takes the next ``count`` slots of each source, and its places are shuffled among the sources.
+    """
+    before = (Window.unboundedPreceding, -1)
+    of_source = Window.partitionBy("source").orderBy("shard").rowsBetween(*before)
+    of_shard = Window.partitionBy("shard")
+    by_name = of_shard.orderBy(F.col("source").isNull(), "source").rowsBetween(*before)
+    ranged = counts.select(
+        "*",
+        F.coalesce(F.sum("count").over(of_source), F.lit(0)).alias("_first"),
+        F.coalesce(F.sum("count").over(by_name), F.lit(0)).alias("_shard_first"),
+        F.sum("count").over(of_shard).alias("_shard_size"),
+    )
+    slot, blocks = F.col("_first") + F.col("nth"), F.col("blocks")
+    slots = _numbered(ranged, "count").withColumn("turn", F.floor(slot / blocks))
+    return slots.select(
+        "source",
+        "turn",
+        _permuted(slot % blocks, blocks, "source", "turn").alias("block"),
+        "shard",
+        _permuted(F.col("_shard_first") + F.col("nth"), F.col("_shard_size"), "shard").alias("place"),
     )
 
 
@@ -105,11 +131,11 @@ def mix(
 
     The first result has a row for each stretch of a document in a block that the mix takes:
     the document's columns, ``first`` and ``past`` (its words from, up to), and where the mix
-    puts them (``shard``, ``slot``). ``weighing`` goes to ``source_targets``.
+    puts them (``shard``, ``place``). ``weighing`` goes to ``source_targets``.
     """
     sizes = placed.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, **weighing)
-    slots = draw_slots(targets, block_words, output_shards)
+    slots = fill_shards(draw_counts(targets, block_words, output_shards))
     slots = slots.withColumn("stream", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
     end = F.col("start") + F.col("size")
     block = F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))
@@ -122,16 +148,21 @@ def mix(
 
 
 def taken_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
-    """One row per document: id, size, source_size, target and ``taken``, its words in the mix."""
+    """One row per document: id, size, source_size, target and ``taken``, its words in the mix.
+
+    ``shard`` and ``place`` tell where the mix puts the first of its stretches; null if it takes none.
+    """
     placed = stored(place_documents(docs, id_col, text_col))
     mixed, targets = mix(placed, **how)
     # Documents with words never share a start, so stream and start name a row.
-    taken = mixed.groupBy("stream", "start").agg(F.sum(F.col("past") - F.col("first")).alias("taken"))
+    taken = mixed.groupBy("stream", "start").agg(
+        F.sum(F.col("past") - F.col("first")).alias("taken"), F.min(F.struct("shard", "place")).alias("_put")
+    )
     worded = placed.where("size > 0").join(taken.hint("merge"), ["stream", "start"], "left")
-    every = worded.unionByName(placed.where("size = 0").withColumn("taken", F.lit(0).cast("long")))
+    every = worded.unionByName(placed.where("size = 0"), allowMissingColumns=True)
     known = targets.select(F.col("source").alias("_source"), "source_size", "target")
     return every.join(known, F.col("source").eqNullSafe(F.col("_source"))).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+        F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "_put.shard", "_put.place"
     )
 
 
