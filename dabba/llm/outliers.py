@@ -2,9 +2,10 @@
 
 Every document gets a short vector of transformed statistics. For each language and source, a
 minimum-covariance-determinant estimate finds the centre and spread of the most concentrated three
-quarters of the documents, by repeating: estimate from the current core, measure all distances,
-take the nearest three quarters as the next core. A document is rejected if its squared
-Mahalanobis distance from its group's core lies beyond a chi-squared quantile.
+quarters of the documents. From several first estimates it repeats: measure all distances, take the
+nearest three quarters as the next core, estimate from that core. This goes on until no covariance
+determinant falls any more, and each group keeps the estimate with the least. A document is rejected if
+its squared Mahalanobis distance from its group's core lies beyond a chi-squared quantile.
 
 Small groups borrow strength: each estimate is mixed with that of the whole language, which counts
 as ``PRIOR`` documents, and a fixed floor is added to every variance, so that a statistic which is
@@ -25,13 +26,15 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = " \t\n\x0b\f\r"
 CORE = 0.75
 PRIOR = 50.0
-STEPS = 3
+# The steps end when no determinant falls by more than a thousandth, or after this many.
+MOST_STEPS = 12
+LEAST_FALL = 1e-3
 # For five statistics: the 0.99999 quantile of chi-squared, and the factor by which the covariance
 # of the nearest three quarters of a normal sample falls short of the whole sample's.
 CUTOFF = 30.9
 CORE_SHRINKS = 1.41
 # Standard deviation that every statistic has at least, in the order of ``VECTOR``.
-FLOORS = {"v_length": 0.12, "v_symbols": 0.6, "v_repeats": 1.0, "v_lines": 1.0, "v_capitals": 0.5}
+FLOORS = {"v_length": 0.12, "v_symbols": 0.6, "v_repeats": 1.2, "v_lines": 0.8, "v_capitals": 0.5}
 VECTOR = list(FLOORS)
 
 
@@ -100,14 +103,18 @@ def _pairs() -> list[tuple[int, int]]:
     return [(i, j) for i in range(len(VECTOR)) for j in range(i + 1)]
 
 
+GROUP = ["_lang", "_source"]
+ESTIMATE = [*[f"m{i}" for i in range(len(VECTOR))], *[f"l{i}{j}" for i, j in _pairs()]]
+
+
 def _estimate(core: DataFrame, inflate: float) -> DataFrame:
-    """Per group, the centre (m0, m1, ...) and the Cholesky factor (l00, l10, ...) of its covariance."""
+    """Per group and start, the centre (m0, m1, ...), the Cholesky factor (l00, l10, ...) of the covariance
+    and the logarithm of its determinant (``log_det``)."""
     sums = [F.sum(v).alias(f"s{i}") for i, v in enumerate(VECTOR)]
     squares = [F.sum(F.col(VECTOR[i]) * F.col(VECTOR[j])).alias(f"q{i}{j}") for i, j in _pairs()]
-    own = core.groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("n"), *sums, *squares)
-    whole = Window.partitionBy("_lang")
+    out = core.groupBy(*GROUP, "_start").agg(F.count(F.lit(1)).alias("n"), *sums, *squares)
+    whole = Window.partitionBy("_lang", "_start")
     n, all_n = F.col("n"), F.sum("n").over(whole)
-    out = own
     for i in range(len(VECTOR)):
         common = F.sum(f"s{i}").over(whole) / all_n
         out = out.withColumn(f"c{i}", common).withColumn(f"m{i}", (F.col(f"s{i}") + PRIOR * common) / (n + PRIOR))
@@ -119,34 +126,59 @@ def _estimate(core: DataFrame, inflate: float) -> DataFrame:
     for i, j in _pairs():
         rest = F.col(f"k{i}{j}") - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
         out = out.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / F.col(f"l{j}{j}"))
-    return stored(out.select("_lang", "_source", *[f"m{i}" for i in range(len(VECTOR))], *[f"l{i}{j}" for i, j in _pairs()]))
+    log_det = sum((2 * F.log(f"l{i}{i}") for i in range(len(VECTOR))), F.lit(0.0))
+    return out.select(*GROUP, "_start", *ESTIMATE, log_det.alias("log_det"))
+
+
+def _first_estimates(vectors: DataFrame) -> DataFrame:
+    """Three starts per group: around the medians with the least spreads, with the spreads of the middle
+    half, and the plain estimate from all rows."""
+    quartiles = [F.percentile_approx(v, [0.25, 0.5, 0.75], 1000).alias(f"_q{i}") for i, v in enumerate(VECTOR)]
+    ranges = vectors.groupBy(*GROUP).agg(*quartiles)
+
+    def around_medians(start: int, spread) -> DataFrame:
+        centre = {f"m{i}": F.get(f"_q{i}", F.lit(1)) for i in range(len(VECTOR))}
+        factor = {f"l{i}{j}": spread(i) if i == j else F.lit(0.0) for i, j in _pairs()}
+        found = ranges.withColumns({"_start": F.lit(start), **centre, **factor, "log_det": F.lit(float("inf"))})
+        return found.select(*GROUP, "_start", *ESTIMATE, "log_det")
+
+    def middle_half(i: int) -> Column:
+        # The middle half of a normal sample is 1.35 standard deviations wide.
+        return FLOORS[VECTOR[i]] + (F.get(f"_q{i}", F.lit(2)) - F.get(f"_q{i}", F.lit(0))) / 1.35
 
+    least = around_medians(0, lambda i: F.lit(FLOORS[VECTOR[i]]))
+    plain = _estimate(vectors.withColumn("_start", F.lit(2)), 1.0).withColumn("log_det", F.lit(float("inf")))
+    return least.unionByName(around_medians(1, middle_half)).unionByName(plain)
 
-def _measure(df: DataFrame, estimate: DataFrame) -> DataFrame:
-    """``df`` with ``distance``, the squared Mahalanobis distance from its group's centre."""
-    out = df.join(estimate, ["_lang", "_source"])
+
+def _measure(df: DataFrame, estimates: DataFrame) -> DataFrame:
+    """``df`` with ``distance``, the squared Mahalanobis distance from its group's centre, for each start."""
+    out = df.join(estimates, GROUP)
     for i, v in enumerate(VECTOR):
         rest = F.col(v) - F.col(f"m{i}") - sum((F.col(f"l{i}{k}") * F.col(f"z{k}") for k in range(i)), F.lit(0.0))
         out = out.withColumn(f"z{i}", rest / F.col(f"l{i}{i}"))
     total = sum((F.col(f"z{i}") * F.col(f"z{i}") for i in range(len(VECTOR))), F.lit(0.0))
-    return out.select(*df.columns, total.alias("distance"))
+    return out.select(*df.columns, "_start", total.alias("distance"))
 
 
-def distances(df: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
-    """``df``, which has the columns of ``VECTOR``, with ``distance`` from its group's core.
+def core_estimates(vectors: DataFrame) -> DataFrame:
+    """Each group's estimate with the least determinant that the steps reach from any start."""
+    found = stored(_first_estimates(vectors))
+    for _ in range(MOST_STEPS):
+        measured = _measure(vectors, found)
+        reach = measured.groupBy(*GROUP, "_start").agg(F.percentile_approx("distance", CORE, 1000).alias("_reach"))
+        core = measured.join(reach, [*GROUP, "_start"]).where(F.col("distance") <= F.col("_reach"))
+        before = found.select(*GROUP, "_start", F.col("log_det").alias("_before"))
+        found = stored(_estimate(core, CORE_SHRINKS))
+        if found.join(before, [*GROUP, "_start"]).where(F.col("_before") - F.col("log_det") > LEAST_FALL).isEmpty():
+            break
+    least = F.row_number().over(Window.partitionBy(*GROUP).orderBy("log_det", "_start"))
+    return found.withColumn("_rank", least).where("_rank = 1").drop("_rank")
 
-    ``df`` is read several times and should be stored.
-    """
+
+def distances(df: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
+    """``df``, which has the columns of ``VECTOR``, with ``distance`` from its group's core."""
     keys = {"_lang": F.coalesce(F.concat(F.lit("="), lang), F.lit("")), "_source": F.coalesce(F.concat(F.lit("="), source), F.lit(""))}
-    keyed = df.withColumns(keys)
-    # The first core lies around the medians, which outliers hardly move.
-    medians = keyed.groupBy("_lang", "_source").agg(*[F.percentile_approx(v, 0.5, 1000).alias(f"m{i}") for i, v in enumerate(VECTOR)])
-    for i, j in _pairs():
-        medians = medians.withColumn(f"l{i}{j}", F.lit(FLOORS[VECTOR[i]] if i == j else 0.0))
-    estimate = stored(medians)
-    for _ in range(STEPS):
-        measured = _measure(keyed, estimate)
-        reach = measured.groupBy("_lang", "_source").agg(F.percentile_approx("distance", CORE, 1000).alias("_reach"))
-        core = measured.join(reach, ["_lang", "_source"]).where(F.col("distance") <= F.col("_reach"))
-        estimate = _estimate(core, CORE_SHRINKS)
-    return _measure(keyed, estimate).drop("_lang", "_source")
+    keyed = stored(df.withColumns(keys))
+    estimates = stored(core_estimates(keyed.select(*GROUP, *VECTOR)))
+    return _measure(keyed, estimates).drop(*GROUP, "_start")

@@ -78,7 +78,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "lang", "source", "text")
     counted = outliers.text_statistics(docs).drop("text")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    ruled = stored(outliers.statistic_vector(counted).withColumn("base_failed", failed))
+    ruled = outliers.statistic_vector(counted).withColumn("base_failed", failed)
     measured = outliers.distances(ruled)
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

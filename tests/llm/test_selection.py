@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import os
 import random
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from dabba.llm import mixing, outliers, packing, resampling, sharding
@@ -58,6 +62,57 @@ def test_mix_meets_targets_and_never_takes_a_word_three_times(spark):
     assert abs(words - sum(r.taken for r in rows)) <= 0.02 * words
 
 
+def test_shards_hold_the_drawn_blocks_in_gapless_places(spark):
+    sizes = spark.createDataFrame([("a", 64 * 500), ("b", 64 * 90), (None, 64 * 40 + 1)], "source string, source_size long")
+    counts = mixing.draw_counts(mixing.source_targets(sizes), 64, 5)
+    drawn = {(r.source, r.shard): r["count"] for r in counts.collect()}
+    slots = mixing.fill_shards(counts).collect()
+    assert Counter((r.source, r.shard) for r in slots) == drawn
+    for shard in range(5):
+        assert sorted(r.place for r in slots if r.shard == shard) == list(range(sum(r.shard == shard for r in slots)))
+    # No block comes twice in one pass over its source, and all come before the next pass starts.
+    assert len({(r.source, r.turn, r.block) for r in slots}) == len(slots)
+    for source, blocks in (("a", 500), ("b", 90), (None, 41)):
+        of_source = [r for r in slots if r.source == source]
+        assert sum(r.turn == 0 for r in of_source) == min(blocks, len(of_source))
+
+
+def test_core_has_the_least_determinant_of_any_three_quarters(spark):
+    # One group of 12 points in the plane of two statistics, three of them far off.
+    rng = random.Random(4)
+    points = [(rng.gauss(0, 1), rng.gauss(0, 1)) for _ in range(9)] + [(30.0, 28.0), (31.0, 33.0), (29.0, 30.0)]
+    rows = [("", "", x, y, 0.0, 0.0, 0.0) for x, y in points]
+    vectors = spark.createDataFrame(rows, ["_lang", "_source", *outliers.VECTOR])
+
+    def log_det(subset):
+        chosen = vectors.sparkSession.createDataFrame([rows[i] for i in subset], vectors.schema)
+        return outliers._estimate(chosen.withColumn("_start", F.lit(0)), outliers.CORE_SHRINKS).first().log_det
+
+    found = outliers.core_estimates(vectors).first()
+    values = np.array(points)
+    spread = [math.log(outliers.FLOORS[v] ** 2) for v in outliers.VECTOR[2:]]
+
+    def brute(subset):
+        cov = np.cov(values[list(subset)].T, bias=True) * outliers.CORE_SHRINKS
+        cov += np.diag([outliers.FLOORS[v] ** 2 for v in outliers.VECTOR[:2]])
+        return math.log(np.linalg.det(cov)) + sum(spread)
+
+    least = min(itertools.combinations(range(12), 9), key=brute)
+    assert math.isclose(log_det(least), brute(least), rel_tol=1e-9)
+    assert math.isclose(found.log_det, brute(least), rel_tol=1e-6)
+
+
+def test_a_page_of_one_repeated_line_is_an_outlier(spark):
+    rng = random.Random(6)
+    words = [f"word{i}" for i in range(300)]
+    rows = [(i, "\n".join(" ".join(rng.choices(words, k=9)) for _ in range(12)), "en", "s") for i in range(200)]
+    third = rows[0][1] + "\n" + "\n".join([rows[0][1].split("\n")[0]] * 6)
+    repeated = "\n".join(" ".join(rng.choices(words, k=9)) + "\nmenu" * 14 for _ in range(5))
+    docs = spark.createDataFrame([*rows, (900, third, "en", "s"), (901, repeated, "en", "s")], SCHEMA)
+    far = outliers.distances(outliers.statistic_vector(outliers.text_statistics(docs)))
+    assert {r.doc_id for r in far.where(F.col("distance") > outliers.CUTOFF).collect()} == {901}
+
+
 def test_a_full_pass_over_a_source_gives_whole_documents(spark):
     texts = [" ".join(f"w{i}x{j}" for j in range(50 + 90 * i)) for i in range(12)]
     docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], SCHEMA)
