@@ -7,9 +7,10 @@ with fewer words is one shingle; a text without words (or null) is linked with n
 1. Texts with equal sets form a class; everything below works on one row per class.
 2. 256 minima per class are cut into 42 bands. Classes that agree in a band meet in a bucket; at
    similarity 0.8 two classes miss each other in all bands about three times in a million.
-3. In each bucket the class with most documents is the hub, and every other class is compared with
-   it; those left without a link get a second hub. A group of copies with a common origin is thus joined
-   in as many comparisons as it has classes.
+3. In each bucket the class that meets most others, over all its buckets, is the hub, and every other
+   class is compared with it; those left without a link get a second hub. In a group of copies with a
+   common origin that is the class nearest to the origin: copies with edits of their own are nearer to it
+   than to each other, so the group is joined in about as many comparisons as it has classes.
 4. Before full sets are read, the two low bits that each minimum leaves behind estimate a pair's
    similarity, corrected for bits that agree by chance. Pairs without a hub go on only if they could reach
    the limit within four and a half standard errors.
@@ -205,7 +206,6 @@ def near_duplicates(
         .groupBy("node")
         .agg(
             F.min("id").alias("least_id"),
-            F.count(F.lit(1)).alias("copies"),
             F.min("text_key").alias("text_key"),
             F.first("bands").alias("bands"),
             F.first("bits").alias("bits"),
@@ -235,23 +235,24 @@ def _links(classes: DataFrame, docs: DataFrame, text_col: str, shingle: int, per
     """Pairs (a, b) of linked classes that connect all classes which any links connect."""
     bands = classes.select(F.explode("bands").alias("band"))
     shared = key_bitmap(bands.groupBy("band").count().where("count > 1"), "band")
-    members = classes.select("node", "copies", "bits", F.explode("bands").alias("band"))
+    members = classes.select("node", "bits", F.explode("bands").alias("band"))
     members = with_maybe(members, "band", shared, "maybe").where("maybe").drop("maybe")
     # The bitmap lets some lone members through.
-    crowded = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    crowded = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = compacted(members.join(crowded, "band"))
+    members = compacted(members.drop("n").join(members.groupBy("node").agg(F.sum("n").alias("met")), "node"))
 
     linked = _similar(F.col("size_a") - F.size("only_a"), F.col("size_a"), F.col("size_b"), percent)
     told, left = [], members
     for _ in range(HUB_ROUNDS):
-        hubs = _common_hubs(members, left.groupBy("band").agg(F.max(F.struct("copies", "node", "bits")).alias("hub")))
+        hubs = _common_hubs(members, left.groupBy("band").agg(F.max(F.struct("met", "node", "bits")).alias("hub")))
         placed = members.join(hubs.select("band", F.col("hub.node").alias("hub"), F.col("hub.bits").alias("hub_bits")), "band")
         placed = placed.withColumn("near", estimated_similarity(F.col("bits"), F.col("hub_bits")) >= NEAR).drop("hub_bits")
         placed = compacted(placed.where("node <> hub"))
         pairs = compacted(placed.where("near").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
         told.append((placed, compacted(_differences(pairs, classes, docs, text_col, shingle).withColumn("linked", linked))))
         joined = told[-1][1].where("linked").select(F.col("a").alias("node"), F.col("b").alias("hub"))
-        left = placed.select("band", "node", "copies", "bits", "hub").join(joined, ["node", "hub"], "left_anti").drop("hub")
+        left = placed.select("band", "node", "met", "bits", "hub").join(joined, ["node", "hub"], "left_anti").drop("hub")
 
     links = told[0][1].where("linked").select("a", "b")
     for _, more in told[1:]:
@@ -264,7 +265,7 @@ def _links(classes: DataFrame, docs: DataFrame, text_col: str, shingle: int, per
 
 
 def _common_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
-    """``hubs`` (band, hub) with a hub that lies near a more frequent one replaced by that.
+    """``hubs`` (band, hub) with a hub that lies near one that meets more classes replaced by that.
 
     The buckets of one large group thus share a hub, and each class is compared with it once.
     """

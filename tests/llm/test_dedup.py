@@ -97,3 +97,26 @@ def test_near_drop_keeps_one_of_each_group(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 7, 8, 9]
     assert minhash.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_copies_with_edits_of_their_own_are_not_compared_in_pairs(spark, monkeypatch):
+    # One text and copies of it that each change other words: nearer to the text than to each other.
+    rng = random.Random(3)
+    text = [f"w{i}" for i in range(150)]
+    rows = [(0, " ".join(text))]
+    for i in range(1, 81):
+        copy = list(text)
+        for at in rng.sample(range(5, 145), 1 + i % 3):
+            copy[at] = f"edit{i}x{at}"
+        rows.append((i, " ".join(copy)))
+    compared = []
+    whole = minhash._differences
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return whole(pairs, *rest)
+
+    monkeypatch.setattr(minhash, "_differences", counting)
+    got = {r.doc_id: r.component_id for r in minhash.near_duplicates(_docs(spark, rows)).collect()}
+    assert got == _components(rows, minhash.SHINGLE_WORDS)
+    assert sum(compared) <= 2 * len(rows)
