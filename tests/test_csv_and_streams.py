@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dabba.plans import flow, warehouse
 from dabba.schema import FEED_SCHEMA, ORDER_COLUMNS
-from dabba.sources.csv import MissingColumnsError, check_header, read_csv_batch
+from dabba.sources.csv import MissingColumnsError, check_header, read_csv_batch, read_csv_batches, read_file_headers
 from dabba.sources.tables import read_orders_table
 from dabba.streaming import dedup, monitor
 from dabba.streaming.ingest import StreamIngest, start_stream_ingest
@@ -44,6 +44,29 @@ def test_csv_binds_by_name_and_keeps_file_order(spark, scratch):
     assert rows[1]["order_status"] == " completed "
 
 
+def test_csv_batches_are_read_in_one_scan_by_their_own_headers(spark, scratch):
+    # Made-up batch files: own column orders, an extra column, a field with a line break, a missing column.
+    values = dict(zip(ORDER_COLUMNS, ["ORD", "Asha Verma", "9000000001", '"1, Elm Road,\nPune"', "Wok8", "Tea", "5", "completed", "2024-01-06 10:00:00", "4"]))
+    layouts = {f"b{i}": [*ORDER_COLUMNS[i:], *ORDER_COLUMNS[:i]] for i in range(6)}
+    layouts["b1"].insert(3, "coupon_code")
+    layouts["b5"].remove("rating")
+    files = {}
+    for batch, columns in layouts.items():
+        files[batch] = os.path.join(scratch, f"orders of {batch}.csv")
+        lines = [",".join({**values, "order_id": f"{batch}-{n}"}.get(c, "x") for c in columns) for n in (1, 2)]
+        with open(files[batch], "w", encoding="utf-8") as f:
+            f.write("\n".join([",".join(columns), *lines]) + "\n")
+    got, refused = read_csv_batches(spark, files)
+    assert refused == {"b5": ["rating"]}
+    assert str(got._jdf.queryExecution().optimizedPlan()).count("Relation [") <= 2
+    rows = {(r["batch_id"], r["line_no"]): r for r in got.collect()}
+    assert sorted(rows) == [(f"b{i}", n) for i in range(5) for n in (1, 2)]
+    for (batch, n), r in rows.items():
+        assert r["order_id"] == f"{batch}-{n}" and r["address"] == "1, Elm Road,\nPune"
+        assert (r["price"], r["rating"], r["order_status"]) == (5.0, 4.0, "completed")
+    assert read_file_headers(spark, files) == layouts
+
+
 def write_stream_files(spark, rows, folder, per_file):
     """Lines in arrival order, split into files the stream picks up one at a time."""
     rows = sorted(rows, key=lambda r: (r[-1], r[0], r[1]))
