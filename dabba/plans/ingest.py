@@ -1,6 +1,6 @@
 """Ingest: check each batch's header, route its lines and land clean and dirty lines.
 
-One scan of the feed, one range shuffle that both removes repeated lines and groups lines of
+One scan of the feed, one shuffle that both removes repeated lines and groups lines of
 a batch into few tasks, and one write that fills both zones. Per-batch counts are then read
 back from the written folders, so the feed is not scanned a second time for them.
 """
