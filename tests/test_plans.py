@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from dabba.sources.feed import distinct_lines_by_range
+from dabba.operators.cleaning import transform_lines
 from dabba import jobs
 from dabba.plans import reports, warehouse
 from dabba.sources import tables
@@ -46,3 +48,13 @@ def test_line_jobs_read_only_what_they_use(spark, sf0001, capsys):
 def test_latest_batch_filter_reaches_the_scan(spark, sf0001, capsys):
     text = plan_text(jobs.latest_batch_scan(spark, sf0001), capsys)
     assert "PushedFilters: [IsNotNull(batch_id), EqualTo(batch_id," in text
+
+
+def test_lines_are_shuffled_once_at_ingest_and_without_addresses_at_transform(spark, sf001):
+    lines = tables.read_feed(spark, tables.table_path(sf001, tables.FEED))
+    ingested = distinct_lines_by_range(lines)
+    assert ingested._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert ingested.count() == lines.select("batch_id", "line_no").distinct().count()
+    plan = transform_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    # Plans are printed from the result down: the city is cut out below the window that drops redeliveries.
+    assert plan.index(" AS city#") > plan.index("Window [")
