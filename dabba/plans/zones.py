@@ -27,6 +27,7 @@ ZONES_SCHEMA = T.StructType(
 def write_batches(df: DataFrame, path: str, partition_by: tuple = ("batch_id",)) -> None:
     (
         df.write.mode("overwrite")
+        .option("compression", "zstd")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
