@@ -278,20 +278,22 @@ def replay_skip_load(
     """Append only rows whose id is new: a replay or redelivery adds nothing twice.
 
     For each non-null id the stored row is the table's if present, else the earliest
-    batch's; null ids are always appended. Rows to add are staged in the shared folder before
-    the append, since they were computed by reading the table. Returns the table and, per
-    batch, rows added and skipped.
+    batch's; null ids are always appended. Only rows whose id comes more than once have to be compared;
+    those that stay are staged in the shared folder before the append, since they were computed by reading
+    the table. Returns the table and, per batch, rows added and skipped.
     """
     table = read_orders_table(spark, table_path)
     stamped = stamp_rows(transformed, loaded_at)
-    stored = stored_conflicts(stamped, table).select("order_id").distinct()
-    keyed = stamped.where(F.col("order_id").isNotNull()).join(stored, "order_id", "left_anti")
+    repeated = _repeated_ids(stamped, table)
+    several, alone = _split_orders(stamped, repeated)
+    stored = stored_conflicts(several, _split_orders(table, repeated)[0]).select("order_id").distinct()
+    keyed = several.where(F.col("order_id").isNotNull()).join(stored, "order_id", "left_anti")
     first = Window.partitionBy("order_id").orderBy("batch_id")
     new_keyed = keyed.withColumn("_rn", F.row_number().over(first)).where("_rn = 1").drop("_rn")
-    adds = new_keyed.unionByName(stamped.where(F.col("order_id").isNull()))
+    adds = new_keyed.unionByName(several.where(F.col("order_id").isNull()))
     staged = f"{work_dir}/_staged_adds"
     adds.write.mode("overwrite").parquet(staged)
-    adds = spark.read.parquet(staged)
+    adds = alone.unionByName(spark.read.schema(adds.schema).parquet(staged))
     write_partitioned(adds, table_path, "append")
     added = adds.groupBy("batch_id").agg(F.count("*").alias("rows_added"))
     report = (
