@@ -319,29 +319,29 @@ def upsert_orders(
 ) -> tuple[DataFrame, DataFrame]:
     """Merge batches so each id holds its latest version (greatest batch_id wins).
 
-    Only the date partitions that gain or lose a row are rewritten: their new content is
-    staged in the shared folder, then swapped in with a dynamic partition overwrite. Returns
-    the table and, per batch, rows inserted and rows that replaced a stored version.
+    Only the date partitions that lose a row are rewritten: their new content is staged in the shared
+    folder, then swapped in with a dynamic partition overwrite. Rows of all other dates are appended.
+    Returns the table and, per batch, rows inserted and rows that replaced a stored version.
     """
     table = read_orders_table(spark, table_path)
     stamped = stamp_rows(transformed, loaded_at)
-    keyed = stamped.where(F.col("order_id").isNotNull())
+    repeated = _repeated_ids(stamped, table)
+    several, alone = _split_orders(stamped, repeated)
+    held, others = _split_orders(table, repeated)
+    keyed = several.where(F.col("order_id").isNotNull())
     by_id = Window.partitionBy("order_id").orderBy(F.col("batch_id").desc())
     latest = keyed.withColumn("_rn", F.row_number().over(by_id)).where("_rn = 1").drop("_rn")
-    incoming = latest.unionByName(stamped.where(F.col("order_id").isNull()))
+    new = several.where(F.col("order_id").isNull()).unionByName(alone)
+    incoming = latest.unionByName(new)
 
-    stored_ids = stored_conflicts(keyed, table).select("order_id").distinct()
+    stored_ids = stored_conflicts(keyed, held).select("order_id").distinct()
     first = Window.partitionBy("order_id").orderBy("batch_id")
     marked = (
         keyed.withColumn("_first", F.row_number().over(first) == 1)
         .join(stored_ids.withColumn("_stored", F.lit(True)), "order_id", "left")
         .withColumn("_replaces", ~F.col("_first") | F.coalesce("_stored", F.lit(False)))
         .select("batch_id", "_replaces")
-        .unionByName(
-            stamped.where(F.col("order_id").isNull()).select(
-                "batch_id", F.lit(False).alias("_replaces")
-            )
-        )
+        .unionByName(new.select("batch_id", F.lit(False).alias("_replaces")))
     )
     counts = marked.groupBy("batch_id").agg(
         F.count_if(~F.col("_replaces")).alias("rows_inserted"),
@@ -355,17 +355,17 @@ def upsert_orders(
     report.coalesce(1).write.mode("overwrite").parquet(f"{work_dir}/_reports/upsert")
 
     replaced_ids = latest.select("order_id")
-    stored_hit = table.join(replaced_ids, "order_id", "left_semi")
+    stored_hit = held.join(replaced_ids, "order_id", "left_semi")
     # Settled before the table changes: one row per date.
     dates = [tuple(r) for r in stored_hit.select("order_date").distinct().collect()]
     stored_dates = spark.createDataFrame(dates, "_d date")
-    touched = incoming.select(F.col("order_date").alias("_d")).unionByName(stored_dates).distinct()
-    kept_old = table.join(
-        touched, F.col("order_date").eqNullSafe(F.col("_d")), "left_semi"
-    ).join(replaced_ids, "order_id", "left_anti")
-    new_parts = kept_old.select(*TABLE_COLUMNS).unionByName(incoming.select(*TABLE_COLUMNS))
+    on_date = F.col("order_date").eqNullSafe(F.col("_d"))
+    left_alone = held.join(replaced_ids, "order_id", "left_anti").select(*TABLE_COLUMNS).unionByName(others)
+    kept_old = left_alone.join(stored_dates, on_date, "left_semi")
+    arrived = incoming.join(stored_dates, on_date, "left_semi")
+    new_parts = kept_old.select(*TABLE_COLUMNS).unionByName(arrived.select(*TABLE_COLUMNS))
     staged = f"{work_dir}/_staged_partitions"
-    new_parts.write.mode("overwrite").parquet(staged)
+    new_parts.write.mode("overwrite").option("compression", "zstd").parquet(staged)
     settled = spark.read.schema(TABLE_SCHEMA).parquet(staged)
     left = settled.select("order_date").distinct()
     emptied = stored_dates.join(left, stored_dates["_d"].eqNullSafe(left["order_date"]), "left_anti").collect()
@@ -375,6 +375,7 @@ def upsert_orders(
         day = "__HIVE_DEFAULT_PARTITION__" if r["_d"] is None else r["_d"].isoformat()
         nothing = spark.createDataFrame([], TABLE_SCHEMA).drop("order_date")
         nothing.write.mode("overwrite").parquet(f"{table_path}/order_date={day}")
+    write_partitioned(incoming.join(stored_dates, on_date, "left_anti"), table_path, "append")
     return read_orders_table(spark, table_path), report
 
 
