@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dabba.operators.repeats import repeated_keys, split_repeats
 from dabba.schema import FEED_SCHEMA
 from dabba.session import new_work_dir
 
@@ -41,7 +42,17 @@ def kept_lines(lines: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS) -
     only the slot before can decide which. The first slot after a pause of an id needs no other; the
     slots that follow it are settled one after the other, for all ids at once. Every line is read
     a fixed number of times, and an id may have any number of lines: no row or task holds them all.
+    A line whose id comes only once stays whatever the rule says, so it is neither shuffled nor written.
     """
+    repeated = repeated_keys(lines.select("order_id"))
+    if repeated is None:
+        return _settled(lines, window_seconds)
+    several, alone = split_repeats(lines, ["order_id"], repeated)
+    return _settled(several, window_seconds).unionByName(alone)
+
+
+def _settled(lines: DataFrame, window_seconds: int) -> DataFrame:
+    """``kept_lines`` by the rule itself, over every line given."""
     spark, window = lines.sparkSession, window_seconds * 1_000_000
     folder = new_work_dir(spark, "kept_lines")
 
