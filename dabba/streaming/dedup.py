@@ -133,7 +133,7 @@ def line_store(path: str, columns: list[str] = KEPT_COLUMNS):
     """foreachBatch writer: store each epoch's lines; a replayed epoch replaces its own."""
 
     def write(lines: DataFrame, epoch_id: int) -> None:
-        lines.select(*columns).write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+        lines.select(*columns).write.mode("overwrite").option("compression", "zstd").parquet(f"{path}/epoch={epoch_id}")
 
     return write
 
