@@ -11,7 +11,7 @@ from dabba import jobs
 from dabba.plans import zones
 from dabba.plans.ingest import run_ingest
 from dabba.schema import ORDER_COLUMNS
-from dabba.sources.feed import latest_batch_scan
+from dabba.sources.feed import accepted_lines, latest_batch_scan, lie_by_batch
 from tests.builders import feed, headers, line
 
 
@@ -49,3 +49,29 @@ def test_no_raw_phone_or_address_reaches_the_table(spark, sf0001):
     raw = jobs._feed(spark, sf0001).select("phone").where(F.col("phone").isNotNull()).distinct()
     assert t.join(raw, "phone", "left_semi").count() == 0
     assert t.where(F.length("phone") != 16).count() == 0
+
+
+def _jobs_of_ingest(spark, root, batches):
+    names = [f"b{i}" for i in range(batches)]
+    lines = feed(spark, [line(b, 1) for b in names]).coalesce(1)
+    spark.sparkContext.setJobGroup(root, "ingest")
+    run_ingest(spark, lines, headers(spark, names), root)
+    spark.sparkContext.setJobGroup("tests", "others")
+    assert zones.read_zone(spark, root, zones.QUARANTINE).count() == 0
+    assert len([d for d in os.listdir(f"{root}/zone=quarantine") if d.startswith("batch_id=")]) == batches
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(root))
+
+
+def test_batches_without_dirty_lines_need_no_job_each(spark, scratch):
+    assert _jobs_of_ingest(spark, f"{scratch}/many", 13) < _jobs_of_ingest(spark, f"{scratch}/few", 1) + 6
+    again = run_ingest(spark, feed(spark, [line("b0", 1)]), headers(spark, ["b0"]), f"{scratch}/many")
+    assert again.where("batch_id = 'b0'").first()["dirty_rows"] == 0
+
+
+@pytest.mark.parametrize("tasks", [1, 12])
+def test_lines_count_once_however_the_feed_is_stored(spark, scratch, tasks):
+    rows = [line(f"b{i % 3}", i) for i in range(60)]
+    stored = feed(spark, rows + rows[:20]).repartition(tasks, "line_no")
+    assert lie_by_batch(stored) == (tasks == 1)
+    kept = accepted_lines(stored, headers(spark, ["b0", "b1", "b2"]), by_range=True)
+    assert sorted((r["batch_id"], r["line_no"]) for r in kept.collect()) == sorted((r[0], r[1]) for r in rows)
