@@ -109,3 +109,16 @@ def test_transform_lines_shape_and_uniqueness(spark):
     assert {x["restaurant_name"] for x in got} == {"Wok8"}
     assert {x["city"] for x in got} == {"Pune"}
     assert "address" not in out.columns
+
+
+def test_filling_ratings_moves_no_rows_of_a_large_feed(spark):
+    lines = feed(spark, [line("b1", 1, rating=2.0), line("b1", 2, rating=None)])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were too large to be sent
+    try:
+        filled = cleaning.impute_rating(lines)
+        plan = filled._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert [r["rating"] for r in filled.collect()] == [2.0, 2.0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
