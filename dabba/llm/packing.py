@@ -17,10 +17,12 @@ from __future__ import annotations
 import bisect
 import os
 import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ from dabba.llm.words import span_hashes, text_bytes
 CAPACITY = 2048
 END_TOKEN = 0
 CACHED_WORDS = 2_000_000
+PORTION_BYTES = 2**20
 # Byte classes: white space, letters and digits, punctuation that may end a word, and all else.
 _CLASSES = np.array([
     0 if chr(b) in " \t\n\v\f\r" else 3 if b > 126 or b < 32 or chr(b) == "'" else 1 if chr(b).isalnum() else 2
@@ -142,34 +145,45 @@ def _tokens(path: str) -> WordTokens:
     return _loaded[path]
 
 
-def _cut(path: str, capacity: int, with_ids: bool) -> Column:
-    kind = "struct<piece: int, start: long, length: long, ids_crc32: long" + (", ids: array<int>>" if with_ids else ">")
-
-    def cut(texts: pa.Array) -> pa.Array:
-        tokens = _tokens(path)
-        ends, rows, ids = [0], [], []
-        for at in range(0, len(texts), 512):
-            coded, starts = tokens.encode(texts[at : at + 512])
-            coded = np.insert(coded, starts[1:], END_TOKEN).astype("<u4")
-            starts = (starts + np.arange(len(starts))).tolist()
-            for first, past in zip(starts, starts[1:]):
-                for piece, start in enumerate(range(first, past, capacity)):
-                    part = coded[start : min(start + capacity, past)]
-                    rows.append((piece, start - first, len(part), zlib.crc32(part)))
-                    if with_ids:
-                        ids.append(part.view("<i4"))
-                ends.append(len(rows))
-        table = np.array(rows, np.int64).reshape(-1, 4)
-        columns = [pa.array(table[:, 0], pa.int32()), *[pa.array(table[:, i]) for i in (1, 2, 3)]]
-        names = ["piece", "start", "length", "ids_crc32"]
+def _portions(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Where to cut ``texts`` so that a portion holds at most ``PORTION_BYTES``, or one longer text."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at, before = 0, 0
+    while at < len(texts):
+        past = max(at + 1, int(np.searchsorted(upto, before + PORTION_BYTES, "right")))
+        yield at, past
+        at, before = past, int(upto[past - 1])
+
+
+def _cut(path: str, capacity: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pieces of batches of (id, text), given out portion by portion: no task holds the ids of a whole batch."""
+
+    def pieces(keys: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        coded, starts = _tokens(path).encode(texts)
+        coded = np.insert(coded, starts[1:], END_TOKEN).astype("<u4")
+        starts = (starts + np.arange(len(starts))).tolist()
+        rows = []
+        for text, (first, past) in enumerate(zip(starts, starts[1:])):
+            for piece, start in enumerate(range(first, past, capacity)):
+                part = coded[start : min(start + capacity, past)]
+                rows.append((text, piece, start - first, len(part), zlib.crc32(part)))
+        table = np.array(rows, np.int64).reshape(-1, 5)
+        columns = [keys.take(pa.array(table[:, 0])), pa.array(table[:, 1], pa.int32()), *[pa.array(table[:, i]) for i in (2, 3, 4)]]
+        names = ["id", "piece", "start", "length", "ids_crc32"]
         if with_ids:
-            offsets = np.concatenate([[0], np.cumsum(table[:, 2])])
-            flat = np.concatenate([*ids, np.zeros(0, np.int32)]).astype(np.int32)
-            columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat)))
+            # The pieces follow each other without gaps.
+            offsets = np.concatenate([[0], np.cumsum(table[:, 3])])
+            columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(coded.view("<i4"))))
             names.append("ids")
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, names))
+        return pa.RecordBatch.from_arrays(columns, names)
 
-    return F.arrow_udf(cut, f"array<{kind}>")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, texts = batch.columns
+            for at, past in _portions(texts):
+                yield pieces(keys[at:past], texts[at:past])
+
+    return cut
 
 
 def tokenize_pieces(
@@ -182,8 +196,9 @@ def tokenize_pieces(
     lower-casing word tokenizer in the folder that ``TOKENIZER_DIR`` names.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = F.explode(_cut(path, capacity, with_ids)(F.col(text_col)))
-    return docs.select(F.col(id_col), pieces.alias("_piece")).select(id_col, "_piece.*")
+    kind = docs.schema[id_col].dataType.simpleString()
+    schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
+    return docs.select(id_col, text_col).mapInArrow(_cut(path, capacity, with_ids), schema).withColumnRenamed("id", id_col)
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> tuple[np.ndarray, int]:

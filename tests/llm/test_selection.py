@@ -187,3 +187,18 @@ def test_word_lookup_equals_the_tokenizer_on_whole_texts():
         ids, starts = words.encode(pa.array(batch, pa.string()))
         for text, first, past in zip(batch, starts, starts[1:]):
             assert ids[first:past].tolist() == words._tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+def test_tokens_leave_a_task_in_portions():
+    import pyarrow as pa
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["some words " * 20_000, None, "", *["a few more words " * 2_000] * 60, "some words " * 200_000]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts, pa.string())], ["doc_id", "text"])
+    parts = list(packing._cut(path, 2048, True)(iter([batch])))
+    assert len(parts) > 3 and [i for p in parts for i in dict.fromkeys(p["id"].to_pylist())] == list(range(len(texts)))
+    sizes = {i: len((t or "").encode()) for i, t in enumerate(texts)}
+    for part in parts:
+        held = set(part["id"].to_pylist())
+        assert len(held) == 1 or sum(sizes[i] for i in held) <= packing.PORTION_BYTES
+        assert [len(ids) for ids in part["ids"].to_pylist()] == part["length"].to_pylist()
