@@ -60,11 +60,11 @@ def _settled(lines: DataFrame, window_seconds: int) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    once = lines.dropDuplicates(["batch_id", "line_no"])
+    line = ["batch_id", "line_no"]
     ruled = F.col("order_id").isNotNull() & F.col("received_at").isNotNull()
     # Of the lines of an id that arrive at the same time only the first can stay.
     times = lines.where(ruled).groupBy("order_id", _micros(F.col("received_at")).alias("at")).agg(
-        F.min(F.struct("batch_id", "line_no")).alias("line")
+        F.min(F.struct(*line, "received_at")).alias("line")
     )
     length = F.lit(window + 1)
     times = written(times.withColumn("slot", ((F.col("at") - F.pmod("at", length)) / length).cast("long")), "times")
@@ -74,29 +74,36 @@ def _settled(lines: DataFrame, window_seconds: int) -> DataFrame:
     slots = times.groupBy("order_id", "slot").agg(first, F.max("at").alias("last"))
     by_id = Window.partitionBy("order_id").orderBy("slot")
     follows = (F.lag("slot").over(by_id) == F.col("slot") - 1) & (F.col("first.at") - F.lag("last").over(by_id) <= window)
-    slots = slots.withColumn("run", F.sum(F.when(follows, 0).otherwise(1)).over(by_id))
+    slots = slots.withColumn("follows", F.coalesce(follows, F.lit(False)))
+    slots = slots.withColumn("run", F.sum(F.when(F.col("follows"), 0).otherwise(1)).over(by_id))
+    # Only a slot that another one follows has to be told to that one's lines.
+    slots = slots.withColumn("leads", F.coalesce(F.lead("follows").over(by_id), F.lit(False)))
     step = F.row_number().over(Window.partitionBy("order_id", "run").orderBy("slot")) - 1
-    slots = written(slots.select("order_id", "slot", "first", step.alias("step")), "slots")
+    slots = written(slots.select("order_id", "slot", "first", "leads", step.alias("step")), "slots")
 
-    free = slots.where("step = 0").select("order_id", "slot", "first")
-    stay = free.select("first.line.*")
+    free = slots.where("step = 0").select("order_id", "slot", "leads", "first")
+    stay = free.select("order_id", "first.line.*")
     steps = slots.agg(F.max("step")).first()[0] or 0
     if steps:
         part = F.pmod(F.xxhash64("at"), F.lit(PARTS))
-        later = times.join(slots.where("step > 0").select("order_id", "slot", "step"), ["order_id", "slot"])
+        later = times.join(slots.where("step > 0").select("order_id", "slot", "leads", "step"), ["order_id", "slot"])
         later.withColumn("part", part).hint("rebalance", "step").write.partitionBy("step").parquet(f"{folder}/later")
         later = spark.read.parquet(f"{folder}/later")
         before = free
         for n in range(1, steps + 1):
-            known = before.select(
+            known = before.where("leads").select(
                 "order_id", (F.col("slot") + 1).alias("slot"), F.col("first.at").alias("kept_at"),
                 F.explode(F.array(*[F.lit(p).cast("long") for p in range(PARTS)])).alias("part"),
             )
             open_lines = later.where(F.col("step") == n).join(known, ["order_id", "slot", "part"], "left")
             open_lines = open_lines.where(F.col("kept_at").isNull() | (F.col("at") - F.col("kept_at") > window))
-            before = written(open_lines.groupBy("order_id", "slot").agg(first), f"settled/{n}")
-            stay = stay.unionByName(before.select("first.line.*"))
-    return once.join(stay, ["batch_id", "line_no"], "left_semi").unionByName(once.where(~ruled))
+            before = written(open_lines.groupBy("order_id", "slot", "leads").agg(first), f"settled/{n}")
+            stay = stay.unionByName(before.select("order_id", "first.line.*"))
+    if set(lines.columns) <= set(stay.columns):
+        kept = stay.select(*lines.columns)
+    else:
+        kept = lines.join(stay, line, "left_semi").dropDuplicates(line)
+    return kept.unionByName(lines.where(~ruled).dropDuplicates(line))
 
 
 def live_filter(path: str, window_seconds: int = DEFAULT_WINDOW_SECONDS):

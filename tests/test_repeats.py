@@ -59,3 +59,9 @@ def test_lines_of_new_orders_are_not_shuffled(spark, lines):
 
 def test_redelivery_filter_is_the_same(spark, lines):
     assert _rows(dedup.kept_lines(lines)) == _rows(dedup._settled(lines, dedup.DEFAULT_WINDOW_SECONDS))
+
+
+def test_lines_that_repeat_are_not_joined_back_to_the_feed(spark, lines):
+    narrow = dedup._settled(lines.select(*dedup.KEPT_COLUMNS), dedup.DEFAULT_WINDOW_SECONDS)
+    assert "Join" not in narrow._jdf.queryExecution().executedPlan().toString()
+    assert _rows(narrow) == _rows(dedup.kept_lines(lines).select(*dedup.KEPT_COLUMNS))
