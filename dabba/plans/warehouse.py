@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from dabba.operators.cleaning import to_table_rows
-from dabba.operators.repeats import repeated_keys, split_repeats
+from dabba.operators.repeats import listed_keys, repeated_keys, split_repeats
 from dabba.schema import TABLE_COLUMNS, TABLE_SCHEMA
 from dabba.sources.tables import read_orders_table
 
@@ -268,6 +268,17 @@ def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame | None
         return None
 
 
+def may_be_new(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows with an id that is not ``stored``, of each id only those of its earliest batch.
+
+    This is settled on batch and id alone, so the other rows are dropped where they are read. A few more
+    rows may be left, since hashes can agree, and all if there are too many new ids to send around.
+    """
+    earliest = _batch_keys(rows).join(stored, "order_id", "left_anti").groupBy("order_id").agg(F.min("batch_id").alias("batch_id"))
+    listed = listed_keys(earliest.select("batch_id", "order_id"))
+    return rows if listed is None else split_repeats(rows, ["batch_id", "order_id"], listed)[0]
+
+
 def replay_skip_load(
     spark: SparkSession,
     transformed: DataFrame,
@@ -287,7 +298,9 @@ def replay_skip_load(
     repeated = _repeated_ids(stamped, table)
     several, alone = _split_orders(stamped, repeated)
     stored = stored_conflicts(several, _split_orders(table, repeated)[0]).select("order_id").distinct()
-    keyed = several.where(F.col("order_id").isNotNull()).join(stored, "order_id", "left_anti")
+    stored.write.mode("overwrite").parquet(f"{work_dir}/_stored_ids")
+    stored = spark.read.schema("order_id string").parquet(f"{work_dir}/_stored_ids")
+    keyed = may_be_new(several.where(F.col("order_id").isNotNull()), stored).join(stored, "order_id", "left_anti")
     first = Window.partitionBy("order_id").orderBy("batch_id")
     new_keyed = keyed.withColumn("_rn", F.row_number().over(first)).where("_rn = 1").drop("_rn")
     adds = new_keyed.unionByName(several.where(F.col("order_id").isNull()))

@@ -65,3 +65,11 @@ def test_lines_that_repeat_are_not_joined_back_to_the_feed(spark, lines):
     narrow = dedup._settled(lines.select(*dedup.KEPT_COLUMNS), dedup.DEFAULT_WINDOW_SECONDS)
     assert "Join" not in narrow._jdf.queryExecution().executedPlan().toString()
     assert _rows(narrow) == _rows(dedup.kept_lines(lines).select(*dedup.KEPT_COLUMNS))
+
+
+def test_only_the_earliest_row_of_a_new_order_is_moved(spark, lines):
+    stored = spark.createDataFrame([("other1",)], "order_id string")
+    found = warehouse.may_be_new(transform_lines(lines).where("order_id is not null"), stored).collect()
+    ids = [r.order_id for r in found]
+    assert len(ids) == len(set(ids)) == 11 and "other1" not in ids
+    assert next(r.batch_id for r in found if r.order_id == "ORD0000000003") == "b1"
